@@ -18,6 +18,9 @@ from vacantia.operators import linkage as lk
 from vacantia.operators import owners as ow
 from vacantia.plans import layers as ly
 from vacantia.plans import linkage_reports as lr
+from vacantia.plans import cadastre as cd
+from vacantia.plans import owner_profiles as op
+from vacantia.plans import register as rg
 from vacantia.sources.readers import read_table
 
 
@@ -219,3 +222,139 @@ def approx_deceased_accounts_by_department(
 ) -> DataFrame:
     premises, owners, deaths = _t(spark, tables_dir, "premises", "owners", "deaths")
     return ly.approx_deceased_accounts_by_department(premises, owners, deaths, as_of)
+
+
+# ------------------------------------------------------------ register audits
+
+
+def death_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (deaths,) = _t(spark, tables_dir, "deaths")
+    return rg.death_month_counts(deaths)
+
+
+def late_death_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (deaths,) = _t(spark, tables_dir, "deaths")
+    return rg.late_death_declarations(deaths)
+
+
+def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (deaths,) = _t(spark, tables_dir, "deaths")
+    return rg.delivery_summary(deaths)
+
+
+def death_register_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (deaths,) = _t(spark, tables_dir, "deaths")
+    return rg.death_register_duplicates(deaths)
+
+
+def death_register_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (deaths,) = _t(spark, tables_dir, "deaths")
+    return rg.latest_versions(deaths)
+
+
+def deaths_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (deaths,) = _t(spark, tables_dir, "deaths")
+    return rg.deaths_date_quality(deaths)
+
+
+def deaths_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (deaths,) = _t(spark, tables_dir, "deaths")
+    return rg.deaths_quarantine(deaths)
+
+
+def delivery_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (deaths,) = _t(spark, tables_dir, "deaths")
+    return rg.delivery_lag_quantiles(deaths)
+
+
+def surname_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (deaths,) = _t(spark, tables_dir, "deaths")
+    return rg.surname_heavy_hitters(deaths)
+
+
+# ------------------------------------------------------------- cadastre audits
+
+
+def parcel_geometry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (parcels,) = _t(spark, tables_dir, "parcels")
+    return cd.parcel_geometry_profile(parcels)
+
+
+def geometry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (parcels,) = _t(spark, tables_dir, "parcels")
+    return cd.geometry_rejects(parcels)
+
+
+def multipolygon_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (parcels,) = _t(spark, tables_dir, "parcels")
+    return cd.multipolygon_parcels(parcels)
+
+
+def parcel_search_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parcels, communes = _t(spark, tables_dir, "parcels", "communes")
+    return cd.parcel_search_labels(parcels, communes)
+
+
+def section_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parcels, communes = _t(spark, tables_dir, "parcels", "communes")
+    return cd.section_index(parcels, communes)
+
+
+def premises_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (premises,) = _t(spark, tables_dir, "premises")
+    return cd.premises_addresses(premises)
+
+
+def dwelling_stock_by_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    premises, communes = _t(spark, tables_dir, "premises", "communes")
+    return cd.dwelling_stock_by_commune(premises, communes)
+
+
+def lots_per_unit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    premises, lots = _t(spark, tables_dir, "premises", "lots")
+    return cd.lots_per_unit_profile(premises, lots)
+
+
+def premises_parcel_owner_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    premises, parcel_accounts = _t(spark, tables_dir, "premises", "parcel_accounts")
+    return cd.premises_parcel_owner_mismatch(premises, parcel_accounts)
+
+
+def premises_per_owner_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (premises,) = _t(spark, tables_dir, "premises")
+    return cd.premises_per_owner_top(premises)
+
+
+def parcels_per_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (parcel_accounts,) = _t(spark, tables_dir, "parcel_accounts")
+    return cd.parcels_per_owner(parcel_accounts)
+
+
+def referential_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    premises, lots, parcels, parcel_accounts, owners, communes = _t(
+        spark, tables_dir, "premises", "lots", "parcels", "parcel_accounts", "owners", "communes"
+    )
+    return cd.referential_gaps(premises, lots, parcels, parcel_accounts, owners, communes)
+
+
+# --------------------------------------------------------------- owner audits
+
+
+def account_ownership_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (owners,) = _t(spark, tables_dir, "owners")
+    return op.account_ownership_profile(owners)
+
+
+def owner_name_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (owners,) = _t(spark, tables_dir, "owners")
+    return op.owner_name_quality(owners)
+
+
+def owners_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (owners,) = _t(spark, tables_dir, "owners")
+    return op.owners_date_quality(owners)
+
+
+def owner_age_quantiles_by_department(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    (owners,) = _t(spark, tables_dir, "owners")
+    return op.owner_age_quantiles_by_department(owners, as_of)
