@@ -36,7 +36,7 @@ def sole_owners(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_O
     return ow.sole_owners(owners, as_of).select("id_dnupro", "dnomlp", "dprnlp", "jdatnss", "ccodem", "age")
 
 
-def death_links(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, method: str = "gram") -> DataFrame:
+def death_links(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, method: str = "auto") -> DataFrame:
     owners, deaths = _t(spark, tables_dir, "owners", "deaths")
     return lk.death_links(ow.sole_owners(owners, as_of), deaths, method=method)
 

@@ -7,14 +7,15 @@ owner name (owner names read as ``%``/``_`` patterns). The register's
 
 The join is planned as an equi-join plus a residual name test. Blocking on
 birth date alone makes every block a small cross product, which explodes on
-dates shared by many people (1 January of a year, placeholder dates). The
-default ``method='gram'`` therefore blocks on (birth date, surname trigram):
-each owner contributes the first three consecutive literal characters of its
-surname, each register row the distinct trigrams of its surname. A linking
-register surname must contain that trigram, and each register row carries a
-trigram at most once, so the blocked join finds every pair exactly once.
-Owners without such a trigram (blank, one or two letters, mostly wildcards)
-take the birth-date-only path; the two results are unioned.
+dates shared by many people (1 January of a year, placeholder dates). Hot
+dates are therefore blocked on (birth date, surname trigram): each owner
+contributes the first three consecutive literal characters of its surname,
+each register row the distinct trigrams of its surname. A linking register
+surname must contain that trigram, and each register row carries a trigram
+at most once, so the blocked join finds every pair exactly once. Owners
+without such a trigram (blank, one or two letters, mostly wildcards) take
+the birth-date-only path. The default ``method='auto'`` measures the blocks
+first and uses trigrams only where a date is hot.
 """
 
 from __future__ import annotations
@@ -45,8 +46,11 @@ DEATH_RECORD = ("nom", "prenom", "date_naissance", "date_deces")
 FLAG_YEARS = {"deces_recent": 3, "deces_ancien": 10, "deces_tres_ancien": 30}
 FLAGS = tuple(FLAG_YEARS)
 
+METHOD_AUTO = "auto"
 METHOD_GRAM = "gram"
 METHOD_BIRTH = "birth"
+# A birth-date block testing more name pairs than this is split by trigram.
+HOT_BLOCK_PAIRS = 250_000
 
 
 def _norm(c: str, fold: bool) -> Column:
@@ -96,20 +100,75 @@ def _names_link() -> Column:
     return name_contains(F.col("_d_sn"), F.col("_o_sn")) & name_contains(F.col("_d_gn"), F.col("_o_gn"))
 
 
-def join_keys(owner_side: DataFrame, death_side: DataFrame, method: str = METHOD_GRAM) -> DataFrame:
-    """All linking (owner, death) pairs of two prepared sides, repeats kept."""
-    if method == METHOD_BIRTH:
-        return owner_side.join(death_side, F.col("_o_birth") == F.col("_d_birth")).where(_names_link())
-    if method != METHOD_GRAM:
-        raise ValueError(f"method must be 'gram' or 'birth', not {method!r}")
-    owners_g = owner_side.withColumn("_o_gram", blocking_gram("_o_sn"))
-    deaths_g = death_side.withColumn("_d_gram", F.explode(distinct_grams("_d_sn")))
-    blocked = owners_g.where(F.col("_o_gram").isNotNull()).join(
-        deaths_g, (F.col("_o_birth") == F.col("_d_birth")) & (F.col("_o_gram") == F.col("_d_gram"))
+# Block key of owners and register rows that are not split by trigram.
+WHOLE_BLOCK = ""
+
+
+def _keyed_join(owner_side: DataFrame, death_side: DataFrame, hot: Column | None, d_hot: Column | None) -> DataFrame:
+    """One equi-join on (birth date, block key) plus the residual name test.
+
+    An owner on a hot date with a surname trigram keys on that trigram; every
+    other owner keys on the whole block. A register row on a hot date emits
+    each distinct trigram of its surname and the whole-block key; other rows
+    emit the whole-block key only. So each linking pair meets exactly once.
+    """
+    gram = blocking_gram("_o_sn")
+    o_key = F.when(hot & gram.isNotNull(), gram).otherwise(F.lit(WHOLE_BLOCK)) if hot is not None else F.lit(
+        WHOLE_BLOCK
+    )
+    whole = F.array(F.lit(WHOLE_BLOCK))
+    d_keys = F.when(d_hot, F.array_union(distinct_grams("_d_sn"), whole)).otherwise(whole) if d_hot is not None \
+        else whole
+    owners_k = owner_side.withColumn("_o_key", o_key)
+    deaths_k = death_side.withColumn("_d_key", F.explode(d_keys))
+    cond = (F.col("_o_birth") == F.col("_d_birth")) & (F.col("_o_key") == F.col("_d_key"))
+    joined = owners_k.join(deaths_k, cond).where(_names_link())
+    return joined.drop("_o_key", "_d_key", "_o_hot", "_d_hot")
+
+
+def hot_birth_dates(owner_side: DataFrame, death_side: DataFrame, hot_pairs: int) -> DataFrame:
+    """Birth dates whose block would test more than ``hot_pairs`` name pairs.
+
+    One row per date at most, so the table is bounded by the calendar
+    (about 36,500 dates per century), whatever the size of the registers.
+    """
+    o = owner_side.groupBy(F.col("_o_birth").alias("_hot_birth")).agg(F.count(F.lit(1)).alias("_o_n"))
+    d = death_side.groupBy(F.col("_d_birth").alias("_hot_birth")).agg(F.count(F.lit(1)).alias("_d_n"))
+    return (
+        o.join(d, "_hot_birth")
+        .where(F.col("_o_n") * F.col("_d_n") > hot_pairs)
+        .select("_hot_birth")
     )
-    plain = owners_g.where(F.col("_o_gram").isNull()).join(death_side, F.col("_o_birth") == F.col("_d_birth"))
-    cols = [c for c in blocked.columns if c not in ("_o_gram", "_d_gram")]
-    return blocked.where(_names_link()).select(*cols).unionByName(plain.where(_names_link()).select(*cols))
+
+
+def join_keys(
+    owner_side: DataFrame, death_side: DataFrame, method: str = METHOD_AUTO, hot_pairs: int = HOT_BLOCK_PAIRS
+) -> DataFrame:
+    """All linking (owner, death) pairs of two prepared sides, repeats kept.
+
+    ``birth`` blocks on birth date only; ``gram`` splits every date by
+    surname trigram; ``auto`` measures each birth-date block and splits only
+    the hot ones (more than ``hot_pairs`` candidate pairs), so ordinary dates
+    keep the cheaper plan and a date shared by a large part of the register
+    becomes many smaller keys. Every path finds each linking pair once.
+    """
+    if method == METHOD_BIRTH:
+        return _keyed_join(owner_side, death_side, None, None)
+    if method == METHOD_GRAM:
+        return _keyed_join(owner_side, death_side, F.lit(True), F.lit(True))
+    if method != METHOD_AUTO:
+        raise ValueError(f"method must be 'auto', 'gram' or 'birth', not {method!r}")
+    # At most one row per calendar day with a four-digit year (under 3.3
+    # million dates, whatever the data), in practice only the few hot dates:
+    # a proven bound, so it is broadcast without a runtime count.
+    hot = F.broadcast(hot_birth_dates(owner_side, death_side, hot_pairs))
+    o = owner_side.join(hot.withColumnRenamed("_hot_birth", "_o_hot_birth"),
+                        F.col("_o_birth") == F.col("_o_hot_birth"), "left")
+    o = o.withColumn("_o_hot", F.col("_o_hot_birth").isNotNull()).drop("_o_hot_birth")
+    d = death_side.join(hot.withColumnRenamed("_hot_birth", "_d_hot_birth"),
+                        F.col("_d_birth") == F.col("_d_hot_birth"), "left")
+    d = d.withColumn("_d_hot", F.col("_d_hot_birth").isNotNull()).drop("_d_hot_birth")
+    return _keyed_join(o, d, F.col("_o_hot"), F.col("_d_hot"))
 
 
 def link_owners_to_deaths(
@@ -120,7 +179,7 @@ def link_owners_to_deaths(
     zero_parts: str = ZERO_PARTS_NULL,
     fold: bool = False,
     skip_blank: bool = False,
-    method: str = METHOD_GRAM,
+    method: str = METHOD_AUTO,
 ) -> DataFrame:
     """Pairs of owner rows and register rows that link, with the carried columns."""
     pairs = join_keys(
@@ -137,7 +196,7 @@ def death_links(
     zero_parts: str = ZERO_PARTS_NULL,
     fold: bool = False,
     skip_blank: bool = False,
-    method: str = METHOD_GRAM,
+    method: str = METHOD_AUTO,
 ) -> DataFrame:
     """Every (sole owner, death record) pair that links; repeated records repeat."""
     return link_owners_to_deaths(
@@ -173,7 +232,7 @@ def death_summary(
     deaths: DataFrame,
     as_of: date,
     zero_parts: str = ZERO_PARTS_NULL,
-    method: str = METHOD_GRAM,
+    method: str = METHOD_AUTO,
 ) -> DataFrame:
     """Sole-owner accounts matched to the register, with their death facts."""
     links = link_owners_to_deaths(
