@@ -20,7 +20,9 @@ from vacantia.plans import layers as ly
 from vacantia.plans import linkage_reports as lr
 from vacantia.plans import cadastre as cd
 from vacantia.plans import owner_profiles as op
+from vacantia.plans import refresh as rf
 from vacantia.plans import register as rg
+from vacantia.sources.sinks import VersionedTable
 from vacantia.sources.readers import read_table
 
 
@@ -358,3 +360,46 @@ def owners_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def owner_age_quantiles_by_department(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     (owners,) = _t(spark, tables_dir, "owners")
     return op.owner_age_quantiles_by_department(owners, as_of)
+
+
+# -------------------------------------------------------------- layer refresh
+
+
+def lot_layer_refresh(
+    spark: SparkSession, tables_dir: str, as_of_a: date = lr.DEFAULT_AS_OF_A, as_of_b: date = DEFAULT_AS_OF,
+    layer_path: str | None = None,
+) -> DataFrame:
+    """Changes from the lot layer at ``as_of_a`` to the one at ``as_of_b``.
+
+    With ``layer_path``, the new layer is merged into that layer table
+    (seeded with the ``as_of_a`` layer when empty) and the changes are taken
+    against the table's current content.
+    """
+    lots, premises, owners, deaths, parcels, communes = _t(
+        spark, tables_dir, "lots", "premises", "owners", "deaths", "parcels", "communes"
+    )
+    if layer_path is None:
+        return rf.lot_layer_refresh(lots, premises, owners, deaths, parcels, communes, as_of_a, as_of_b)
+    acc_a, acc_b = rf.accounts_at_dates(owners, deaths, (as_of_a, as_of_b))
+    table = VersionedTable(spark, layer_path, rf.LOT_KEYS)
+    if table.latest_version() is None:
+        table.replace(ly.lot_layer_rows(lots, premises, acc_a, parcels, communes), 0)
+    return rf.merge_layer(table, ly.lot_layer_rows(lots, premises, acc_b, parcels, communes), rf.LOT_TRACKED)
+
+
+def parcel_layer_refresh(
+    spark: SparkSession, tables_dir: str, as_of_a: date = lr.DEFAULT_AS_OF_A, as_of_b: date = DEFAULT_AS_OF,
+    layer_path: str | None = None,
+) -> DataFrame:
+    """Changes from the parcel layer at ``as_of_a`` to the one at ``as_of_b``."""
+    parcel_accounts, parcels, owners, deaths, communes = _t(
+        spark, tables_dir, "parcel_accounts", "parcels", "owners", "deaths", "communes"
+    )
+    if layer_path is None:
+        return rf.parcel_layer_refresh(parcel_accounts, parcels, owners, deaths, communes, as_of_a, as_of_b)
+    acc_a, acc_b = rf.accounts_at_dates(owners, deaths, (as_of_a, as_of_b))
+    table = VersionedTable(spark, layer_path, rf.PARCEL_KEYS)
+    if table.latest_version() is None:
+        table.replace(ly.parcel_layer_rows(parcel_accounts, parcels, acc_a, communes), 0)
+    new = ly.parcel_layer_rows(parcel_accounts, parcels, acc_b, communes)
+    return rf.merge_layer(table, new, rf.PARCEL_TRACKED)

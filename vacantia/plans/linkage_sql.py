@@ -48,15 +48,18 @@ WHERE o.id_dnupro IN (SELECT id_dnupro FROM owners GROUP BY id_dnupro HAVING cou
 """
 
 
-def links_sql(sole_sql: str = SOLE_OWNERS_SQL, skip_blank: bool = False) -> str:
+def links_sql(sole_sql: str = SOLE_OWNERS_SQL, skip_blank: bool = False,
+              death_cols: tuple[str, ...] = ("nom", "prenom", "date_naissance", "date_deces")) -> str:
     blank = "AND o.sn <> '' AND o.gn <> ''" if skip_blank else ""
+    carried = ", ".join(death_cols)
+    selected = ", ".join(f"d.{c}" for c in death_cols)
     return f"""
 WITH so AS ({sole_sql}),
 o AS (SELECT id_dnupro, age, {dmy('jdatnss')} AS b, upper(trim(dnomlp)) AS sn, upper(trim(dprnlp)) AS gn FROM so),
-d AS (SELECT nom, prenom, date_naissance, date_deces, {iso('date_naissance')} AS b,
+d AS (SELECT {carried}, {iso('date_naissance')} AS b,
              upper(trim(nom)) AS dn, upper(trim(prenom)) AS dp
       FROM deaths WHERE date_naissance IS DISTINCT FROM '0--')
-SELECT o.id_dnupro, o.age, d.nom, d.prenom, d.date_naissance, d.date_deces
+SELECT o.id_dnupro, o.age, {selected}
 FROM o JOIN d ON o.b = d.b
 WHERE {contains_pattern('d.dn', 'o.sn')} AND {contains_pattern('d.dp', 'o.gn')} {blank}
 """
