@@ -19,11 +19,13 @@ from vacantia.operators import owners as ow
 from vacantia.plans import layers as ly
 from vacantia.plans import linkage_reports as lr
 from vacantia.plans import cadastre as cd
+from vacantia.plans import clusters as cl
 from vacantia.plans import owner_profiles as op
 from vacantia.plans import refresh as rf
 from vacantia.plans import register as rg
+from vacantia.plans import scoring as sc
 from vacantia.sources.sinks import VersionedTable
-from vacantia.sources.readers import read_table
+from vacantia.sources.readers import conform_profile, conform_source, read_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -403,3 +405,27 @@ def parcel_layer_refresh(
         table.replace(ly.parcel_layer_rows(parcel_accounts, parcels, acc_a, communes), 0)
     new = ly.parcel_layer_rows(parcel_accounts, parcels, acc_b, communes)
     return rf.merge_layer(table, new, rf.PARCEL_TRACKED)
+
+
+def owner_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (owners,) = _t(spark, tables_dir, "owners")
+    return cl.owner_identity_clusters(owners)
+
+
+def match_confidence_model(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    owners, deaths = _t(spark, tables_dir, "owners", "deaths")
+    return sc.match_confidence(owners, deaths, as_of)
+
+
+def conform_sources(spark: SparkSession, tables_dir: str, mappings: dict | None = None) -> DataFrame:
+    """Read each table in its own layout and adapt it to the declared layout.
+
+    ``mappings`` maps a table name to {declared column: source column or SQL
+    expression}. Returns one line per table with its row count and the
+    declared columns the source lacked (now NULL).
+    """
+    mappings = mappings or {}
+    names = ("owners", "deaths", "communes", "parcels", "parcel_accounts", "premises", "lots")
+    raw = {n: spark.read.parquet(table_path(tables_dir, n)) for n in names}
+    conformed = {n: conform_source(raw[n], n, mappings.get(n)) for n in names}
+    return conform_profile(conformed, raw, mappings)

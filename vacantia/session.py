@@ -52,3 +52,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if base is None:
         raise RuntimeError("spark.checkpoint.dir must be set to a shared folder for this job")
     return f"{base.rstrip('/')}/{name}"
+
+
+def materialize(df):
+    """Cut lineage with a reliable checkpoint when a checkpoint folder is set.
+
+    Used for intermediate results that are read many times (iterations); the
+    data is written to the shared checkpoint folder, so losing an executor
+    does not recompute the whole lineage. Without a folder the DataFrame is
+    returned as is and recomputed on demand.
+    """
+    if checkpoint_dir(df.sparkSession) is not None:
+        return df.checkpoint(eager=True)
+    return df

@@ -53,3 +53,22 @@ def conform_source(df: DataFrame, name: str, mapping: Mapping[str, str] | None =
             expr = F.lit(None)
         cols.append(expr.cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def conform_profile(
+    conformed: dict[str, DataFrame], sources: dict[str, DataFrame], mappings: Mapping[str, Mapping] | None = None
+) -> DataFrame:
+    """One row per conformed table: rows, and which declared columns were filled with NULL."""
+    mappings = mappings or {}
+    out = None
+    for name, df in conformed.items():
+        have = {c.lower() for c in sources[name].columns} | {k.lower() for k in mappings.get(name, {})}
+        missing = [f.name for f in SCHEMAS[name].fields if f.name.lower() not in have]
+        row = df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"),
+            "rows",
+            F.lit(len(SCHEMAS[name].fields) - len(missing)).cast("long").alias("mapped_columns"),
+            F.lit(",".join(missing)).alias("null_columns"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
