@@ -113,11 +113,13 @@ def fit_em(features: DataFrame, iterations: int = 25, tolerance: float = 1e-4) -
     return params
 
 
+def apply_model(features: DataFrame, params: dict) -> DataFrame:
+    """Add the match weight and probability of fitted ``params`` to each link."""
+    weight = F.log2(_likelihood(params, "m") / _likelihood(params, "u"))
+    return features.select("*", weight.alias("match_weight"), _posterior(params).alias("match_probability"))
+
+
 def match_confidence(owners: DataFrame, deaths: DataFrame, as_of: date, iterations: int = 25) -> DataFrame:
     """Every link with its evidence, match weight and match probability."""
     features = materialize(link_features(owners, deaths, as_of))
-    params = fit_em(features, iterations)
-    weight = F.log2(_likelihood(params, "m") / _likelihood(params, "u"))
-    return features.select(
-        "*", weight.alias("match_weight"), _posterior(params).alias("match_probability")
-    )
+    return apply_model(features, fit_em(features, iterations))
