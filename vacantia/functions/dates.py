@@ -61,7 +61,7 @@ def completed_years(birth, as_of: date) -> Column:
     """Whole years from ``birth`` to ``as_of``; a birthday on ``as_of`` counts.
 
     Integer arithmetic on year, month and day, so 29 February behaves like
-    PostgreSQL's ``age()``: born 2020-02-29, on 2023-02-28 the age is 2.
+    SQL ``age()``: born 2020-02-29, on 2023-02-28 the age is 2.
     """
     b = _col(birth)
     before_birthday = (F.lit(as_of.month) < F.month(b)) | (
