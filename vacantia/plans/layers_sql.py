@@ -6,7 +6,15 @@ hexadecimal text on both sides.
 
 from __future__ import annotations
 
-from vacantia.plans.linkage_sql import DEATH_SUMMARY_SQL, SUCCESSION_STATUS_SQL
+from vacantia.plans.linkage_sql import (
+    AS_OF,
+    AS_OF_A,
+    DEATH_SUMMARY_SQL,
+    SUCCESSION_STATUS_SQL,
+    links_sql,
+    sole_sql,
+    summary_sql,
+)
 
 ADDRESS = "trim(coalesce(p.dnvoiri, '') || ' ' || coalesce(p.dindic, '') || ' ' || coalesce(p.dvoilib, ''))"
 MULTI_GEOM = (
@@ -131,3 +139,39 @@ FROM premises
 WHERE id_com IS NOT NULL AND id_dnupro IN (SELECT id_dnupro FROM {DECEASED} s)
 GROUP BY id_com
 """
+
+
+def _deceased_at(as_of: str) -> str:
+    return f"(SELECT * FROM ({summary_sql(links_sql(sole_sql(as_of)), as_of)}) s0 WHERE age > 1 AND age < 200)"
+
+
+def _lots_at(as_of: str) -> str:
+    return DECEASED_OWNER_LOTS_SQL.replace(DECEASED, _deceased_at(as_of)).replace(
+        "ORDER BY s.date_deces ASC NULLS LAST", "")
+
+
+def _parcels_at(as_of: str) -> str:
+    return DECEASED_OWNER_PARCELS_SQL.replace(DECEASED, _deceased_at(as_of))
+
+
+def _refresh(old: str, new: str, keys: tuple[str, ...], tracked: tuple[str, ...]) -> str:
+    on = " AND ".join(f"o.{k} = n.{k}" for k in keys)
+    key_cols = ", ".join(f"coalesce(n.{k}, o.{k}) AS {k}" for k in keys)
+    differs = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in tracked)
+    values = ", ".join(f"CASE WHEN n.{keys[0]} IS NOT NULL THEN n.{c} ELSE o.{c} END AS {c}" for c in tracked)
+    return f"""
+SELECT {key_cols},
+       CASE WHEN o.{keys[0]} IS NULL THEN 'added' WHEN n.{keys[0]} IS NULL THEN 'removed'
+            WHEN {differs} THEN 'changed' ELSE 'unchanged' END AS status,
+       {values}
+FROM ({old}) o FULL JOIN ({new}) n ON {on}
+"""
+
+
+LOT_LAYER_REFRESH_SQL = _refresh(
+    _lots_at(AS_OF_A), _lots_at(AS_OF), ("id_local", "klot"),
+    ("age_proprietaire", "date_deces", "deces_recent", "deces_ancien", "deces_tres_ancien"),
+)
+PARCEL_LAYER_REFRESH_SQL = _refresh(
+    _parcels_at(AS_OF_A), _parcels_at(AS_OF), ("id_par",), ("age", "date_deces", "deces_recent", "deces_ancien"),
+)

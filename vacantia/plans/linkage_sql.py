@@ -9,21 +9,36 @@ independent second reading of the rules, not the implementation.
 from __future__ import annotations
 
 AS_OF = "DATE '2026-01-01'"
+AS_OF_A = "DATE '2025-01-01'"
 
 
-def dmy(col: str) -> str:
+def _zero_dmy(t: str) -> str:
+    return f"regexp_replace(regexp_replace({t}, '^0{{1,2}}/', '1/'), '/0{{1,2}}/', '/1/')"
+
+
+def _zero_iso(t: str) -> str:
+    return f"regexp_replace(regexp_replace({t}, '-0{{1,2}}$', '-1'), '^(\\d{{4}})-0{{1,2}}-', '\\1-1-')"
+
+
+def dmy(col: str, zero_first: bool = False) -> str:
     """Day-first text to DATE, NULL unless d/M/yyyy and a real date."""
+    t = f"trim({col})"
+    if zero_first:
+        t = _zero_dmy(t)
     return (
-        f"(CASE WHEN regexp_full_match(trim({col}), '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') "
-        f"THEN CAST(try_strptime(trim({col}), '%d/%m/%Y') AS DATE) END)"
+        f"(CASE WHEN regexp_full_match({t}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') "
+        f"THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) END)"
     )
 
 
-def iso(col: str) -> str:
+def iso(col: str, zero_first: bool = False) -> str:
     """ISO text to DATE, NULL unless yyyy-M-d and a real date."""
+    t = f"trim({col})"
+    if zero_first:
+        t = _zero_iso(t)
     return (
-        f"(CASE WHEN regexp_full_match(trim({col}), '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}') "
-        f"THEN CAST(try_strptime(trim({col}), '%Y-%m-%d') AS DATE) END)"
+        f"(CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}') "
+        f"THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END)"
     )
 
 
@@ -36,28 +51,39 @@ def contains_pattern(text: str, pattern: str) -> str:
     )
 
 
-def cutoff(years: int) -> str:
-    return f"CAST({AS_OF} - INTERVAL {years} YEAR AS DATE)"
+def cutoff(years: int, as_of: str = AS_OF) -> str:
+    return f"CAST({as_of} - INTERVAL {years} YEAR AS DATE)"
 
 
-SOLE_OWNERS_SQL = f"""
+def sole_sql(as_of: str = AS_OF, zero_first: bool = False) -> str:
+    return f"""
 SELECT o.id_dnupro, o.dnomlp, o.dprnlp, o.jdatnss, o.ccodem,
-       CAST(date_part('year', age({AS_OF}, {dmy('o.jdatnss')})) AS BIGINT) AS age
+       CAST(date_part('year', age({as_of}, {dmy('o.jdatnss', zero_first)})) AS BIGINT) AS age
 FROM owners o
 WHERE o.id_dnupro IN (SELECT id_dnupro FROM owners GROUP BY id_dnupro HAVING count(*) = 1)
 """
 
 
-def links_sql(sole_sql: str = SOLE_OWNERS_SQL, skip_blank: bool = False,
-              death_cols: tuple[str, ...] = ("nom", "prenom", "date_naissance", "date_deces")) -> str:
+SOLE_OWNERS_SQL = sole_sql()
+
+
+def _norm(col: str, fold: bool) -> str:
+    n = f"upper(trim({col}))"
+    return f"strip_accents({n})" if fold else n
+
+
+def links_sql(sole: str = SOLE_OWNERS_SQL, skip_blank: bool = False,
+              death_cols: tuple[str, ...] = ("nom", "prenom", "date_naissance", "date_deces"),
+              zero_first: bool = False, fold: bool = False) -> str:
     blank = "AND o.sn <> '' AND o.gn <> ''" if skip_blank else ""
     carried = ", ".join(death_cols)
     selected = ", ".join(f"d.{c}" for c in death_cols)
     return f"""
-WITH so AS ({sole_sql}),
-o AS (SELECT id_dnupro, age, {dmy('jdatnss')} AS b, upper(trim(dnomlp)) AS sn, upper(trim(dprnlp)) AS gn FROM so),
-d AS (SELECT {carried}, {iso('date_naissance')} AS b,
-             upper(trim(nom)) AS dn, upper(trim(prenom)) AS dp
+WITH so AS ({sole}),
+o AS (SELECT id_dnupro, age, {dmy('jdatnss', zero_first)} AS b, {_norm('dnomlp', fold)} AS sn,
+             {_norm('dprnlp', fold)} AS gn FROM so),
+d AS (SELECT {carried}, {iso('date_naissance', zero_first)} AS b,
+             {_norm('nom', fold)} AS dn, {_norm('prenom', fold)} AS dp
       FROM deaths WHERE date_naissance IS DISTINCT FROM '0--')
 SELECT o.id_dnupro, o.age, {selected}
 FROM o JOIN d ON o.b = d.b
@@ -67,20 +93,45 @@ WHERE {contains_pattern('d.dn', 'o.sn')} AND {contains_pattern('d.dp', 'o.gn')}
 
 DEATH_LINKS_SQL = links_sql()
 DEATH_LINKS_SKIP_BLANK_SQL = links_sql(skip_blank=True)
+DEATH_LINKS_ZERO_PARTS_FIRST_SQL = links_sql(sole_sql(zero_first=True), zero_first=True)
+DEATH_LINKS_FOLDED_SQL = links_sql(fold=True)
 
 
-def summary_sql(links: str = DEATH_LINKS_SQL) -> str:
+def summary_sql(links: str = DEATH_LINKS_SQL, as_of: str = AS_OF) -> str:
     return f"""
 SELECT id_dnupro, age, max(date_deces) AS date_deces,
-       bool_or({iso('date_deces')} > {cutoff(3)}) AS deces_recent,
-       bool_or({iso('date_deces')} < {cutoff(10)}) AS deces_ancien,
-       bool_or({iso('date_deces')} < {cutoff(30)}) AS deces_tres_ancien
+       bool_or({iso('date_deces')} > {cutoff(3, as_of)}) AS deces_recent,
+       bool_or({iso('date_deces')} < {cutoff(10, as_of)}) AS deces_ancien,
+       bool_or({iso('date_deces')} < {cutoff(30, as_of)}) AS deces_tres_ancien
 FROM ({links}) l
 GROUP BY id_dnupro, age
 """
 
 
 DEATH_SUMMARY_SQL = summary_sql()
+DEATH_SUMMARY_A_SQL = summary_sql(links_sql(sole_sql(AS_OF_A)), AS_OF_A)
+
+FLAG_TRANSITIONS_SQL = f"""
+SELECT coalesce(a.id_dnupro, b.id_dnupro) AS id_dnupro,
+       a.deces_recent AS deces_recent_a, a.deces_ancien AS deces_ancien_a, a.deces_tres_ancien AS deces_tres_ancien_a,
+       b.deces_recent AS deces_recent_b, b.deces_ancien AS deces_ancien_b, b.deces_tres_ancien AS deces_tres_ancien_b
+FROM ({DEATH_SUMMARY_A_SQL}) a FULL JOIN ({DEATH_SUMMARY_SQL}) b ON a.id_dnupro = b.id_dnupro
+WHERE a.deces_recent IS DISTINCT FROM b.deces_recent OR a.deces_ancien IS DISTINCT FROM b.deces_ancien
+   OR a.deces_tres_ancien IS DISTINCT FROM b.deces_tres_ancien
+"""
+
+
+def _variant(name: str, links: str) -> str:
+    return (f"SELECT '{name}' AS variant, count(*) AS pairs, count(DISTINCT id_dnupro) AS accounts, "
+            f"count(DISTINCT (nom, prenom, date_naissance, date_deces)) AS records FROM ({links}) l")
+
+
+LINKAGE_VARIANT_COMPARISON_SQL = "\nUNION ALL\n".join([
+    _variant("strict", DEATH_LINKS_SQL),
+    _variant("skip_blank", DEATH_LINKS_SKIP_BLANK_SQL),
+    _variant("zero_parts_first", DEATH_LINKS_ZERO_PARTS_FIRST_SQL),
+    _variant("folded", DEATH_LINKS_FOLDED_SQL),
+])
 
 DEATH_FLAG_COUNTS_SQL = f"""
 SELECT deces_recent, deces_ancien, deces_tres_ancien, count(*) AS accounts,
