@@ -29,6 +29,7 @@ from vacantia.operators.linkage import (
     summarise_links,
 )
 from vacantia.operators.owners import sole_owners
+from vacantia.session import materialize
 
 DEFAULT_RECEIVED_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
 DEFAULT_AS_OF_A = date(2025, 1, 1)
@@ -117,7 +118,9 @@ def namesake_risk(owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFram
     their own records, which bounds the work by those accounts' links rather
     than by the square of a popular record's accounts.
     """
-    links = death_links(sole_owners(owners, as_of), deaths).withColumn("_rec", _record())
+    # The links are read four times below; they are few next to the inputs,
+    # so they are written once instead of re-running the linkage each time.
+    links = materialize(death_links(sole_owners(owners, as_of), deaths).withColumn("_rec", _record()))
     per_account = links.groupBy("id_dnupro").agg(
         F.count(F.lit(1)).alias("linked_rows"),
         F.count_distinct("_rec").alias("distinct_records"),
