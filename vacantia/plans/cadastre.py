@@ -145,9 +145,15 @@ def parcels_per_owner(parcel_accounts: DataFrame) -> DataFrame:
 
 
 def _missing(rows: DataFrame, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
-    """Rows of ``rows`` whose ``key`` is NULL or absent from ``ref``."""
+    """Row counts per ``key`` value that is NULL or absent from ``ref``.
+
+    Rows are counted per key before the anti-join, so the join sees one row
+    per distinct key and a key carried by a large share of rows (the
+    landlord's account) collapses map-side.
+    """
     refs = ref.select(F.col(ref_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return rows.select(key).join(refs, key, "left_anti")
+    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.join(refs, key, "left_anti")
 
 
 def referential_gaps(
@@ -167,8 +173,8 @@ def referential_gaps(
     ]
     out = None
     for name, rows, key, ref, ref_key in checks:
-        counted = _missing(rows, key, ref, ref_key).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("check"), "rows"
-        )
+        counted = _missing(rows, key, ref, ref_key).agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows")
+        ).select(F.lit(name).alias("check"), "rows")
         out = counted if out is None else out.unionByName(counted)
     return out

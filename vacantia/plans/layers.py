@@ -226,18 +226,36 @@ def ownerless_candidate_parcels(
     )
 
 
+def _per_account(rows: DataFrame, group: str, **sums) -> DataFrame:
+    """Pre-aggregate rows per (group, account) before meeting the matched accounts.
+
+    The join then sees one row per distinct pair instead of one per unit, and
+    an account holding a large share of all units collapses map-side.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")] + [expr.alias(name) for name, expr in sums.items()]
+    return rows.groupBy(group, "id_dnupro").agg(*aggs)
+
+
+def _mark_dead(pairs: DataFrame, owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFrame:
+    dead = matched_accounts(owners, deaths, as_of).select("id_dnupro", F.lit(True).alias("_dead"))
+    return pairs.join(dead, "id_dnupro", "left").withColumn("_dead", F.coalesce("_dead", F.lit(False)))
+
+
+def _dead_sum(col: str = "_n"):
+    return F.sum(F.when(F.col("_dead"), F.col(col)).otherwise(0)).cast("long")
+
+
 def condominium_deceased_share(
     lots: DataFrame, premises: DataFrame, owners: DataFrame, deaths: DataFrame, as_of: date
 ) -> DataFrame:
     """Per co-ownership parcel, the share of residential lots of deceased owners."""
     rows = residential_lots(lots, premises).where(F.col("id_par").isNotNull()).select("id_par", "id_dnupro")
-    dead = matched_accounts(owners, deaths, as_of).select("id_dnupro", F.lit(True).alias("_dead"))
-    marked = rows.join(dead, "id_dnupro", "left")
+    marked = _mark_dead(_per_account(rows, "id_par"), owners, deaths, as_of)
     return marked.groupBy("id_par").agg(
-        F.count(F.lit(1)).alias("lots"),
-        count_if(F.col("_dead")).alias("deceased_lots"),
-        (count_if(F.col("_dead")) / F.count(F.lit(1))).cast("double").alias("share"),
-        F.count_distinct(F.when(F.col("_dead"), F.col("id_dnupro"))).alias("deceased_accounts"),
+        F.sum("_n").cast("long").alias("lots"),
+        _dead_sum().alias("deceased_lots"),
+        (_dead_sum() / F.sum("_n")).cast("double").alias("share"),
+        F.count(F.when(F.col("_dead"), F.col("id_dnupro"))).alias("deceased_accounts"),
     )
 
 
@@ -245,12 +263,11 @@ def deceased_dwelling_share_by_commune(
     premises: DataFrame, owners: DataFrame, deaths: DataFrame, as_of: date
 ) -> DataFrame:
     dwellings = premises.where(is_dwelling("dteloc") & F.col("id_com").isNotNull()).select("id_com", "id_dnupro")
-    dead = matched_accounts(owners, deaths, as_of).select("id_dnupro", F.lit(True).alias("_dead"))
-    marked = dwellings.join(dead, "id_dnupro", "left")
+    marked = _mark_dead(_per_account(dwellings, "id_com"), owners, deaths, as_of)
     return marked.groupBy("id_com").agg(
-        F.count(F.lit(1)).alias("dwellings"),
-        count_if(F.col("_dead")).alias("deceased"),
-        (count_if(F.col("_dead")) / F.count(F.lit(1))).cast("double").alias("share"),
+        F.sum("_n").cast("long").alias("dwellings"),
+        _dead_sum().alias("deceased"),
+        (_dead_sum() / F.sum("_n")).cast("double").alias("share"),
     )
 
 
@@ -258,11 +275,13 @@ def deceased_rental_value_by_commune(
     premises: DataFrame, owners: DataFrame, deaths: DataFrame, as_of: date
 ) -> DataFrame:
     dead = matched_accounts(owners, deaths, as_of).select("id_dnupro")
-    units = premises.where(F.col("id_com").isNotNull()).select("id_com", "id_dnupro", "dvltrt").join(dead, "id_dnupro")
-    return units.groupBy("id_com").agg(
-        F.count(F.lit(1)).alias("units"),
-        F.coalesce(F.sum("dvltrt"), F.lit(0)).cast("long").alias("rental_value"),
-        count_if(F.col("dvltrt").isNull()).alias("units_without_value"),
+    units = premises.where(F.col("id_com").isNotNull()).select("id_com", "id_dnupro", "dvltrt")
+    pairs = _per_account(units, "id_com", _value=F.sum("dvltrt"), _no_value=count_if(F.col("dvltrt").isNull()))
+    held = pairs.join(dead, "id_dnupro")
+    return held.groupBy("id_com").agg(
+        F.sum("_n").cast("long").alias("units"),
+        F.coalesce(F.sum("_value"), F.lit(0)).cast("long").alias("rental_value"),
+        F.sum("_no_value").cast("long").alias("units_without_value"),
     )
 
 
@@ -275,9 +294,12 @@ def approx_deceased_accounts_by_department(
     so no account list is gathered anywhere; ``rsd`` is its relative error.
     """
     dead = matched_accounts(owners, deaths, as_of).select("id_dnupro")
-    units = premises.where(F.col("id_com").isNotNull()).select("id_com", "id_dnupro").join(dead, "id_dnupro")
-    return units.groupBy(F.substring("id_com", 1, 2).alias("department")).agg(
-        F.count(F.lit(1)).alias("units"),
+    units = premises.where(F.col("id_com").isNotNull()).select(
+        F.substring("id_com", 1, 2).alias("department"), "id_dnupro"
+    )
+    held = _per_account(units, "department").join(dead, "id_dnupro")
+    return held.groupBy("department").agg(
+        F.sum("_n").cast("long").alias("units"),
         F.approx_count_distinct("id_dnupro", rsd).alias("accounts"),
     )
 
