@@ -20,9 +20,7 @@ from vacantia.functions.labels import (
     built_flag,
     count_if,
     dwelling_label,
-    in_succession,
     is_dwelling,
-    is_social,
     search_label,
     section_id,
     street_address,
@@ -317,8 +315,6 @@ __all__ = [
     "deceased_owner_parcels_by_commune",
     "deceased_owner_premises",
     "deceased_rental_value_by_commune",
-    "in_succession",
-    "is_social",
     "lot_layer_rows",
     "matched_accounts",
     "ownerless_candidate_parcels",

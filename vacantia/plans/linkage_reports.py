@@ -13,7 +13,6 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacantia import DEFAULT_AS_OF
 from vacantia.functions.dates import ZERO_PARTS_FIRST, parse_dmy, parse_iso
 from vacantia.functions.labels import count_if, in_succession
 from vacantia.functions.names import normalise
@@ -22,7 +21,6 @@ from vacantia.operators.linkage import (
     FLAGS,
     death_links,
     death_summary,
-    deceased_accounts,
     flags_false_when_null,
     link_owners_to_deaths,
     plausible_age,
@@ -288,14 +286,12 @@ def persons_with_several_accounts(owners: DataFrame, deaths: DataFrame, as_of: d
 
 
 __all__ = [
-    "DEFAULT_AS_OF",
     "DEFAULT_AS_OF_A",
     "DEFAULT_RECEIVED_BEFORE",
     "birth_date_collisions",
     "death_flag_counts",
     "death_records_multi_owner",
     "death_summary_as_received",
-    "deceased_accounts",
     "duplicate_row_accounts",
     "flag_transitions",
     "implausible_age_owners",

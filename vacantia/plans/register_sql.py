@@ -70,3 +70,9 @@ FROM deaths
 WHERE date_naissance IS NULL OR date_naissance = '0--' OR {iso('date_naissance')} IS NULL
    OR nom IS NULL OR prenom IS NULL
 """
+
+SURNAME_HEAVY_HITTERS_SQL = """
+SELECT nom, count(*) AS rows
+FROM (SELECT upper(trim(nom)) AS nom FROM deaths WHERE nom IS NOT NULL)
+GROUP BY nom ORDER BY rows DESC, nom ASC LIMIT 50
+"""
