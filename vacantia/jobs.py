@@ -429,3 +429,8 @@ def conform_sources(spark: SparkSession, tables_dir: str, mappings: dict | None
     raw = {n: spark.read.parquet(table_path(tables_dir, n)) for n in names}
     conformed = {n: conform_source(raw[n], n, mappings.get(n)) for n in names}
     return conform_profile(conformed, raw, mappings)
+
+
+def vacancy_signals(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    premises, owners, deaths = _t(spark, tables_dir, "premises", "owners", "deaths")
+    return ly.vacancy_signals(premises, owners, deaths, as_of)

@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacantia.functions.dates import completed_years, parse_iso
 from vacantia.functions.geometry import require_multipolygon
 from vacantia.functions.labels import (
     built_flag,
@@ -224,6 +225,31 @@ def ownerless_candidate_parcels(
     )
 
 
+def transfer_date(c: str = "jdatat") -> F.Column:
+    """Last transfer date written ``DDMMYYYY``; NULL when absent or not a real date."""
+    t = F.trim(F.col(c))
+    return F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, "ddMMyyyy"))
+
+
+def vacancy_signals(premises: DataFrame, owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFrame:
+    """Built units of matched accounts and whether they changed hands since the death.
+
+    A unit still recorded under a deceased owner with no transfer after the
+    (latest linked) death is a stronger ownerless-property lead than the
+    death alone. ``transferred_since_death`` is NULL when the death date or
+    the transfer date is unknown.
+    """
+    accounts = matched_accounts(owners, deaths, as_of).select("id_dnupro", "age", "date_deces", "deces_tres_ancien")
+    units = premises.select("id_local", "id_dnupro", "id_com", "dteloc", transfer_date().alias("last_transfer"))
+    death = parse_iso("date_deces")
+    return units.join(accounts, "id_dnupro").select(
+        "id_local", "id_dnupro", "id_com", "dteloc", "date_deces", "last_transfer",
+        (F.col("last_transfer") > death).alias("transferred_since_death"),
+        completed_years(death, as_of).alias("years_since_death"),
+        "deces_tres_ancien",
+    )
+
+
 def _per_account(rows: DataFrame, group: str, **sums) -> DataFrame:
     """Pre-aggregate rows per (group, account) before meeting the matched accounts.
 

@@ -11,6 +11,7 @@ from vacantia.plans.linkage_sql import (
     AS_OF_A,
     DEATH_SUMMARY_SQL,
     SUCCESSION_STATUS_SQL,
+    iso,
     links_sql,
     sole_sql,
     summary_sql,
@@ -175,3 +176,13 @@ LOT_LAYER_REFRESH_SQL = _refresh(
 PARCEL_LAYER_REFRESH_SQL = _refresh(
     _parcels_at(AS_OF_A), _parcels_at(AS_OF), ("id_par",), ("age", "date_deces", "deces_recent", "deces_ancien"),
 )
+
+VACANCY_SIGNALS_SQL = f"""
+SELECT p.id_local, p.id_dnupro, p.id_com, p.dteloc, s.date_deces,
+       CASE WHEN regexp_full_match(trim(p.jdatat), '\\d{{8}}')
+            THEN CAST(try_strptime(trim(p.jdatat), '%d%m%Y') AS DATE) END AS last_transfer,
+       last_transfer > {iso('s.date_deces')} AS transferred_since_death,
+       CAST(date_part('year', age({AS_OF}, {iso('s.date_deces')})) AS BIGINT) AS years_since_death,
+       coalesce(s.deces_tres_ancien, false) AS deces_tres_ancien
+FROM premises p JOIN {DECEASED} s ON p.id_dnupro = s.id_dnupro
+"""
