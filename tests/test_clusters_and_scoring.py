@@ -96,3 +96,16 @@ def test_match_model_separates_held_out_links(spark):
     correct = scored.where((F.col("match_probability") > 0.5) == (F.col("truth") == 1)).count()
     assert correct / held_out.count() > 0.9
     assert params["m_same_birthplace"] > params["u_same_birthplace"]
+
+
+def test_label_propagation_settles_long_chains_quickly(spark):
+    from vacantia.plans.clusters import propagate_min_labels
+    n = 500
+    # A path graph whose least label sits at the far end: vertex i carries label (n - i).
+    labels = spark.createDataFrame(
+        [(i, (f"{n - i:05d}", i)) for i in range(n)], "cls int, label struct<_least: string, cls: int>"
+    )
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)] + [(i + 1, i) for i in range(n - 1)],
+                                  "a int, b int")
+    out = propagate_min_labels(labels, edges, max_rounds=30)
+    assert {r["label"]["_least"] for r in out.collect()} == {f"{1:05d}"}

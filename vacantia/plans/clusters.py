@@ -65,14 +65,23 @@ def class_edges(classes: DataFrame) -> DataFrame:
 def propagate_min_labels(labels: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Give every vertex the least label of its connected component.
 
-    ``labels`` has (cls, label); ``edges`` has undirected (a, b). Each round
-    offers every vertex its neighbours' labels and keeps the least; it stops
-    when a round changes nothing.
+    ``labels`` has (cls, label) where each label is a struct whose last field
+    ``cls`` names the vertex it came from; ``edges`` has undirected (a, b).
+    Each round offers every vertex its neighbours' labels and keeps the
+    least, then lets every vertex take the label of the vertex its label
+    came from (pointer jumping), so long chains settle in a number of rounds
+    that grows with the logarithm of their length. It stops when a round
+    changes nothing; labels only ever move within a component.
     """
     current = materialize(labels)
     for _ in range(max_rounds):
         offered = edges.join(current.withColumnRenamed("cls", "b"), "b").select(F.col("a").alias("cls"), "label")
-        nxt = materialize(current.unionByName(offered).groupBy("cls").agg(F.min("label").alias("label")))
+        hooked = current.unionByName(offered).groupBy("cls").agg(F.min("label").alias("label"))
+        jumped = hooked.join(
+            hooked.select(F.col("cls").alias("_src"), F.col("label").alias("_src_label")),
+            F.col("label.cls") == F.col("_src"), "left",
+        ).select("cls", F.least("label", F.coalesce("_src_label", "label")).alias("label"))
+        nxt = materialize(jumped)
         changed = (
             nxt.join(current.withColumnRenamed("label", "_old"), "cls")
             .where(F.col("label") < F.col("_old"))

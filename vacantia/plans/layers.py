@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.dates import completed_years, parse_iso
 from vacantia.functions.geometry import require_multipolygon
+from vacantia.functions.names import strip_spaces
 from vacantia.functions.labels import (
     built_flag,
     count_if,
@@ -227,7 +228,7 @@ def ownerless_candidate_parcels(
 
 def transfer_date(c: str = "jdatat") -> F.Column:
     """Last transfer date written ``DDMMYYYY``; NULL when absent or not a real date."""
-    t = F.trim(F.col(c))
+    t = strip_spaces(c)
     return F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, "ddMMyyyy"))
 
 
