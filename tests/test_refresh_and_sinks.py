@@ -43,3 +43,16 @@ def test_versioned_table_skips_committed_version(spark, tmp_path):
     assert not table.upsert(spark.createDataFrame([(1, "z")], "k int, v string"), 0)
     assert table.upsert(spark.createDataFrame([(1, "c")], "k int, v string"), 1)
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "c"), (2, "b")]
+
+
+def test_jobs_write_layers_and_quarantines(spark, small_dir, tmp_path):
+    lots = jobs.deceased_owner_lots(spark, small_dir, output_path=str(tmp_path / "lots"))
+    assert lots.schema["geom"].metadata.get("srid") == 2154
+    dates = [r["date_deces"] for r in lots.collect()]
+    assert dates == sorted(dates, key=lambda d: (d is None, d or ""))
+    parcels = jobs.deceased_owner_parcels(spark, small_dir, output_path=str(tmp_path / "parcels"))
+    assert parcels.count() == jobs.deceased_owner_parcels(spark, small_dir).count()
+    rejects = jobs.geometry_rejects(spark, small_dir, output_path=str(tmp_path / "rejects"))
+    assert rejects.count() == jobs.geometry_rejects(spark, small_dir).count()
+    quarantine = jobs.deaths_quarantine(spark, small_dir, output_path=str(tmp_path / "quarantine"))
+    assert set(quarantine.columns) == {"nom", "prenom", "date_naissance", "source_file", "reason"}

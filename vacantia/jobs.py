@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vacantia import DEFAULT_AS_OF
 from vacantia.functions.dates import ZERO_PARTS_FIRST
@@ -24,7 +25,7 @@ from vacantia.plans import owner_profiles as op
 from vacantia.plans import refresh as rf
 from vacantia.plans import register as rg
 from vacantia.plans import scoring as sc
-from vacantia.sources.sinks import VersionedTable
+from vacantia.sources.sinks import VersionedTable, write_layer, write_quarantine
 from vacantia.sources.readers import conform_profile, conform_source, read_table, table_path
 
 
@@ -32,6 +33,22 @@ def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
 
 
+def _layer(spark: SparkSession, df: DataFrame, output_path: str | None) -> DataFrame:
+    """Write a map layer when a path is given and return the table as written."""
+    if output_path is None:
+        return df
+    write_layer(df, output_path)
+    return spark.read.parquet(output_path)
+
+
+def _quarantine(spark: SparkSession, df: DataFrame, output_path: str | None) -> DataFrame:
+    """Write rejected rows when a path is given (even none) and return them as written."""
+    if output_path is None:
+        return df
+    write_quarantine(df, output_path)
+    return spark.read.parquet(output_path)
+
+
 # ---------------------------------------------------------------- linkage core
 
 
@@ -153,18 +170,29 @@ def residential_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ly.residential_lots(lots, premises)
 
 
-def deceased_owner_lots(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def deceased_owner_lots(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, output_path: str | None = None
+) -> DataFrame:
+    """The lot layer, oldest death first; written as a table when ``output_path`` is given."""
     lots, premises, owners, deaths, parcels, communes = _t(
         spark, tables_dir, "lots", "premises", "owners", "deaths", "parcels", "communes"
     )
-    return ly.deceased_owner_lots(lots, premises, owners, deaths, parcels, communes, as_of)
+    layer = ly.deceased_owner_lots(lots, premises, owners, deaths, parcels, communes, as_of)
+    if output_path is None:
+        return layer
+    written = _layer(spark, layer, output_path)
+    return written.orderBy(F.col("date_deces").asc_nulls_last(), "id_local", "klot")
 
 
-def deceased_owner_parcels(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def deceased_owner_parcels(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, output_path: str | None = None
+) -> DataFrame:
+    """The parcel layer; written as a table when ``output_path`` is given."""
     parcel_accounts, parcels, owners, deaths, communes = _t(
         spark, tables_dir, "parcel_accounts", "parcels", "owners", "deaths", "communes"
     )
-    return ly.deceased_owner_parcels(parcel_accounts, parcels, owners, deaths, communes, as_of)
+    return _layer(spark, ly.deceased_owner_parcels(parcel_accounts, parcels, owners, deaths, communes, as_of),
+                  output_path)
 
 
 def deceased_owner_premises(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -261,9 +289,9 @@ def deaths_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rg.deaths_date_quality(deaths)
 
 
-def deaths_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deaths_quarantine(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     (deaths,) = _t(spark, tables_dir, "deaths")
-    return rg.deaths_quarantine(deaths)
+    return _quarantine(spark, rg.deaths_quarantine(deaths), output_path)
 
 
 def delivery_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,14 +312,14 @@ def parcel_geometry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cd.parcel_geometry_profile(parcels)
 
 
-def geometry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def geometry_rejects(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     (parcels,) = _t(spark, tables_dir, "parcels")
-    return cd.geometry_rejects(parcels)
+    return _quarantine(spark, cd.geometry_rejects(parcels), output_path)
 
 
-def multipolygon_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def multipolygon_parcels(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     (parcels,) = _t(spark, tables_dir, "parcels")
-    return cd.multipolygon_parcels(parcels)
+    return _layer(spark, cd.multipolygon_parcels(parcels), output_path)
 
 
 def parcel_search_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
