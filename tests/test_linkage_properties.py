@@ -36,11 +36,13 @@ def test_hot_dates_take_the_trigram_path(tabs):
     owners, deaths = tabs
     sole = sole_owners(owners, DEFAULT_AS_OF)
     from vacantia.operators import linkage
-    forced = linkage.join_keys(
-        linkage.owner_keys(sole, ("id_dnupro", "age")), linkage.death_keys(deaths, linkage.DEATH_RECORD),
-        method="auto", hot_pairs=0,
-    )
-    assert rows(forced.select(*linkage.LINK_COLUMNS)) == rows(death_links(sole, deaths, method="birth"))
+    expected = rows(death_links(sole, deaths, method="birth"))
+    for split_given in (False, True):
+        forced = linkage.join_keys(
+            linkage.owner_keys(sole, ("id_dnupro", "age")), linkage.death_keys(deaths, linkage.DEATH_RECORD),
+            method="auto", hot_pairs=0, split_given=split_given,
+        )
+        assert rows(forced.select(*linkage.LINK_COLUMNS)) == expected
 
 
 def test_repeated_register_rows_change_no_summary(tabs):

@@ -37,7 +37,8 @@ from vacantia.functions.names import (
     blocking_gram,
     distinct_grams,
     fold_diacritics,
-    name_contains,
+    has_wildcard,
+    like_pattern,
     normalise,
 )
 
@@ -74,7 +75,12 @@ def owner_keys(
     ).where(F.col("_o_birth").isNotNull() & F.col("_o_sn").isNotNull() & F.col("_o_gn").isNotNull())
     if skip_blank:
         out = out.where((F.col("_o_sn") != "") & (F.col("_o_gn") != ""))
-    return out
+    # Wildcard detection and the LIKE pattern are worked out once per owner,
+    # so each candidate pair costs a plain substring test.
+    return out.withColumns({
+        "_o_sn_pat": F.when(has_wildcard("_o_sn"), like_pattern("_o_sn")),
+        "_o_gn_pat": F.when(has_wildcard("_o_gn"), like_pattern("_o_gn")),
+    })
 
 
 def death_keys(
@@ -96,21 +102,29 @@ def death_keys(
     ).where(F.col("_d_birth").isNotNull() & F.col("_d_sn").isNotNull() & F.col("_d_gn").isNotNull())
 
 
+def _contains_prepared(register: str, owner: str, pattern: str) -> Column:
+    """``name_contains`` with the owner's wildcard pattern prepared in advance."""
+    return F.when(F.col(pattern).isNull(), F.contains(F.col(register), F.col(owner))).otherwise(
+        F.like(F.col(register), F.col(pattern), F.lit("\\"))
+    )
+
+
 def _names_link() -> Column:
-    return name_contains(F.col("_d_sn"), F.col("_o_sn")) & name_contains(F.col("_d_gn"), F.col("_o_gn"))
+    return _contains_prepared("_d_sn", "_o_sn", "_o_sn_pat") & _contains_prepared("_d_gn", "_o_gn", "_o_gn_pat")
 
 
 # Block key of owners and register rows that are not split by trigram.
 WHOLE_BLOCK = ""
 
 
-def _keyed_join(owner_side: DataFrame, death_side: DataFrame, hot: Column | None, d_hot: Column | None) -> DataFrame:
-    """One equi-join on (birth date, block key) plus the residual name test.
+def _first_level(owner_side: DataFrame, death_side: DataFrame, hot: Column | None,
+                 d_hot: Column | None) -> tuple[DataFrame, DataFrame]:
+    """Surname-level block keys.
 
     An owner on a hot date with a surname trigram keys on that trigram; every
     other owner keys on the whole block. A register row on a hot date emits
     each distinct trigram of its surname and the whole-block key; other rows
-    emit the whole-block key only. So each linking pair meets exactly once.
+    emit the whole-block key only.
     """
     gram = blocking_gram("_o_sn")
     o_key = F.when(hot & gram.isNotNull(), gram).otherwise(F.lit(WHOLE_BLOCK)) if hot is not None else F.lit(
@@ -119,11 +133,60 @@ def _keyed_join(owner_side: DataFrame, death_side: DataFrame, hot: Column | None
     whole = F.array(F.lit(WHOLE_BLOCK))
     d_keys = F.when(d_hot, F.array_union(distinct_grams("_d_sn"), whole)).otherwise(whole) if d_hot is not None \
         else whole
-    owners_k = owner_side.withColumn("_o_key", o_key)
-    deaths_k = death_side.withColumn("_d_key", F.explode(d_keys))
-    cond = (F.col("_o_birth") == F.col("_d_birth")) & (F.col("_o_key") == F.col("_d_key"))
+    return owner_side.withColumn("_o_key", o_key), death_side.withColumn("_d_key", F.explode(d_keys))
+
+
+def hot_surname_keys(owners_k: DataFrame, deaths_k: DataFrame, hot_pairs: int) -> DataFrame:
+    """(birth date, surname key) blocks on hot dates still testing more than ``hot_pairs`` pairs."""
+    o = owners_k.where("_o_hot").groupBy(
+        F.col("_o_birth").alias("_vh_birth"), F.col("_o_key").alias("_vh_key")
+    ).agg(F.count(F.lit(1)).alias("_o_n"))
+    d = deaths_k.where("_d_hot").groupBy(
+        F.col("_d_birth").alias("_vh_birth"), F.col("_d_key").alias("_vh_key")
+    ).agg(F.count(F.lit(1)).alias("_d_n"))
+    return (
+        o.join(d, ["_vh_birth", "_vh_key"])
+        .where(F.col("_o_n") * F.col("_d_n") > hot_pairs)
+        .select("_vh_birth", "_vh_key")
+    )
+
+
+def _second_level(owners_k: DataFrame, deaths_k: DataFrame, very_hot: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Given-name keys inside the blocks that are still hot.
+
+    Inside such a block an owner with a given-name trigram also keys on it
+    and a register row emits each distinct trigram of its given names plus
+    the whole-key entry; everywhere else both sides use the whole key.
+    """
+    whole = F.array(F.lit(WHOLE_BLOCK))
+    if very_hot is None:
+        return owners_k.withColumn("_o_key2", F.lit(WHOLE_BLOCK)), deaths_k.withColumn("_d_key2", F.lit(WHOLE_BLOCK))
+    o = owners_k.join(
+        very_hot.select(F.col("_vh_birth").alias("_o_vb"), F.col("_vh_key").alias("_o_vk"), F.lit(True).alias("_o_vh")),
+        (F.col("_o_birth") == F.col("_o_vb")) & (F.col("_o_key") == F.col("_o_vk")), "left",
+    )
+    given = blocking_gram("_o_gn")
+    o = o.withColumn(
+        "_o_key2", F.when(F.col("_o_vh") & given.isNotNull(), given).otherwise(F.lit(WHOLE_BLOCK))
+    ).drop("_o_vb", "_o_vk", "_o_vh")
+    d = deaths_k.join(
+        very_hot.select(F.col("_vh_birth").alias("_d_vb"), F.col("_vh_key").alias("_d_vk"), F.lit(True).alias("_d_vh")),
+        (F.col("_d_birth") == F.col("_d_vb")) & (F.col("_d_key") == F.col("_d_vk")), "left",
+    )
+    d_keys = F.when(F.col("_d_vh"), F.array_union(distinct_grams("_d_gn"), whole)).otherwise(whole)
+    d = d.withColumn("_d_key2", F.explode(d_keys)).drop("_d_vb", "_d_vk", "_d_vh")
+    return o, d
+
+
+def _keyed_join(owners_k: DataFrame, deaths_k: DataFrame) -> DataFrame:
+    """One equi-join on (birth date, surname key, given-name key) plus the name test."""
+    cond = (
+        (F.col("_o_birth") == F.col("_d_birth"))
+        & (F.col("_o_key") == F.col("_d_key"))
+        & (F.col("_o_key2") == F.col("_d_key2"))
+    )
     joined = owners_k.join(deaths_k, cond).where(_names_link())
-    return joined.drop("_o_key", "_d_key", "_o_hot", "_d_hot")
+    return joined.drop("_o_key", "_d_key", "_o_key2", "_d_key2", "_o_hot", "_d_hot", "_o_sn_pat", "_o_gn_pat")
 
 
 def hot_birth_dates(owner_side: DataFrame, death_side: DataFrame, hot_pairs: int) -> DataFrame:
@@ -142,7 +205,8 @@ def hot_birth_dates(owner_side: DataFrame, death_side: DataFrame, hot_pairs: int
 
 
 def join_keys(
-    owner_side: DataFrame, death_side: DataFrame, method: str = METHOD_AUTO, hot_pairs: int = HOT_BLOCK_PAIRS
+    owner_side: DataFrame, death_side: DataFrame, method: str = METHOD_AUTO, hot_pairs: int = HOT_BLOCK_PAIRS,
+    split_given: bool = False,
 ) -> DataFrame:
     """All linking (owner, death) pairs of two prepared sides, repeats kept.
 
@@ -150,12 +214,17 @@ def join_keys(
     surname trigram; ``auto`` measures each birth-date block and splits only
     the hot ones (more than ``hot_pairs`` candidate pairs), so ordinary dates
     keep the cheaper plan and a date shared by a large part of the register
-    becomes many smaller keys. Every path finds each linking pair once.
+    becomes many smaller keys. With ``split_given``, surname blocks on hot
+    dates that are still hot are split once more by given-name trigram; this
+    costs an extra statistics pass and pays off only when one (date,
+    trigram) block is itself enormous (adaptive skew-join handling already
+    spreads such a block over several tasks). Every path finds each linking
+    pair once.
     """
     if method == METHOD_BIRTH:
-        return _keyed_join(owner_side, death_side, None, None)
+        return _keyed_join(*_second_level(*_first_level(owner_side, death_side, None, None), None))
     if method == METHOD_GRAM:
-        return _keyed_join(owner_side, death_side, F.lit(True), F.lit(True))
+        return _keyed_join(*_second_level(*_first_level(owner_side, death_side, F.lit(True), F.lit(True)), None))
     if method != METHOD_AUTO:
         raise ValueError(f"method must be 'auto', 'gram' or 'birth', not {method!r}")
     # At most one row per calendar day with a four-digit year (under 3.3
@@ -168,7 +237,13 @@ def join_keys(
     d = death_side.join(hot.withColumnRenamed("_hot_birth", "_d_hot_birth"),
                         F.col("_d_birth") == F.col("_d_hot_birth"), "left")
     d = d.withColumn("_d_hot", F.col("_d_hot_birth").isNotNull()).drop("_d_hot_birth")
-    return _keyed_join(o, d, F.col("_o_hot"), F.col("_d_hot"))
+    owners_k, deaths_k = _first_level(o, d, F.col("_o_hot"), F.col("_d_hot"))
+    # Blocks on hot dates that a surname trigram does not shrink enough are
+    # split again by given-name trigram. Their list is small and joined
+    # without a hint, so adaptive execution broadcasts it only when its
+    # measured size allows.
+    very_hot = hot_surname_keys(owners_k, deaths_k, hot_pairs) if split_given else None
+    return _keyed_join(*_second_level(owners_k, deaths_k, very_hot))
 
 
 def link_owners_to_deaths(
