@@ -62,6 +62,11 @@ def death_links(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_O
     return lk.death_links(ow.sole_owners(owners, as_of), deaths, method=method)
 
 
+def death_links_ngram(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The same pairs as ``death_links``, with every birth date split by surname trigram."""
+    return death_links(spark, tables_dir, as_of, method="gram")
+
+
 def death_links_skip_blank(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     owners, deaths = _t(spark, tables_dir, "owners", "deaths")
     return lk.death_links(ow.sole_owners(owners, as_of), deaths, skip_blank=True)
