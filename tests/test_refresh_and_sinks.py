@@ -56,3 +56,13 @@ def test_jobs_write_layers_and_quarantines(spark, small_dir, tmp_path):
     assert rejects.count() == jobs.geometry_rejects(spark, small_dir).count()
     quarantine = jobs.deaths_quarantine(spark, small_dir, output_path=str(tmp_path / "quarantine"))
     assert set(quarantine.columns) == {"nom", "prenom", "date_naissance", "source_file", "reason"}
+
+
+def test_partitioned_layer_prunes_by_department(spark, small_dir, tmp_path):
+    df = jobs.deceased_owner_lots(spark, small_dir)
+    path = str(tmp_path / "by_dep")
+    write_layer(df, path, partition_by=["dep"])
+    back = spark.read.parquet(path)
+    assert back.count() == df.count()
+    one = df.select("dep").first()["dep"]
+    assert back.where(F.col("dep") == one).count() == df.where(F.col("dep") == one).count()

@@ -29,6 +29,25 @@ def read_tables(spark: SparkSession, tables_dir: str, names: Iterable[str]) -> d
     return {n: read_table(spark, tables_dir, n) for n in names}
 
 
+def read_jdbc_table(
+    spark: SparkSession, url: str, dbtable: str, name: str, mapping: Mapping[str, str] | None = None,
+    properties: Mapping[str, str] | None = None, partition_column: str | None = None,
+    lower_bound: int | None = None, upper_bound: int | None = None, num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a database table over JDBC and conform it to the layout of ``name``.
+
+    For large tables give a numeric ``partition_column`` with bounds and a
+    partition count, so the read is split into parallel range queries.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", dbtable)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    return conform_source(reader.load(), name, mapping)
+
+
 def conform_source(df: DataFrame, name: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Adapt a user's layout to the declared layout of table ``name``.
 

@@ -21,11 +21,21 @@ from vacantia.functions.geometry import SRID, tag_srid
 VERSION_PREFIX = "v="
 
 
-def write_layer(df: DataFrame, path: str, geometry: str | None = "geom", srid: int = SRID) -> None:
-    """Write a report as a Parquet table, replacing any previous layer."""
+def write_layer(
+    df: DataFrame, path: str, geometry: str | None = "geom", srid: int = SRID,
+    partition_by: Sequence[str] | None = None,
+) -> None:
+    """Write a report as a Parquet table, replacing any previous layer.
+
+    ``partition_by`` (for example a department column) splits a national
+    layer into folders that map servers and later jobs can prune.
+    """
     if geometry and geometry in df.columns:
         df = tag_srid(df, geometry, srid)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
