@@ -66,3 +66,17 @@ def test_partitioned_layer_prunes_by_department(spark, small_dir, tmp_path):
     assert back.count() == df.count()
     one = df.select("dep").first()["dep"]
     assert back.where(F.col("dep") == one).count() == df.where(F.col("dep") == one).count()
+
+
+def test_publish_layers_writes_both_layers_from_one_linkage(spark, small_dir, tmp_path):
+    from collections import Counter
+    out = {r["layer"]: r["rows"] for r in jobs.publish_layers(spark, small_dir, str(tmp_path)).collect()}
+    lots = spark.read.parquet(str(tmp_path / "deceased_owner_lots"))
+    parcels = spark.read.parquet(str(tmp_path / "deceased_owner_parcels"))
+    assert out == {"deceased_owner_lots": lots.count(), "deceased_owner_parcels": parcels.count()}
+
+    def rows(df):
+        return Counter(tuple(bytes(v) if isinstance(v, (bytearray, memoryview)) else v for v in r) for r in df.collect())
+
+    assert rows(lots) == rows(jobs.deceased_owner_lots(spark, small_dir))
+    assert rows(parcels) == rows(jobs.deceased_owner_parcels(spark, small_dir))

@@ -467,3 +467,37 @@ def conform_sources(spark: SparkSession, tables_dir: str, mappings: dict | None
 def vacancy_signals(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     premises, owners, deaths = _t(spark, tables_dir, "premises", "owners", "deaths")
     return ly.vacancy_signals(premises, owners, deaths, as_of)
+
+
+def publish_layers(
+    spark: SparkSession, tables_dir: str, output_dir: str, as_of: date = DEFAULT_AS_OF,
+    partition_by: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Write the lot and parcel layers of one reference date from a single linkage.
+
+    The matched accounts are computed once and checkpointed, then both layers
+    are built from them and written under ``output_dir`` (each replacing its
+    previous version). Returns one line per layer with its row count.
+    """
+    from vacantia.session import materialize
+
+    lots, premises, owners, deaths, parcels, communes, parcel_accounts = _t(
+        spark, tables_dir, "lots", "premises", "owners", "deaths", "parcels", "communes", "parcel_accounts"
+    )
+    accounts = materialize(ly.matched_accounts(owners, deaths, as_of))
+    root = output_dir.rstrip("/")
+    lot_rows = ly.lot_layer_rows(lots, premises, accounts, parcels, communes).orderBy(
+        F.col("date_deces").asc_nulls_last(), "id_local", "klot"
+    )
+    layers = {
+        "deceased_owner_lots": lot_rows,
+        "deceased_owner_parcels": ly.parcel_layer_rows(parcel_accounts, parcels, accounts, communes),
+    }
+    out = None
+    for name, df in layers.items():
+        write_layer(df, f"{root}/{name}", partition_by=list(partition_by) if partition_by else None)
+        line = spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("layer"), "rows"
+        )
+        out = line if out is None else out.unionByName(line)
+    return out
