@@ -52,6 +52,8 @@ METHOD_GRAM = "gram"
 METHOD_BIRTH = "birth"
 # A birth-date block testing more name pairs than this is split by trigram.
 HOT_BLOCK_PAIRS = 250_000
+# Block key of owners and register rows that are not split by trigram.
+WHOLE_BLOCK = ""
 
 
 def _norm(c: str, fold: bool) -> Column:
@@ -113,10 +115,6 @@ def _names_link() -> Column:
     return _contains_prepared("_d_sn", "_o_sn", "_o_sn_pat") & _contains_prepared("_d_gn", "_o_gn", "_o_gn_pat")
 
 
-# Block key of owners and register rows that are not split by trigram.
-WHOLE_BLOCK = ""
-
-
 def _first_level(owner_side: DataFrame, death_side: DataFrame, hot: Column | None,
                  d_hot: Column | None) -> tuple[DataFrame, DataFrame]:
     """Surname-level block keys.
@@ -126,13 +124,13 @@ def _first_level(owner_side: DataFrame, death_side: DataFrame, hot: Column | Non
     each distinct trigram of its surname and the whole-block key; other rows
     emit the whole-block key only.
     """
-    gram = blocking_gram("_o_sn")
-    o_key = F.when(hot & gram.isNotNull(), gram).otherwise(F.lit(WHOLE_BLOCK)) if hot is not None else F.lit(
-        WHOLE_BLOCK
-    )
     whole = F.array(F.lit(WHOLE_BLOCK))
-    d_keys = F.when(d_hot, F.array_union(distinct_grams("_d_sn"), whole)).otherwise(whole) if d_hot is not None \
-        else whole
+    if hot is None:
+        o_key, d_keys = F.lit(WHOLE_BLOCK), whole
+    else:
+        gram = blocking_gram("_o_sn")
+        o_key = F.when(hot & gram.isNotNull(), gram).otherwise(F.lit(WHOLE_BLOCK))
+        d_keys = F.when(d_hot, F.array_union(distinct_grams("_d_sn"), whole)).otherwise(whole)
     return owner_side.withColumn("_o_key", o_key), death_side.withColumn("_d_key", F.explode(d_keys))
 
 
