@@ -76,3 +76,25 @@ def test_thirty_year_flag_implies_ten_year_flag(tabs):
     summary = death_summary(sole_owners(owners, DEFAULT_AS_OF), deaths, DEFAULT_AS_OF)
     assert summary.where(F.col("deces_tres_ancien") & ~F.coalesce(F.col("deces_ancien"), F.lit(False))).count() == 0
     assert set(FLAGS) <= set(summary.columns)
+
+
+def test_a_third_of_rows_on_one_birth_date(spark, small_dir):
+    """One birth date holding a third of both registers is found hot and split, pairs unchanged."""
+    from vacantia.functions.dates import parse_dmy, parse_iso
+    from vacantia.operators import linkage
+
+    owners, deaths = read_table(spark, small_dir, "owners"), read_table(spark, small_dir, "deaths")
+    # Every third row with a parseable birth date is moved onto 1950-06-15.
+    owners = owners.withColumn(
+        "jdatnss", F.when(parse_dmy("jdatnss").isNotNull() & (F.abs(F.hash("id_dnupro", "dnulp")) % 3 == 0),
+                          F.lit("15/06/1950")).otherwise(F.col("jdatnss")))
+    deaths = deaths.withColumn(
+        "date_naissance", F.when(parse_iso("date_naissance").isNotNull() & (F.abs(F.hash("nom", "num_acte")) % 3 == 0),
+                                 F.lit("1950-06-15")).otherwise(F.col("date_naissance")))
+    sole = sole_owners(owners, DEFAULT_AS_OF)
+    o = linkage.owner_keys(sole, ("id_dnupro", "age"))
+    d = linkage.death_keys(deaths, linkage.DEATH_RECORD)
+    hot = [r[0] for r in linkage.hot_birth_dates(o, d, 1_000).collect()]
+    assert [str(x) for x in hot] == ["1950-06-15"]
+    auto = linkage.join_keys(o, d, method="auto", hot_pairs=1_000).select(*linkage.LINK_COLUMNS)
+    assert rows(auto) == rows(death_links(sole, deaths, method="birth"))
