@@ -24,3 +24,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<id_par:string,id_dnupro:string,dcntpa:bigint,gparbat:string>" in text \
         or "dnvoiri" not in text
     assert "ddenom" not in text and "dldnss" not in text
+
+
+def test_filters_reach_the_parquet_scans(spark, small_dir):
+    lots = plan_text(jobs.deceased_owner_lots(spark, small_dir))
+    assert "PushedFilters: [In(dteloc, [1,2]" in lots
+    assert "Not(EqualNullSafe(date_naissance,0--))" in lots
+    received = plan_text(jobs.death_summary_as_received(spark, small_dir))
+    assert "LessThan(received_at,2025-01-01" in received
