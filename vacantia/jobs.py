@@ -226,6 +226,14 @@ def deceased_owner_parcels_by_commune(
     return ly.deceased_owner_parcels_by_commune(deceased_owner_parcels(spark, tables_dir, as_of))
 
 
+def deceased_lots_by_building(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    lots, premises, owners, deaths, parcels, communes = _t(
+        spark, tables_dir, "lots", "premises", "owners", "deaths", "parcels", "communes"
+    )
+    rows = ly.lot_layer_rows(lots, premises, ly.matched_accounts(owners, deaths, as_of), parcels, communes)
+    return ly.deceased_lots_by_building(rows, premises)
+
+
 def top_communes_deceased_area(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     return ly.top_communes_deceased_area(deceased_owner_parcels(spark, tables_dir, as_of))
 

@@ -180,6 +180,23 @@ def deceased_owner_lots_by_commune(lot_layer: DataFrame) -> DataFrame:
     )
 
 
+def deceased_lots_by_building(lot_layer: DataFrame, premises: DataFrame) -> DataFrame:
+    """Lot-layer rows per building and staircase of a co-ownership parcel.
+
+    One row per (parcel, building, staircase) holding at least one listed
+    lot: lots, distinct units, oldest death (text order) and lots whose owner
+    died over thirty years ago.
+    """
+    units = premises.select("id_local", "id_par", "dnubat", "nesc")
+    rows = lot_layer.select("id_local", "date_deces", "deces_tres_ancien").join(units, "id_local")
+    return rows.groupBy("id_par", "dnubat", "nesc").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.count_distinct("id_local").alias("units"),
+        F.min("date_deces").alias("oldest_death"),
+        count_if(F.col("deces_tres_ancien")).alias("very_old"),
+    )
+
+
 def deceased_owner_parcels_by_commune(parcel_layer: DataFrame) -> DataFrame:
     return parcel_layer.groupBy("id_com").agg(
         F.first("commune").alias("commune"),

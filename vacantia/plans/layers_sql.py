@@ -186,3 +186,11 @@ SELECT p.id_local, p.id_dnupro, p.id_com, p.dteloc, s.date_deces,
        coalesce(s.deces_tres_ancien, false) AS deces_tres_ancien
 FROM premises p JOIN {DECEASED} s ON p.id_dnupro = s.id_dnupro
 """
+
+DECEASED_LOTS_BY_BUILDING_SQL = f"""
+SELECT p.id_par, p.dnubat, p.nesc, count(*) AS lots, count(DISTINCT x.id_local) AS units,
+       min(x.date_deces) AS oldest_death, count(*) FILTER (WHERE x.deces_tres_ancien) AS very_old
+FROM ({DECEASED_OWNER_LOTS_SQL.replace("ORDER BY s.date_deces ASC NULLS LAST", "")}) x
+JOIN premises p ON p.id_local = x.id_local
+GROUP BY p.id_par, p.dnubat, p.nesc
+"""
