@@ -14,10 +14,10 @@ The work is organised so that no group's pairs are all formed:
    indexed under each distinct trigram of its surname and under the empty
    key (which the shorter surnames probe); the containment test then runs
    on the candidates of one (birth date, key) block only;
-3. components are found by min-label propagation over the class graph,
-   one join and one aggregation per round, with the labels checkpointed
-   each round so lineage stays short and a lost executor only repeats one
-   round.
+3. components are found by min-label propagation over the class graph
+   with pointer jumping, a few joins and aggregations per round, with the
+   labels checkpointed each round so lineage stays short and a lost
+   executor only repeats one round.
 """
 
 from __future__ import annotations

@@ -122,7 +122,8 @@ class VersionedTable:
         """Replace rows whose key appears in ``updates`` and insert the rest."""
         if self.has_version(version):
             return False
-        current = self.read()
+        base = self.latest_before(version)
+        current = None if base is None else self.read(base)
         if current is None:
             merged = updates
         else:

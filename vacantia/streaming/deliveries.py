@@ -95,7 +95,8 @@ def _merge_summary_batch(summary: VersionedTable, sole: DataFrame, batch: DataFr
     if summary.has_version(batch_id):
         return None
     partial = _batch_summary(sole, batch, as_of)
-    current = summary.read()
+    base = summary.latest_before(batch_id)
+    current = None if base is None else summary.read(base)
     if current is None:
         updated = partial
         merged = partial
@@ -133,7 +134,8 @@ def delivery_summary_stream(
         if table.has_version(batch_id):
             return
         partial = batch.groupBy("source_file").agg(*delivery_aggregates())
-        current = table.read()
+        base = table.latest_before(batch_id)
+        current = None if base is None else table.read(base)
         if current is None:
             table.commit(partial, batch_id)
             return
