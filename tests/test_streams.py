@@ -101,3 +101,22 @@ def test_alerts_once_per_account(spark, tables, deliveries, tmp_path):
                                   death_carry=("received_at", "source_file", "date_deces"))
     assert rows(out) == rows(st.first_links(links).select(*out.columns))
     assert out.count() == out.select("id_dnupro").distinct().count()
+
+
+def test_batch_replayed_after_crash_changes_nothing(spark, tables, deliveries, tmp_path):
+    folder, names = deliveries
+    landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
+    land(folder, landing, names)
+    first = st.death_summary_stream(spark, tables["owners"], landing, table, ckpt, DEFAULT_AS_OF, files_per_batch=40)
+    before = rows(first)
+    # Forget that the last batch finished, as if the job died after writing
+    # its table version but before the stream checkpoint recorded it.
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+    again = st.death_summary_stream(spark, tables["owners"], landing, table, ckpt, DEFAULT_AS_OF, files_per_batch=40)
+    assert os.path.exists(os.path.join(commits, str(last)))
+    assert rows(again) == before
