@@ -59,7 +59,7 @@ def sole_owners(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_O
 
 def death_links(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, method: str = "auto") -> DataFrame:
     owners, deaths = _t(spark, tables_dir, "owners", "deaths")
-    return lk.death_links(ow.sole_owners(owners, as_of), deaths, method=method)
+    return lk.death_links(ow.sole_owners(owners, as_of), deaths, method=method, block_owners=owners)
 
 
 def death_links_ngram(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -69,23 +69,23 @@ def death_links_ngram(spark: SparkSession, tables_dir: str, as_of: date = DEFAUL
 
 def death_links_skip_blank(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     owners, deaths = _t(spark, tables_dir, "owners", "deaths")
-    return lk.death_links(ow.sole_owners(owners, as_of), deaths, skip_blank=True)
+    return lk.death_links(ow.sole_owners(owners, as_of), deaths, skip_blank=True, block_owners=owners)
 
 
 def death_links_zero_parts_first(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     owners, deaths = _t(spark, tables_dir, "owners", "deaths")
     sole = ow.sole_owners(owners, as_of, zero_parts=ZERO_PARTS_FIRST)
-    return lk.death_links(sole, deaths, zero_parts=ZERO_PARTS_FIRST)
+    return lk.death_links(sole, deaths, zero_parts=ZERO_PARTS_FIRST, block_owners=owners)
 
 
 def death_links_folded(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     owners, deaths = _t(spark, tables_dir, "owners", "deaths")
-    return lk.death_links(ow.sole_owners(owners, as_of), deaths, fold=True)
+    return lk.death_links(ow.sole_owners(owners, as_of), deaths, fold=True, block_owners=owners)
 
 
 def death_summary(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     owners, deaths = _t(spark, tables_dir, "owners", "deaths")
-    return lk.death_summary(ow.sole_owners(owners, as_of), deaths, as_of)
+    return lk.death_summary(ow.sole_owners(owners, as_of), deaths, as_of, block_owners=owners)
 
 
 def succession_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,13 +187,27 @@ def _keyed_join(owners_k: DataFrame, deaths_k: DataFrame) -> DataFrame:
     return joined.drop("_o_key", "_d_key", "_o_key2", "_d_key2", "_o_hot", "_d_hot", "_o_sn_pat", "_o_gn_pat")
 
 
-def hot_birth_dates(owner_side: DataFrame, death_side: DataFrame, hot_pairs: int) -> DataFrame:
+def owner_birth_dates(owners: DataFrame, zero_parts: str = ZERO_PARTS_NULL) -> DataFrame:
+    """Parseable birth dates of all owner rows, for measuring block sizes.
+
+    Every sole owner is an owner row, so counts taken here never understate
+    a block; they only steer which dates are split, never which pairs link.
+    """
+    return owners.select(parse_dmy("jdatnss", zero_parts).alias("_o_birth")).where(F.col("_o_birth").isNotNull())
+
+
+def hot_birth_dates(
+    owner_side: DataFrame, death_side: DataFrame, hot_pairs: int, owner_births: DataFrame | None = None
+) -> DataFrame:
     """Birth dates whose block would test more than ``hot_pairs`` name pairs.
 
     One row per date at most, so the table is bounded by the calendar
     (about 36,500 dates per century), whatever the size of the registers.
+    Owner counts come from ``owner_births`` when given (see
+    ``owner_birth_dates``), which avoids recomputing the owner side.
     """
-    o = owner_side.groupBy(F.col("_o_birth").alias("_hot_birth")).agg(F.count(F.lit(1)).alias("_o_n"))
+    births = owner_side if owner_births is None else owner_births
+    o = births.groupBy(F.col("_o_birth").alias("_hot_birth")).agg(F.count(F.lit(1)).alias("_o_n"))
     d = death_side.groupBy(F.col("_d_birth").alias("_hot_birth")).agg(F.count(F.lit(1)).alias("_d_n"))
     return (
         o.join(d, "_hot_birth")
@@ -204,7 +218,7 @@ def hot_birth_dates(owner_side: DataFrame, death_side: DataFrame, hot_pairs: int
 
 def join_keys(
     owner_side: DataFrame, death_side: DataFrame, method: str = METHOD_AUTO, hot_pairs: int = HOT_BLOCK_PAIRS,
-    split_given: bool = False,
+    split_given: bool = False, owner_births: DataFrame | None = None,
 ) -> DataFrame:
     """All linking (owner, death) pairs of two prepared sides, repeats kept.
 
@@ -228,7 +242,7 @@ def join_keys(
     # At most one row per calendar day with a four-digit year (under 3.3
     # million dates, whatever the data), in practice only the few hot dates:
     # a proven bound, so it is broadcast without a runtime count.
-    hot = F.broadcast(hot_birth_dates(owner_side, death_side, hot_pairs))
+    hot = F.broadcast(hot_birth_dates(owner_side, death_side, hot_pairs, owner_births))
     o = owner_side.join(hot.withColumnRenamed("_hot_birth", "_o_hot_birth"),
                         F.col("_o_birth") == F.col("_o_hot_birth"), "left")
     o = o.withColumn("_o_hot", F.col("_o_hot_birth").isNotNull()).drop("_o_hot_birth")
@@ -253,12 +267,19 @@ def link_owners_to_deaths(
     fold: bool = False,
     skip_blank: bool = False,
     method: str = METHOD_AUTO,
+    block_owners: DataFrame | None = None,
 ) -> DataFrame:
-    """Pairs of owner rows and register rows that link, with the carried columns."""
+    """Pairs of owner rows and register rows that link, with the carried columns.
+
+    ``block_owners`` (the raw owner rows ``sole`` was derived from) lets the
+    adaptive method measure birth-date blocks without recomputing ``sole``.
+    """
+    births = None if block_owners is None else owner_birth_dates(block_owners, zero_parts)
     pairs = join_keys(
         owner_keys(sole, owner_carry, zero_parts, fold, skip_blank),
         death_keys(deaths, death_carry, zero_parts, fold),
         method,
+        owner_births=births,
     )
     return pairs.select(*owner_carry, *death_carry)
 
@@ -270,10 +291,12 @@ def death_links(
     fold: bool = False,
     skip_blank: bool = False,
     method: str = METHOD_AUTO,
+    block_owners: DataFrame | None = None,
 ) -> DataFrame:
     """Every (sole owner, death record) pair that links; repeated records repeat."""
     return link_owners_to_deaths(
-        sole, deaths, zero_parts=zero_parts, fold=fold, skip_blank=skip_blank, method=method
+        sole, deaths, zero_parts=zero_parts, fold=fold, skip_blank=skip_blank, method=method,
+        block_owners=block_owners,
     ).select(*LINK_COLUMNS)
 
 
@@ -306,10 +329,11 @@ def death_summary(
     as_of: date,
     zero_parts: str = ZERO_PARTS_NULL,
     method: str = METHOD_AUTO,
+    block_owners: DataFrame | None = None,
 ) -> DataFrame:
     """Sole-owner accounts matched to the register, with their death facts."""
     links = link_owners_to_deaths(
-        sole, deaths, death_carry=("date_deces",), zero_parts=zero_parts, method=method
+        sole, deaths, death_carry=("date_deces",), zero_parts=zero_parts, method=method, block_owners=block_owners
     )
     return summarise_links(links, as_of).select("id_dnupro", "age", "date_deces", *FLAGS)
 

@@ -44,7 +44,8 @@ PARCEL_LAYER_COLUMNS = (
 
 def matched_accounts(owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFrame:
     """Death summary rows of plausible age, flags with NULL read as false."""
-    return flags_false_when_null(deceased_accounts(death_summary(sole_owners(owners, as_of), deaths, as_of)))
+    summary = death_summary(sole_owners(owners, as_of), deaths, as_of, block_owners=owners)
+    return flags_false_when_null(deceased_accounts(summary))
 
 
 def residential_lots(lots: DataFrame, premises: DataFrame) -> DataFrame:

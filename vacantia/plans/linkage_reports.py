@@ -47,7 +47,8 @@ def flag_transitions(owners: DataFrame, deaths: DataFrame, as_of_a: date, as_of_
     runs once and both flag sets come out of one aggregation.
     """
     sole = sole_owners(owners, as_of_b, columns=("dnomlp", "dprnlp", "jdatnss"))
-    links = link_owners_to_deaths(sole, deaths, owner_carry=("id_dnupro",), death_carry=("date_deces",))
+    links = link_owners_to_deaths(sole, deaths, owner_carry=("id_dnupro",), death_carry=("date_deces",),
+                                  block_owners=owners)
     a = summarise_links(links, as_of_a, keys=("id_dnupro",))
     b = summarise_links(links, as_of_b, keys=("id_dnupro",))
     ab = a.select("id_dnupro", *[F.col(f).alias(f"{f}_a") for f in FLAGS]).join(
@@ -67,7 +68,7 @@ def death_summary_as_received(
 ) -> DataFrame:
     """The summary as it stood when only earlier deliveries were known."""
     known = deaths.where(F.col("received_at") < F.lit(received_before))
-    return death_summary(sole_owners(owners, as_of), known, as_of)
+    return death_summary(sole_owners(owners, as_of), known, as_of, block_owners=owners)
 
 
 def implausible_age_owners(owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFrame:
@@ -118,7 +119,9 @@ def namesake_risk(owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFram
     """
     # The links are read four times below; they are few next to the inputs,
     # so they are written once instead of re-running the linkage each time.
-    links = materialize(death_links(sole_owners(owners, as_of), deaths).withColumn("_rec", _record()))
+    links = materialize(
+        death_links(sole_owners(owners, as_of), deaths, block_owners=owners).withColumn("_rec", _record())
+    )
     per_account = links.groupBy("id_dnupro").agg(
         F.count(F.lit(1)).alias("linked_rows"),
         F.count_distinct("_rec").alias("distinct_records"),
@@ -156,7 +159,7 @@ def namesake_risk(owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFram
 
 def death_records_multi_owner(owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFrame:
     """Register records linked to two or more sole-owner accounts."""
-    links = death_links(sole_owners(owners, as_of), deaths)
+    links = death_links(sole_owners(owners, as_of), deaths, block_owners=owners)
     return (
         links.groupBy(*DEATH_RECORD)
         .agg(
@@ -218,11 +221,11 @@ def linkage_variant_comparison(owners: DataFrame, deaths: DataFrame, as_of: date
     """Pairs, accounts and records found by the strict linkage and each variant."""
     sole = sole_owners(owners, as_of)
     variants = {
-        "strict": death_links(sole, deaths),
-        "skip_blank": death_links(sole, deaths, skip_blank=True),
+        "strict": death_links(sole, deaths, block_owners=owners),
+        "skip_blank": death_links(sole, deaths, skip_blank=True, block_owners=owners),
         "zero_parts_first": death_links(sole_owners(owners, as_of, zero_parts=ZERO_PARTS_FIRST), deaths,
-                                        zero_parts=ZERO_PARTS_FIRST),
-        "folded": death_links(sole, deaths, fold=True),
+                                        zero_parts=ZERO_PARTS_FIRST, block_owners=owners),
+        "folded": death_links(sole, deaths, fold=True, block_owners=owners),
     }
     out = None
     for name, links in variants.items():
@@ -276,7 +279,9 @@ def persons_with_several_accounts(owners: DataFrame, deaths: DataFrame, as_of: d
     candidates = persons.join(several.select(*key), list(key), "left_semi")
     sole = sole_owners(owners, as_of)
     sole_ids = sole.select("id_dnupro", F.lit(True).alias("_sole"))
-    matched = death_summary(sole, deaths, as_of).select("id_dnupro", F.lit(True).alias("_matched"))
+    matched = death_summary(sole, deaths, as_of, block_owners=owners).select(
+        "id_dnupro", F.lit(True).alias("_matched")
+    )
     flagged = candidates.join(sole_ids, "id_dnupro", "left").join(matched, "id_dnupro", "left")
     return flagged.groupBy(*key).agg(
         F.count(F.lit(1)).alias("accounts"),

@@ -30,7 +30,8 @@ PARCEL_TRACKED = ("age", "date_deces", "deces_recent", "deces_ancien")
 def accounts_at_dates(owners: DataFrame, deaths: DataFrame, dates: Sequence[date]) -> list[DataFrame]:
     """Matched accounts of plausible age at each date, from a single linkage."""
     sole = sole_owners(owners, max(dates), columns=("dnomlp", "dprnlp", "jdatnss"))
-    links = link_owners_to_deaths(sole, deaths, owner_carry=("id_dnupro", "jdatnss"), death_carry=("date_deces",))
+    links = link_owners_to_deaths(sole, deaths, owner_carry=("id_dnupro", "jdatnss"), death_carry=("date_deces",),
+                                  block_owners=owners)
     out = []
     for d in dates:
         dated = links.withColumn("age", completed_years(parse_dmy("jdatnss"), d))

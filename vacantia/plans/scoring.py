@@ -54,6 +54,7 @@ def link_features(owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFram
         sole, deaths,
         owner_carry=("id_dnupro", "age", "dnomlp", "dprnlp", "dqualp", "dldnss"),
         death_carry=(*DEATH_RECORD, "sexe", "lieu_naissance"),
+        block_owners=owners,
     )
     record = F.struct(*[F.col(c) for c in DEATH_RECORD])
     claims = links.groupBy(record.alias("_rec")).agg(F.count_distinct("id_dnupro").alias("_claims"))
