@@ -84,17 +84,17 @@ def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _batch_summary(sole: DataFrame, batch: DataFrame, as_of: date) -> DataFrame:
-    links = link_owners_to_deaths(sole, batch, death_carry=("date_deces",))
+def _batch_summary(sole: DataFrame, batch: DataFrame, as_of: date, owners: DataFrame) -> DataFrame:
+    links = link_owners_to_deaths(sole, batch, death_carry=("date_deces",), block_owners=owners)
     return summarise_links(links, as_of).select(*SUMMARY_KEYS, "date_deces", *FLAGS)
 
 
 def _merge_summary_batch(summary: VersionedTable, sole: DataFrame, batch: DataFrame, batch_id: int,
-                         as_of: date) -> DataFrame | None:
+                         as_of: date, owners: DataFrame) -> DataFrame | None:
     """Merge one batch into the summary table; return the updated rows or None if replayed."""
     if summary.has_version(batch_id):
         return None
-    partial = _batch_summary(sole, batch, as_of)
+    partial = _batch_summary(sole, batch, as_of, owners)
     base = summary.latest_before(batch_id)
     current = None if base is None else summary.read(base)
     if current is None:
@@ -117,7 +117,7 @@ def death_summary_stream(
     summary = VersionedTable(spark, table_path, ("id_dnupro",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_summary_batch(summary, sole, batch, batch_id, as_of)
+        _merge_summary_batch(summary, sole, batch, batch_id, as_of, owners)
 
     _run(read_deliveries(spark, landing, files_per_batch), handle, checkpoint)
     return summary.read()
@@ -172,7 +172,8 @@ def new_lead_alerts_stream(
         if alerts.has_batch(batch_id):
             return
         links = link_owners_to_deaths(
-            sole, batch, owner_carry=("id_dnupro",), death_carry=("received_at", "source_file", "date_deces")
+            sole, batch, owner_carry=("id_dnupro",), death_carry=("received_at", "source_file", "date_deces"),
+            block_owners=owners,
         )
         known = alerts.read(ALERT_SCHEMA).select("id_dnupro")
         fresh = first_links(links).join(known, "id_dnupro", "left_anti")
@@ -201,7 +202,7 @@ def deceased_owner_lots_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if layer.has_version(batch_id):
             return
-        touched = _merge_summary_batch(summary, sole, batch, batch_id, as_of)
+        touched = _merge_summary_batch(summary, sole, batch, batch_id, as_of, owners)
         if touched is None:
             touched = summary.read(batch_id)
         accounts = flags_false_when_null(touched.where(plausible_age("age")))
