@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from vacantia import jobs
-from vacantia.sources.sinks import VersionedTable, write_layer
+from vacantia.sources.sinks import VersionedTable, read_layer, write_layer
 
 
 def test_refresh_statuses_and_rerun(spark, small_dir, tmp_path):
@@ -31,10 +32,13 @@ def test_same_date_refresh_is_all_unchanged(spark, small_dir):
 def test_layer_round_trip_keeps_srid(spark, small_dir, tmp_path):
     df = jobs.deceased_owner_lots(spark, small_dir)
     path = str(tmp_path / "lots")
-    write_layer(df, path)
-    back = spark.read.parquet(path)
+    first = write_layer(df, path)
+    back = read_layer(spark, path)
     assert back.schema["geom"].metadata.get("srid") == 2154
     assert back.count() == df.count()
+    second = write_layer(df.limit(1), path)
+    assert second != first and read_layer(spark, path).count() == 1
+    assert spark.read.parquet(first).count() == df.count()
 
 
 def test_versioned_table_skips_committed_version(spark, tmp_path):
@@ -61,8 +65,9 @@ def test_jobs_write_layers_and_quarantines(spark, small_dir, tmp_path):
 def test_partitioned_layer_prunes_by_department(spark, small_dir, tmp_path):
     df = jobs.deceased_owner_lots(spark, small_dir)
     path = str(tmp_path / "by_dep")
-    write_layer(df, path, partition_by=["dep"])
-    back = spark.read.parquet(path)
+    written = write_layer(df, path, partition_by=["dep"])
+    back = read_layer(spark, path)
+    assert any(name.startswith("dep=") for name in os.listdir(written.replace("file:", "")))
     assert back.count() == df.count()
     one = df.select("dep").first()["dep"]
     assert back.where(F.col("dep") == one).count() == df.where(F.col("dep") == one).count()
@@ -71,8 +76,8 @@ def test_partitioned_layer_prunes_by_department(spark, small_dir, tmp_path):
 def test_publish_layers_writes_both_layers_from_one_linkage(spark, small_dir, tmp_path):
     from collections import Counter
     out = {r["layer"]: r["rows"] for r in jobs.publish_layers(spark, small_dir, str(tmp_path)).collect()}
-    lots = spark.read.parquet(str(tmp_path / "deceased_owner_lots"))
-    parcels = spark.read.parquet(str(tmp_path / "deceased_owner_parcels"))
+    lots = read_layer(spark, str(tmp_path / "deceased_owner_lots"))
+    parcels = read_layer(spark, str(tmp_path / "deceased_owner_parcels"))
     assert out == {"deceased_owner_lots": lots.count(), "deceased_owner_parcels": parcels.count()}
 
     def rows(df):

@@ -20,6 +20,7 @@ from vacantia.operators import linkage as lk
 from vacantia.operators import owners as ow
 from vacantia.session import scratch_path
 from vacantia.sources.readers import read_table
+from vacantia.sources.sinks import read_layer
 from vacantia.sources.sinks import write_layer as write_layer_table
 
 
@@ -66,7 +67,7 @@ def write_layer(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_O
 
     path = scratch_path(spark, f"layers/deceased_owner_lots-{uuid.uuid4().hex}")
     write_layer_table(deceased_owner_lots(spark, tables_dir, as_of), path)
-    return spark.read.parquet(path)
+    return read_layer(spark, path)
 
 
 # ------------------------------------------------- projections and filters

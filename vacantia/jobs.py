@@ -25,7 +25,7 @@ from vacantia.plans import owner_profiles as op
 from vacantia.plans import refresh as rf
 from vacantia.plans import register as rg
 from vacantia.plans import scoring as sc
-from vacantia.sources.sinks import VersionedTable, write_layer, write_quarantine
+from vacantia.sources.sinks import VersionedTable, read_layer, write_layer, write_quarantine
 from vacantia.sources.readers import conform_profile, conform_source, read_table, table_path
 
 
@@ -34,19 +34,19 @@ def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 
 
 def _layer(spark: SparkSession, df: DataFrame, output_path: str | None) -> DataFrame:
-    """Write a map layer when a path is given and return the table as written."""
+    """Write a map layer when a path is given and return the new version as written."""
     if output_path is None:
         return df
     write_layer(df, output_path)
-    return spark.read.parquet(output_path)
+    return read_layer(spark, output_path)
 
 
 def _quarantine(spark: SparkSession, df: DataFrame, output_path: str | None) -> DataFrame:
-    """Write rejected rows when a path is given (even none) and return them as written."""
+    """Write rejected rows when a path is given (even none) and return the new version as written."""
     if output_path is None:
         return df
     write_quarantine(df, output_path)
-    return spark.read.parquet(output_path)
+    return read_layer(spark, output_path)
 
 
 # ---------------------------------------------------------------- linkage core
@@ -484,8 +484,8 @@ def publish_layers(
     """Write the lot and parcel layers of one reference date from a single linkage.
 
     The matched accounts are computed once and checkpointed, then both layers
-    are built from them and written under ``output_dir`` (each replacing its
-    previous version). Returns one line per layer with its row count.
+    are built from them and written under ``output_dir`` as the new version
+    of each layer table. Returns one line per layer with its row count.
     """
     from vacantia.session import materialize
 
@@ -504,7 +504,7 @@ def publish_layers(
     out = None
     for name, df in layers.items():
         write_layer(df, f"{root}/{name}", partition_by=list(partition_by) if partition_by else None)
-        line = spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+        line = read_layer(spark, f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("layer"), "rows"
         )
         out = line if out is None else out.unionByName(line)

@@ -1,7 +1,7 @@
 """Table sinks: map layers, quarantine tables and versioned keyed tables.
 
-Layers are written whole (overwrite) with the geometry column tagged as WKB
-in SRID 2154. Keyed tables that are merged into over time are kept as a
+Layers are written with the geometry column tagged as WKB in SRID 2154.
+Layers, quarantines and keyed tables merged into over time are all kept as a
 series of committed Parquet snapshots (``v=<version>``): a merge reads the
 latest snapshot, writes the next one beside it and marks it committed, so a
 reader never sees a half-written table, a replayed version is skipped
@@ -24,23 +24,38 @@ VERSION_PREFIX = "v="
 def write_layer(
     df: DataFrame, path: str, geometry: str | None = "geom", srid: int = SRID,
     partition_by: Sequence[str] | None = None,
-) -> None:
-    """Write a report as a Parquet table, replacing any previous layer.
+) -> str:
+    """Write a report as the new content of the layer table at ``path``.
 
+    Each write commits a new version folder under ``path``; readers
+    (``read_layer``) see only the latest committed version, so a rerun
+    replaces the layer whole while nothing already written is deleted.
     ``partition_by`` (for example a department column) splits a national
-    layer into folders that map servers and later jobs can prune.
+    layer into folders that map servers and later jobs can prune. Returns
+    the folder of the version written.
     """
     if geometry and geometry in df.columns:
         df = tag_srid(df, geometry, srid)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    table = VersionedTable(df.sparkSession, path, ())
+    version = table.next_version()
+    table.commit(df, version, partition_by)
+    return table.version_path(version)
 
 
-def write_quarantine(df: DataFrame, path: str) -> None:
-    """Write rejected rows to a quarantine table; an empty table is fine."""
-    df.write.mode("overwrite").parquet(path)
+def write_quarantine(df: DataFrame, path: str) -> str:
+    """Write rejected rows as a new version of a quarantine table; an empty table is fine."""
+    table = VersionedTable(df.sparkSession, path, ())
+    version = table.next_version()
+    table.commit(df, version)
+    return table.version_path(version)
+
+
+def read_layer(spark: SparkSession, path: str) -> DataFrame:
+    """The latest committed version of a layer or quarantine table."""
+    df = VersionedTable(spark, path, ()).read()
+    if df is None:
+        raise FileNotFoundError(f"no committed layer under {path}")
+    return df
 
 
 class _FileSystem:
@@ -90,23 +105,30 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def _version_path(self, version: int) -> str:
+    def version_path(self, version: int) -> str:
         return f"{self.path}/{VERSION_PREFIX}{version:012d}"
 
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.latest_version() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(self._version_path(version))
+        return self.spark.read.parquet(self.version_path(version))
 
     def has_version(self, version: int) -> bool:
         return self._fs.exists(f"{VERSION_PREFIX}{version:012d}", self.COMMITTED)
 
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version`` unless that version is already committed."""
+    def commit(self, df: DataFrame, version: int, partition_by: Sequence[str] | None = None) -> bool:
+        """Write ``df`` as ``version`` unless that version is already committed.
+
+        Only this table's own uncommitted version folder (left by an
+        interrupted attempt at the same version) is ever replaced.
+        """
         if self.has_version(version):
             return False
-        df.write.mode("overwrite").parquet(self._version_path(version))
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.version_path(version))
         self._fs.touch(f"{VERSION_PREFIX}{version:012d}", self.COMMITTED)
         return True
 
@@ -153,6 +175,7 @@ class AppendLog:
         return self._fs.exists(self._part(batch), self.COMMITTED)
 
     def append(self, df: DataFrame, batch: int) -> bool:
+        """Write one batch's part unless it is committed; only its own unfinished part is replaced."""
         if self.has_batch(batch):
             return False
         df.write.mode("overwrite").parquet(f"{self.path}/{self._part(batch)}")
