@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.llm.components import connected_components
@@ -34,7 +34,7 @@ ORDERS = 3
 #: An odd factor for each order.
 _SEEDS = np.array([1, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5], np.uint64)
 
-_SIGNATURE = "doc_id long, text_hash long, n_shingles long, set_id binary, prefix array<long>, other_prefixes binary"
+_SIGNATURE = "doc_id long, text_hash long, n_shingles long, set_id long, prefix array<long>"
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -46,8 +46,9 @@ def token_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     return (distinct(run_hashes(words, n)) for words in word_hashes(texts))
 
 
-def set_id(tokens: np.ndarray) -> bytes:
-    return xxhash.xxh3_128_digest(tokens.tobytes())
+def set_id(tokens: np.ndarray) -> int:
+    """One number for a set. Among a billion sets, two different ones share it with a chance of 3 in 100."""
+    return xxhash.xxh3_64_intdigest(tokens.tobytes()) - 2**63
 
 
 def _common_in_part(n: int):
@@ -84,42 +85,38 @@ def ordered_prefix(tokens: np.ndarray, level: np.ndarray, size: int, seed: int)
     return tokens[np.argpartition(rank, size - 1)[:size]] if size < len(tokens) else tokens
 
 
+def levels_of(tokens: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How common each token is, 0 for most."""
+    known, levels = common
+    out = np.zeros(len(tokens), np.uint64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+        hit = known[at] == tokens
+        out[hit] = levels[at[hit]]
+    return out
+
+
 def _signatures(common, n: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, levels = common.value
         for batch in batches:
-            sizes, ids, firsts, others = [], [], [], []
+            sizes, ids, prefixes = [], [], []
             for tokens in token_sets(batch.column("text"), n):
                 sizes.append(len(tokens))
-                if not len(tokens):
-                    ids.append(None), firsts.append(None), others.append(None)
-                    continue
-                level = np.zeros(len(tokens), np.uint64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-                    hit = known[at] == tokens
-                    level[hit] = levels[at[hit]]
-                size = prefix_length(len(tokens), percent)
-                ids.append(set_id(tokens))
-                firsts.append(ordered_prefix(tokens, level, size, 0).view(np.int64))
-                others.append(b"".join(
-                    ordered_prefix(tokens, level, size, seed).astype(np.uint16).tobytes() for seed in range(1, ORDERS)))
+                ids.append(set_id(tokens) if len(tokens) else None)
+                prefixes.append(ordered_prefix(tokens, levels_of(tokens, common.value), prefix_length(len(tokens), percent), 0).view(
+                    np.int64) if len(tokens) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array(firsts, pa.list_(pa.int64())), pa.array(others, pa.binary())],
-                ["doc_id", "text_hash", "n_shingles", "set_id", "prefix", "other_prefixes"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "set_id", "prefix"])
 
     return sign
 
 
-def _share_other_prefixes(a: bytes, b: bytes) -> bool:
-    """Whether two sets share a prefix token under each further order (16 bits of a token stand for it)."""
-    rows = [np.frombuffer(x, np.uint16).reshape(ORDERS - 1, -1) for x in (a, b)]
-    return all(np.isin(x, y).any() for x, y in zip(*rows, strict=True))
-
-
-def _verify(n: int, percent: int):
+def _verify(common, n: int, percent: int):
     """Compare each text with the centre of its cell. Rows come sorted by cell, the centre first."""
+    def further_prefixes(tokens: np.ndarray) -> list[np.ndarray]:
+        level, size = levels_of(tokens, common.value), prefix_length(len(tokens), percent)
+        return [ordered_prefix(tokens, level, size, order) for order in range(1, ORDERS)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell = centre = prefixes = None
@@ -127,22 +124,21 @@ def _verify(n: int, percent: int):
             a, b = [], []
             sets = token_sets(batch.column("text"), n)
             for row, tokens in zip(batch.drop_columns(["text"]).to_pylist(), sets, strict=True):
+                own = row["centre"], row["cell"]
+                if not len(tokens) or set_id(tokens) != row["node"]:
+                    continue  # another text under the same id
                 if row["node"] == row["centre"]:
-                    if cell != (row["centre"], row["cell"]):
-                        if set_id(tokens) == row["node"]:
-                            cell, centre, prefixes = (row["centre"], row["cell"]), tokens, row["other_prefixes"]
-                    continue
-                if cell != (row["centre"], row["cell"]) or not _share_other_prefixes(prefixes, row["other_prefixes"]):
-                    continue
-                both = len(np.intersect1d(centre, tokens, assume_unique=True))
-                if 100 * both >= percent * (len(centre) + len(tokens) - both) and set_id(tokens) == row["node"]:
-                    a.append(row["centre"]), b.append(row["node"])
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+                    cell, centre, prefixes = own, tokens, further_prefixes(tokens)
+                elif cell == own and all(np.isin(x, y).any() for x, y in zip(prefixes, further_prefixes(tokens), strict=True)):
+                    both = len(np.intersect1d(centre, tokens, assume_unique=True))
+                    if 100 * both >= percent * (len(centre) + len(tokens) - both):
+                        a.append(row["centre"]), b.append(row["node"])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return compare
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, carriers: DataFrame, documents: DataFrame, compare) -> DataFrame:
     """The pairs (a, b) of set ids that reach the threshold, by their texts.
 
     A text travels once for each centre it is compared with. Centres with
@@ -154,12 +150,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame, n: int, per
         F.pmod(F.xxhash64("b"), cells).cast("int").alias("cell"))
     wanted = dealt.union(dealt.select("centre", F.col("centre").alias("node"), "cell").distinct())
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    carried = wanted.join(sets.select(F.col("set_id").alias("node"), "carrier", "other_prefixes"), "node")
-    rows = carried.join(texts, carried["carrier"].eqNullSafe(texts["doc_id"])).select(
-        "centre", "cell", "node", "other_prefixes", "text")
+    rows = wanted.join(carriers, "node").join(texts, F.col("carrier").eqNullSafe(F.col("doc_id"))).select(
+        "centre", "cell", "node", "text")
     return (rows.repartition("centre", "cell")
             .sortWithinPartitions("centre", "cell", F.col("node") != F.col("centre"))
-            .mapInArrow(_verify(n, percent), "a binary, b binary").distinct())
+            .mapInArrow(compare, "a long, b long").distinct())
 
 
 def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -186,15 +181,14 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     signed = written(
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
         .mapInArrow(_signatures(common, n, percent), _SIGNATURE), "signatures")
-    sets = signed.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("carrier"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"),
-        F.first("other_prefixes").alias("other_prefixes"))
-    heads = sets.select(F.explode("prefix").alias("token"), F.col("set_id").alias("node"), "n")
-    centred = heads.groupBy("token").agg(F.min(F.struct("node", "n")).alias("centre"), F.count("*").alias("held"))
+    carriers = signed.where("set_id is not null").groupBy(F.col("set_id").alias("node")).agg(F.min("doc_id").alias("carrier"))
+    heads = signed.select(F.explode("prefix").alias("token"), F.col("set_id").alias("node"), F.col("n_shingles").cast("int").alias("n"))
+    sharing = Window.partitionBy("token")
     groups = written(
-        heads.join(centred.where("held > 1"), "token")
-        .select("token", "node", "n", F.col("centre.node").alias("centre"), F.col("centre.n").alias("centre_n")),
-        "groups")
+        heads.select("*", F.min(F.struct("node", "n")).over(sharing).alias("centre"), F.max("node").over(sharing).alias("last"))
+        .where("centre.node < last").select("token", "node", "n", F.col("centre.node").alias("centre"), F.col("centre.n").alias("centre_n"))
+        .distinct(), "groups")
+    compare = _verify(common, n, percent)
 
     def near(x, y):
         return F.least(x, y) * 100 >= F.greatest(x, y) * percent
@@ -205,7 +199,7 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
 
     first = groups.where("node != centre").where(near(F.col("n"), F.col("centre_n"))).select(
         F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = written(_linked(first, sets, documents, n, percent), "links")
+    links = written(_linked(first, carriers, documents, compare), "links")
     roots = connected_components(links)
 
     placed = root_of(root_of(groups, "node", "root"), "centre", "centre_root")
@@ -214,9 +208,9 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
         "token", F.col("node").alias("y"), F.col("root").alias("y_root"), F.col("n").alias("y_n"))
     second = apart.join(rest, "token").where("root != y_root and x != y").where(near(F.col("x_n"), F.col("y_n"))).select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    more = written(_linked(second, sets, documents, n, percent), "links")
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    second = written(second, "pairs")
+    if not second.isEmpty():
+        roots = connected_components(links.union(_linked(second, carriers, documents, compare)))
 
     own = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")
     by_set = signed.where("set_id is not null").groupBy("set_id").agg(F.min(own).alias("least"))
