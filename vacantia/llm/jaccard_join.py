@@ -28,8 +28,8 @@ from vacantia.llm.words import distinct, run_hashes, word_hashes
 COMMON_SHARE = 500
 #: Common tokens ranked one by one; the most frequent ones win. Bounds the broadcast (16 bytes each).
 COMMON_MAX = 500_000
-#: Members that one task compares with the same text.
-CELL = 256
+#: Documents of a block; one task compares two blocks at most.
+BLOCK = 128
 ORDERS = 3
 #: An odd factor for each order.
 _SEEDS = np.array([1, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5], np.uint64)
@@ -112,49 +112,89 @@ def _signatures(common, n: int, percent: int):
     return sign
 
 
-def _verify(common, n: int, percent: int):
-    """Compare each text with the centre of its cell. Rows come sorted by cell, the centre first."""
-    def further_prefixes(tokens: np.ndarray) -> list[np.ndarray]:
-        level, size = levels_of(tokens, common.value), prefix_length(len(tokens), percent)
-        return [ordered_prefix(tokens, level, size, order) for order in range(1, ORDERS)]
+class _Overlaps:
+    """How many tokens each set of a list shares with the later ones."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.ends = np.cumsum([0, *map(len, sets)])
+        distinct_tokens, self.ids = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marked = np.zeros(len(distinct_tokens), bool)
+
+    def with_later(self, i: int) -> np.ndarray:
+        own = self.ids[self.ends[i]:self.ends[i + 1]]
+        self.marked[own] = True
+        shared = np.add.reduceat(self.marked[self.ids[self.ends[i + 1]:]].astype(np.int64), self.ends[i + 1:-1] - self.ends[i + 1])
+        self.marked[own] = False
+        return shared
+
+
+def _links_in(nodes: list[int], sides: list[str], sets: list[np.ndarray], common, percent: int) -> Iterator[tuple[int, int]]:
+    """Linked pairs among one block, or between two."""
+    if len(sets) < 2:
+        return
+    sizes, side, whole = np.array([len(x) for x in sets]), np.array(sides), None
+    orders = [_Overlaps([ordered_prefix(x, levels_of(x, common), prefix_length(len(x), percent), order) for x in sets])
+              for order in range(1, ORDERS)]
+    for i in range(len(sets) - 1):
+        later = sizes[i + 1:]
+        may = 100 * np.minimum(later, sizes[i]) >= percent * np.maximum(later, sizes[i])
+        if len(set(sides)) > 1:
+            may &= side[i + 1:] != side[i]
+        for order in orders:
+            if may.any():
+                may &= order.with_later(i) > 0
+        if may.any():
+            whole = whole or _Overlaps(sets)
+            both = whole.with_later(i)
+            for j in np.flatnonzero(may & (100 * both >= percent * (later + sizes[i] - both))):
+                yield nodes[i], nodes[i + 1 + j]
+
+
+def _compare(common, n: int, percent: int):
+    """Links (a, b) within each cell; rows come sorted by cell."""
+    def batch_of(links) -> pa.RecordBatch:
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell = centre = prefixes = None
+        cell, held = None, ([], [], [])
         for batch in batches:
-            a, b = [], []
-            sets = token_sets(batch.column("text"), n)
-            for row, tokens in zip(batch.drop_columns(["text"]).to_pylist(), sets, strict=True):
-                own = row["centre"], row["cell"]
-                if not len(tokens) or set_id(tokens) != row["node"]:
-                    continue  # another text under the same id
-                if row["node"] == row["centre"]:
-                    cell, centre, prefixes = own, tokens, further_prefixes(tokens)
-                elif cell == own and all(np.isin(x, y).any() for x, y in zip(prefixes, further_prefixes(tokens), strict=True)):
-                    both = len(np.intersect1d(centre, tokens, assume_unique=True))
-                    if 100 * both >= percent * (len(centre) + len(tokens) - both):
-                        a.append(row["centre"]), b.append(row["node"])
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            links = []
+            columns = (batch.column(c).to_pylist() for c in ("one", "other", "node", "side"))
+            for one, other, node, side, tokens in zip(*columns, token_sets(batch.column("text"), n), strict=True):
+                if cell != (one, other):
+                    links += _links_in(*held, common.value, percent)
+                    cell, held = (one, other), ([], [], [])
+                # Another text under the same id, or the same one again, is passed over.
+                if len(tokens) and set_id(tokens) == node and node not in held[0]:
+                    for column, value in zip(held, (node, side, tokens), strict=True):
+                        column.append(value)
+            yield batch_of(links)
+        yield batch_of(list(_links_in(*held, common.value, percent)))
 
     return compare
 
 
-def _linked(pairs: DataFrame, carriers: DataFrame, documents: DataFrame, compare) -> DataFrame:
-    """The pairs (a, b) of set ids that reach the threshold, by their texts.
+def _cells(groups: DataFrame) -> DataFrame:
+    """(one, other, node, side): which documents to compare, as pairs of blocks.
 
-    A text travels once for each centre it is compared with. Centres with
-    many partners are split into cells that hold a copy of the centre.
+    Documents are gathered under the smallest one that they share a prefix
+    token with, and a gathering is cut into blocks. A block is compared with
+    itself, and with every block that it shares a prefix token with.
     """
-    cells = F.ceil(F.col("partners") / CELL).cast("int")
-    dealt = pairs.join(pairs.groupBy("a").agg(F.count("*").alias("partners")), "a").select(
-        F.col("a").alias("centre"), F.col("b").alias("node"),
-        F.pmod(F.xxhash64("b"), cells).cast("int").alias("cell"))
-    wanted = dealt.union(dealt.select("centre", F.col("centre").alias("node"), "cell").distinct())
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    rows = wanted.join(carriers, "node").join(texts, F.col("carrier").eqNullSafe(F.col("doc_id"))).select(
-        "centre", "cell", "node", "text")
-    return (rows.repartition("centre", "cell")
-            .sortWithinPartitions("centre", "cell", F.col("node") != F.col("centre"))
-            .mapInArrow(compare, "a long, b long").distinct())
+    gathered = groups.groupBy("node").agg(F.min("centre").alias("centre"))
+    sizes = gathered.groupBy("centre").agg(F.count("*").alias("size"))
+    piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
+    blocks = written(gathered.join(sizes, "centre").select(
+        "node", F.concat_ws("/", "centre", piece).alias("block"), "size"), "blocks")
+    shared = groups.select("token", "node").join(blocks, "node").select("token", "block").distinct()
+    mixed = shared.withColumn("blocks", F.count("*").over(Window.partitionBy("token"))).where("blocks > 1").select("token", "block")
+    meeting = mixed.select("token", F.col("block").alias("one")).join(mixed.select("token", F.col("block").alias("other")), "token").where(
+        "one < other").select("one", "other").distinct()
+    alone = blocks.where("size > 1").select(F.col("block").alias("one"), F.col("block").alias("other")).distinct()
+    pairs = meeting.union(alone)
+    ends = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("block"))
+    return ends.join(blocks.select("node", "block"), "block").select("one", "other", "node", F.col("block").alias("side"))
 
 
 def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -169,11 +209,10 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     null, empty or blank text has no runs and links with nothing; a text of
     fewer than ``n`` words counts as one run. Null ids are kept.
 
-    Equal sets are one node from the start. Each group of sets that share a
-    prefix token is first compared with its smallest member only; just the
-    groups which that leaves in several components are compared further,
-    and only across components. So a group of copies costs in proportion to
-    its size, and no link between components is lost.
+    Equal sets are one node from the start. Documents that share a prefix
+    token are compared block by block, so a group of copies costs texts in
+    proportion to its size and the number of its blocks, and no row is ever
+    made for a mere pair.
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
@@ -182,36 +221,16 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
         .mapInArrow(_signatures(common, n, percent), _SIGNATURE), "signatures")
     carriers = signed.where("set_id is not null").groupBy(F.col("set_id").alias("node")).agg(F.min("doc_id").alias("carrier"))
-    heads = signed.select(F.explode("prefix").alias("token"), F.col("set_id").alias("node"), F.col("n_shingles").cast("int").alias("n"))
+    heads = signed.select(F.explode("prefix").alias("token"), F.col("set_id").alias("node"))
     sharing = Window.partitionBy("token")
-    groups = written(
-        heads.select("*", F.min(F.struct("node", "n")).over(sharing).alias("centre"), F.max("node").over(sharing).alias("last"))
-        .where("centre.node < last").select("token", "node", "n", F.col("centre.node").alias("centre"), F.col("centre.n").alias("centre_n"))
-        .distinct(), "groups")
-    compare = _verify(common, n, percent)
-
-    def near(x, y):
-        return F.least(x, y) * 100 >= F.greatest(x, y) * percent
-
-    def root_of(df, node, name):
-        known = roots.select(F.col("node").alias(node), F.col("root").alias(name))
-        return df.join(known, node, "left").withColumn(name, F.coalesce(name, node))
-
-    first = groups.where("node != centre").where(near(F.col("n"), F.col("centre_n"))).select(
-        F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = written(_linked(first, carriers, documents, compare), "links")
+    groups = written(heads.select("*", F.min("node").over(sharing).alias("centre"), F.max("node").over(sharing).alias("last"))
+                     .where("centre < last").select("token", "node", "centre").distinct(), "groups")
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    rows = _cells(groups).join(carriers, "node").join(texts, F.col("carrier").eqNullSafe(F.col("doc_id")))
+    links = written(rows.select("one", "other", "node", "side", "text").repartition("one", "other")
+                    .sortWithinPartitions("one", "other").mapInArrow(_compare(common, n, percent), "a long, b long"), "links")
     roots = connected_components(links)
 
-    placed = root_of(root_of(groups, "node", "root"), "centre", "centre_root")
-    apart = placed.where("root != centre_root").select("token", F.col("node").alias("x"), "root", F.col("n").alias("x_n"))
-    rest = placed.where("node != centre").select(
-        "token", F.col("node").alias("y"), F.col("root").alias("y_root"), F.col("n").alias("y_n"))
-    second = apart.join(rest, "token").where("root != y_root and x != y").where(near(F.col("x_n"), F.col("y_n"))).select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    second = written(second, "pairs")
-    if not second.isEmpty():
-        roots = connected_components(links.union(_linked(second, carriers, documents, compare)))
-
     own = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")
     by_set = signed.where("set_id is not null").groupBy("set_id").agg(F.min(own).alias("least"))
     classes = by_set.join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left").select(
