@@ -7,8 +7,9 @@ misses none. Window and item then count as the same passage when their bags
 of word runs are similar enough.
 
 Windows are only laid where they can match. A similar window keeps most of
-an item's word runs, so of a few of its words at least one stands in its
-place. The longest words serve, being the rarest.
+an item's word runs, and every word out of place costs a run; so of a few
+more words than runs may be missing, some must stand in their places. The
+longest words serve, being the rarest.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from vacantia.llm.tables import bound, read
 from vacantia.operators.joins import bounded_broadcast
 
 RADIUS = 15
+#: Words of an item that must stand in their places for a window to be laid.
+IN_PLACE = 3
 _BLOCK_BITS = 64 // (RADIUS + 1)
 
 
@@ -73,19 +76,22 @@ def leaked_items(documents: DataFrame, items: DataFrame, n: int = 5, similarity:
         "item_id", "words", F.size("words").alias("size"), simhash(F.col("words")).alias("bits"),
         word_runs(F.col("words"), n).alias("runs"))
     missing = F.floor(F.size("runs") * (1 - similarity) + 1e-9).cast("int")
-    longest = F.slice(F.array_sort(F.transform("words", lambda w, i: F.struct((-F.length(w)).alias("l"), w.alias("word"), i.alias("at")))),
-                      1, missing + 1)
+    by_length = F.array_sort(F.transform("words", lambda w, i: F.struct((-F.length(w)).alias("l"), w.alias("word"), i.alias("at"))))
     # Words put in or left out before an anchor shift the window.
-    shift = F.floor(missing / max(1, n - 1)).cast("int")
-    anchors = items.select("size", F.explode(longest).alias("a"), shift.alias("shift")).select(
-        F.xxhash64("a.word").alias("word"), "size", F.explode(F.sequence(F.col("a.at") - F.col("shift"), F.col("a.at") + F.col("shift"))).alias("at")
-    ).distinct()
+    anchors = items.select(
+        "item_id", "size", F.explode(F.slice(by_length, F.lit(1), missing + IN_PLACE)).alias("a"),
+        F.floor(missing / max(1, n - 1)).cast("int").alias("shift"), F.least(F.lit(IN_PLACE), F.col("size") - missing).alias("needed")
+    ).select(F.xxhash64("a.word").alias("word"), "item_id", "size", "a.at", "shift", "needed")
 
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     placed = texts.select("doc_id", "text_hash", F.posexplode(words_of(F.col("text"))).alias("place", "w")).select(
         "doc_id", "text_hash", "place", F.xxhash64("w").alias("word"))
+    start = F.col("place") - F.col("at")
     windows = placed.join(bounded_broadcast(anchors), "word").select(
-        "doc_id", "text_hash", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "size").distinct()
+        "doc_id", "text_hash", "item_id", "size", "at", "needed",
+        F.explode(F.sequence(start - F.col("shift"), start + F.col("shift"))).alias("start")).groupBy(
+        "doc_id", "text_hash", "item_id", "size", "needed", "start").agg(F.count("*").alias("found")).where("found >= needed").select(
+        "doc_id", "text_hash", F.greatest("start", F.lit(0)).alias("start"), "size").distinct()
     wanted = windows.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "size")).alias("windows"))
     wanted = wanted.toDF("wanted_id", "wanted_hash", "windows")
     same_text = F.col("wanted_id").eqNullSafe(F.col("doc_id")) & (F.col("wanted_hash") == F.col("text_hash"))
