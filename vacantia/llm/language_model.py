@@ -73,7 +73,7 @@ def _counted(parts: int):
             hashes.clear()
             counts = [np.bincount(at, part, len(keys)).astype(np.int32) for part in (
                 (where != HELD_OUT) & (where != TUNING), where == TUNING, where == HELD_OUT)]
-            ends = np.searchsorted(keys, (np.arange(1, parts) * (2**64 // parts)).astype(np.uint64))
+            ends = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts))
             split = [np.split(x, ends) for x in (keys, *counts)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(parts), pa.int32()), pa.array([block] * parts, pa.int32()), pa.array([bool(pairs)] * parts),
