@@ -25,12 +25,14 @@ from vacantia.llm.tables import read, written
 from vacantia.llm.words import distinct, run_hashes, word_hashes
 
 #: A token counts as common when one document in this many holds it, in some part of the table.
-COMMON_SHARE = 500
+COMMON_SHARE = 5_000
 #: Common tokens ranked one by one; the most frequent ones win. Bounds the broadcast (16 bytes each).
 COMMON_MAX = 500_000
 #: Documents of a block; one task compares two blocks at most.
 BLOCK = 128
 ORDERS = 3
+#: Times that a gathering of documents is joined with those next to it before it is cut into blocks.
+GATHERINGS = 1
 #: An odd factor for each order.
 _SEEDS = np.array([1, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5], np.uint64)
 
@@ -56,7 +58,7 @@ def _common_in_part(n: int):
         for batch in batches:
             sets = [np.zeros(0, np.uint64), *token_sets(batch.column("text"), n)]
             tokens, held = np.unique(np.concatenate(sets), return_counts=True)
-            often = held >= max(3, len(sets) / COMMON_SHARE)
+            often = held >= max(2, len(sets) / COMMON_SHARE)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(tokens[often].view(np.int64)), pa.array(held[often].astype(np.int64))], ["token", "held"])
 
@@ -180,21 +182,24 @@ def _cells(groups: DataFrame) -> DataFrame:
 
     Documents are gathered under the smallest one that they share a prefix
     token with, and a gathering is cut into blocks. A block is compared with
-    itself, and with every block that it shares a prefix token with.
+    itself; two blocks, in those documents that share a prefix token.
     """
     gathered = groups.groupBy("node").agg(F.min("centre").alias("centre"))
+    for _ in range(GATHERINGS):
+        least = F.min("centre").over(Window.partitionBy("token")).alias("centre")
+        gathered = groups.select("token", "node").join(gathered, "node").select("node", least).groupBy("node").agg(
+            F.min("centre").alias("centre"))
     sizes = gathered.groupBy("centre").agg(F.count("*").alias("size"))
     piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
     blocks = written(gathered.join(sizes, "centre").select(
         "node", F.concat_ws("/", "centre", piece).alias("block"), "size"), "blocks")
-    shared = groups.select("token", "node").join(blocks, "node").select("token", "block").distinct()
-    mixed = shared.withColumn("blocks", F.count("*").over(Window.partitionBy("token"))).where("blocks > 1").select("token", "block")
-    meeting = mixed.select("token", F.col("block").alias("one")).join(mixed.select("token", F.col("block").alias("other")), "token").where(
-        "one < other").select("one", "other").distinct()
-    alone = blocks.where("size > 1").select(F.col("block").alias("one"), F.col("block").alias("other")).distinct()
-    pairs = meeting.union(alone)
-    ends = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("block"))
-    return ends.join(blocks.select("node", "block"), "block").select("one", "other", "node", F.col("block").alias("side"))
+    placed = groups.select("token", "node").join(blocks.select("node", "block"), "node").withColumn(
+        "mixed", F.min("block").over(Window.partitionBy("token")) < F.max("block").over(Window.partitionBy("token")))
+    mixed = placed.where("mixed").select("token", "node", "block")
+    meeting = mixed.join(mixed.select("token", F.col("block").alias("met")).distinct(), "token").where("block != met").select(
+        F.least("block", "met").alias("one"), F.greatest("block", "met").alias("other"), "node", F.col("block").alias("side"))
+    alone = blocks.where("size > 1").select(F.col("block").alias("one"), F.col("block").alias("other"), "node", F.col("block").alias("side"))
+    return meeting.distinct().union(alone)
 
 
 def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
