@@ -36,16 +36,16 @@ BUCKETS = 24
 _STEPS = 4
 
 _CELL = "part int, block int, pairs boolean, keys binary, rest binary, tuned binary, held binary"
-_REPLY = "block int, tuning boolean, pairs boolean, keys binary, rest binary, tuned binary, rest_total long, rest_kinds long, total long, kinds long"
+_REPLY = "block int, tuning boolean, pairs boolean, keys binary, counts binary, rest_total long, rest_kinds long, total long, kinds long"
 
 
-def packed(keys: np.ndarray) -> bytes:
-    """Sorted hashes with equal bytes side by side, which compresses their leading bytes away."""
-    return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
+def packed(values: np.ndarray) -> bytes:
+    """First bytes first, then all second bytes, and so on. Sorted hashes and small counts compress well this way."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+def unpacked(data: bytes, kind: type = np.uint64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def tokens_and_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,8 +77,8 @@ def _counted(parts: int):
             split = [np.split(x, ends) for x in (keys, *counts)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(parts), pa.int32()), pa.array([block] * parts, pa.int32()), pa.array([bool(pairs)] * parts),
-                 pa.array(map(packed, split[0]), pa.binary()), pa.array([x.tobytes() for x in split[1]], pa.binary()),
-                 pa.array([x.tobytes() for x in split[2]], pa.binary()),
+                 pa.array(map(packed, split[0]), pa.binary()), pa.array(map(packed, split[1]), pa.binary()),
+                 pa.array(map(packed, split[2]), pa.binary()),
                  pa.array([(x > 0).tobytes() for x in split[3]], pa.binary())],
                 ["part", "block", "pairs", "keys", "rest", "tuned", "held"])
 
@@ -94,52 +94,47 @@ def _answer(cells: pa.Table) -> pa.Table:
             continue
         own = [unpacked(r["keys"]) for r in mine]
         keys, at = np.unique(np.concatenate(own), return_inverse=True)
-        rest, tuned = (np.concatenate([np.frombuffer(r[c], np.int32) for r in mine]) for c in ("rest", "tuned"))
+        rest, tuned = (np.concatenate([unpacked(r[c], np.int32) for r in mine]) for c in ("rest", "tuned"))
         held = np.concatenate([np.frombuffer(r["held"], bool) for r in mine])
         all_rest, all_tuned = (np.bincount(at, x, len(keys)).astype(np.int64) for x in (rest, tuned))
         if not pairs:
-            rows.append((-1, False, False, b"", b"", b"", int(all_rest.sum()), int((all_rest > 0).sum()),
+            rows.append((-1, False, False, b"", b"", int(all_rest.sum()), int((all_rest > 0).sum()),
                          int((all_rest + all_tuned).sum()), int((all_rest + all_tuned > 0).sum())))
         # What a reader assumes without an answer: 1 in a training text, its own; 0 elsewhere.
         total = (all_rest + all_tuned)[at]
         told = (total > 1) | ((total == 1) & (held | (rest + tuned == 0)))
         ends = np.cumsum([len(x) for x in own])[:-1]
-        for row, k, r, t, use, tune in zip(mine, own, np.split(all_rest[at], ends), np.split(all_tuned[at], ends),
+        for row, k, r, t, use, tune in zip(mine, own, np.split(all_rest[at], ends), np.split(total, ends),
                                            np.split(told, ends), np.split(told & (tuned > 0), ends), strict=True):
-            for tuning, which in ((False, use), (True, tune)):
+            for tuning, which, counts in ((False, use, t), (True, tune, r)):
                 if which.any():
-                    rows.append((row["block"], tuning, pairs, packed(k[which]), r[which].astype(np.uint32).tobytes(),
-                                 t[which].astype(np.uint32).tobytes(), None, None, None, None))
-    columns = list(zip(*rows, strict=True)) or [[]] * 10
-    kinds = [pa.int32(), pa.bool_(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(), *[pa.int64()] * 4]
+                    rows.append((row["block"], tuning, pairs, packed(k[which]), packed(counts[which].astype(np.uint32)), *[None] * 4))
+    columns = list(zip(*rows, strict=True)) or [[]] * 9
+    kinds = [pa.int32(), pa.bool_(), pa.bool_(), pa.binary(), pa.binary(), *[pa.int64()] * 4]
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                    ["block", "tuning", "pairs", "keys", "rest", "tuned", "rest_total", "rest_kinds", "total", "kinds"])
+                    ["block", "tuning", "pairs", "keys", "counts", "rest_total", "rest_kinds", "total", "kinds"])
 
 
 class Counts:
-    """Corpus counts of one block's words or pairs."""
+    """Corpus counts of one block's words or pairs: without the tuning part while tuning, of all training texts after."""
 
     def __init__(self, replies: list[dict]):
         keys = [unpacked(r["keys"]) for r in replies] or [np.zeros(0, np.uint64)]
         self.keys = np.concatenate([*keys, np.array([2**64 - 1], np.uint64)])
         order = np.argsort(self.keys, kind="stable")
         self.keys = self.keys[order]
-        self.rest, self.tuned = (
-            np.concatenate([*(np.frombuffer(r[c], np.uint32) for r in replies), np.zeros(1, np.uint32)])[order] for c in ("rest", "tuned"))
+        self.counts = np.concatenate([*(unpacked(r["counts"], np.uint32) for r in replies), np.zeros(1, np.uint32)])[order]
 
-    def of(self, hashes: np.ndarray, unanswered: int, tuning: bool) -> np.ndarray:
+    def of(self, hashes: np.ndarray, unanswered: int) -> np.ndarray:
         at = np.searchsorted(self.keys, hashes)
-        found = self.rest[at].astype(np.float64)
-        if not tuning:
-            found += self.tuned[at]
-        return np.where(self.keys[at] == hashes, found, unanswered)
+        return np.where(self.keys[at] == hashes, self.counts[at], unanswered).astype(np.float64)
 
 
-def estimates(words: np.ndarray, singles: Counts, pairs: Counts, unanswered: int, tuning: bool, texts: float):
+def estimates(words: np.ndarray, singles: Counts, pairs: Counts, unanswered: int, texts: float):
     """For each token: its count, the count of the token before it, and that of the pair."""
     tokens, both = tokens_and_pairs(words)
-    count = singles.of(tokens, unanswered, tuning)
-    return count, np.append(texts, count[:-1]), pairs.of(both, unanswered, tuning)
+    count = singles.of(tokens, unanswered)
+    return count, np.append(texts, count[:-1]), pairs.of(both, unanswered)
 
 
 def bucket(before: np.ndarray) -> np.ndarray:
@@ -194,7 +189,7 @@ def _tuning_counts(total: int, texts: int):
         singles, pairs = _replies(replies)
         codes = [np.zeros(0, np.int64)]
         for words in _binary(documents["text"]):
-            count, before, both = estimates(words, singles, pairs, 0, True, texts)
+            count, before, both = estimates(words, singles, pairs, 0, texts)
             codes.append((bucket(before) * 1024 + level(both / np.maximum(before, 1))) * 1024 + level(count / max(total, 1)))
         code, n = np.unique(np.concatenate(codes), return_counts=True)
         return pa.table({"code": code, "n": n})
@@ -207,7 +202,7 @@ def _scores(weights: np.ndarray, total: int, kinds: int, texts: int):
         singles, pairs = _replies(replies)
         out = [[], [], [], []]
         for words, where in zip(_binary(documents["text"]), documents["fold"].to_pylist(), strict=True):
-            count, before, both = estimates(words, singles, pairs, int(where != HELD_OUT), False, texts)
+            count, before, both = estimates(words, singles, pairs, int(where != HELD_OUT), texts)
             w = weights[bucket(before)]
             p = w[:, 0] * both / np.maximum(before, 1) + w[:, 1] * count / max(total, 1) + w[:, 2] / (kinds + 1)
             for column, value in zip(out, (len(count), int((count > 0).sum()), np.log10((count + 1) / (total + kinds + 1)).sum(),
@@ -241,7 +236,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     totals = replies.where("block = -1").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("rest_total", "rest_kinds", "total", "kinds")]).first()
     by_fold = dict(texts.groupBy("fold").count().collect())
     learned = sum(n for where, n in by_fold.items() if where != HELD_OUT)
-    for_blocks = replies.where("block >= 0").select("block", "tuning", "pairs", "keys", "rest", "tuned")
+    for_blocks = replies.where("block >= 0").select("block", "tuning", "pairs", "keys", "counts")
 
     tuned = texts.where(F.col("fold") == TUNING).groupBy("block").cogroup(for_blocks.where("tuning").groupBy("block")).applyInArrow(
         _tuning_counts(totals[0], learned - by_fold.get(TUNING, 0)), "code long, n long").groupBy("code").agg(F.sum("n")).collect()
