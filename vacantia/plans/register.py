@@ -114,6 +114,12 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def same_versions_once(versions: DataFrame) -> DataFrame:
+    """Join rows of one record, arrival and death date that came in different batches: counts add up, the least tie stays."""
+    return versions.groupBy(*RECORD_KEY, "received_at", "date_deces").agg(
+        F.sum("_n").alias("_n"), F.min("_tie").alias("_tie"))
+
+
 def register_as_versions(register: DataFrame) -> DataFrame:
     """Turn a merged register back into version rows, for the next merge."""
     return register.select(

@@ -55,13 +55,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Cut lineage with a reliable checkpoint when a checkpoint folder is set.
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
 
-    Used for intermediate results that are read many times (iterations); the
-    data is written to the shared checkpoint folder, so losing an executor
-    does not recompute the whole lineage. Without a folder the DataFrame is
-    returned as is and recomputed on demand.
+    Used for intermediate results that are read many times; losing an
+    executor then doesn't recompute the whole lineage. A cluster without a
+    checkpoint folder raises an error, as recomputing would go unnoticed.
     """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    return df
+    if checkpoint_dir(df.sparkSession) is None:
+        raise RuntimeError("spark.checkpoint.dir must be set to a shared folder for this job")
+    return df.checkpoint(eager=True)

@@ -34,7 +34,7 @@ from vacantia.plans.register import (
     TIE_BREAK,
     delivery_aggregates,
     merge_versions,
-    register_as_versions,
+    register_as_versions, same_versions_once,
 )
 from vacantia.sources.schemas import DEATHS
 from vacantia.sources.sinks import AppendLog, VersionedTable
@@ -224,34 +224,40 @@ def death_register_stream(
 ) -> DataFrame:
     """Merge deliveries into one register holding the latest version of each record.
 
-    Beside each register version the table keeps the names of the deliveries
-    merged so far, written before the register version is committed. A
-    delivery whose name is already listed is skipped, so landing the same
-    delivery again leaves the register unchanged; a batch interrupted
-    between the two writes is redone from the previous committed state.
+    Beside each register version the table keeps, for every file merged so
+    far, how many rows it held of a delivery and a checksum over them. A file
+    with the same content is a repetition and is skipped, in the same batch
+    or later; a delivery split over several files is merged whole. A batch
+    interrupted between the two writes is redone from the previous committed
+    state.
     """
     root = table_path.rstrip("/")
     register = VersionedTable(spark, f"{root}/register", RECORD_KEY)
-    merged = VersionedTable(spark, f"{root}/_deliveries", ("source_file",))
+    merged = VersionedTable(spark, f"{root}/_deliveries", ("rows", "content"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if register.has_version(batch_id):
             return
         before = register.latest_before(batch_id)
         seen_before = merged.latest_before(batch_id)
-        fresh = batch
+        columns = [c for c in batch.columns if c != "_file"]
+        rows = batch.withColumn("_part", F.xxhash64("_file", "source_file"))
+        parts = rows.groupBy("_part").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(F.shiftright(F.xxhash64(*columns), 24)).alias("content"))
+        new = parts.groupBy("rows", "content").agg(F.min("_part").alias("_part"))
         if seen_before is not None:
-            fresh = batch.join(merged.read(seen_before), "source_file", "left_anti")
-        versions = fresh.groupBy(*RECORD_KEY, "received_at", "date_deces").agg(
+            new = new.join(merged.read(seen_before), ["rows", "content"], "left_anti")
+        versions = rows.join(new, "_part", "left_semi").groupBy(*RECORD_KEY, "received_at", "date_deces").agg(
             F.count(F.lit(1)).alias("_n"), F.min(F.struct(*TIE_BREAK)).alias("_tie")
         )
         if before is not None:
-            versions = register_as_versions(register.read(before)).unionByName(versions)
-        names = fresh.select("source_file").distinct()
+            versions = same_versions_once(register_as_versions(register.read(before)).unionByName(versions))
+        known = new.select("rows", "content")
         if seen_before is not None:
-            names = merged.read(seen_before).unionByName(names).distinct()
-        merged.commit(names, batch_id)
+            known = merged.read(seen_before).unionByName(known)
+        merged.commit(known, batch_id)
         register.commit(merge_versions(versions), batch_id)
 
-    _run(read_deliveries(spark, landing, files_per_batch), handle, checkpoint)
+    deliveries = read_deliveries(spark, landing, files_per_batch).withColumn("_file", F.input_file_name())
+    _run(deliveries, handle, checkpoint)
     return register.read()
