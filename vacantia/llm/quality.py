@@ -110,8 +110,8 @@ def vote(model: dict[str, np.ndarray], counts: np.ndarray) -> np.ndarray:
     near = unit_rows(unit_rows(counts * model["weights"]) @ model["directions"]) @ model["vectors"].T
     k = min(NEIGHBOURS, near.shape[1])
     best = np.argpartition(near, near.shape[1] - k, axis=1)[:, -k:]
-    weight = np.maximum(np.take_along_axis(near, best, axis=1), 1e-6) ** 8
-    return (weight * labels[best]).sum(axis=1) / weight.sum(axis=1)
+    weight = np.maximum(np.take_along_axis(near, best, axis=1), 1e-3) ** 8
+    return np.clip((weight * labels[best]).sum(axis=1) / weight.sum(axis=1), 0, 1)
 
 
 def quality_scores(documents: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
