@@ -47,9 +47,11 @@ def write_shards(df: DataFrame, path: str, key: str = "doc_id", text: str = "tex
     placed = df.select(F.struct(*df.columns).alias("record")).select(
         "record", shard_of(_key_hash(F.col(f"record.{key}"), F.col(f"record.{text}")), shards).alias("shard"),
         F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)), F.lit(buckets)).cast("int").alias("bucket"))
-    (placed.repartition(shards * buckets, "shard", "bucket")
-     .groupBy("shard", "bucket").agg(F.collect_list("record").alias("records"))
-     .select("shard", "bucket", F.posexplode(F.shuffle("records", F.lit(seed))).alias("place", "record"))
+    # Each bucket gets a task to itself: hashing would put several into one task's memory.
+    (placed.withColumn("task", F.col("shard") * buckets + F.col("bucket")).repartitionById(shards * buckets, "task")
+     .groupBy("task").agg(F.collect_list("record").alias("records"))
+     .select((F.col("task") / buckets).cast("int").alias("shard"), (F.col("task") % buckets).alias("bucket"),
+             F.posexplode(F.shuffle("records", F.lit(seed))).alias("place", "record"))
      .write.partitionBy("shard").parquet(path))
     kept = df.sparkSession.read.schema(
         f"bucket int, place int, record {placed.schema['record'].dataType.simpleString()}, shard int").parquet(path)
