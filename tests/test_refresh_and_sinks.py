@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from datetime import date
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vacantia import jobs
@@ -39,6 +41,11 @@ def test_layer_round_trip_keeps_srid(spark, small_dir, tmp_path):
     second = write_layer(df.limit(1), path)
     assert second != first and read_layer(spark, path).count() == 1
     assert spark.read.parquet(first).count() == df.count()
+    # A reader that knows nothing of versions gets an error, never both versions.
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(path)
+    with open(f"{path}/_current") as current:
+        assert second.endswith(current.read())
 
 
 def test_versioned_table_skips_committed_version(spark, tmp_path):

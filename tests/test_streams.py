@@ -9,12 +9,15 @@ from collections import Counter
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from vacantia import DEFAULT_AS_OF
 from vacantia.operators.linkage import death_summary, link_owners_to_deaths, plausible_age
 from vacantia.operators.owners import sole_owners
 from vacantia.plans.register import delivery_summary, latest_versions
 from vacantia.sources.readers import read_table
+from vacantia.sources.sinks import VersionedTable
 from vacantia.streaming import deliveries as st
 from tests.conftest import data_dir
 
@@ -120,3 +123,32 @@ def test_batch_replayed_after_crash_changes_nothing(spark, tables, deliveries, t
     again = st.death_summary_stream(spark, tables["owners"], landing, table, ckpt, DEFAULT_AS_OF, files_per_batch=40)
     assert os.path.exists(os.path.join(commits, str(last)))
     assert rows(again) == before
+
+
+def test_new_checkpoint_on_existing_table_stops(spark, deliveries, tmp_path):
+    folder, names = deliveries
+    landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
+    land(folder, landing, names[:3])
+    before = rows(st.delivery_summary_stream(spark, landing, table, ckpt))
+    land(folder, landing, names[3:6])
+    with pytest.raises(StreamingQueryException, match="another stream checkpoint"):
+        st.delivery_summary_stream(spark, landing, table, str(tmp_path / "new"))
+    assert rows(VersionedTable(spark, table, ()).read()) == before
+    assert st.delivery_summary_stream(spark, landing, table, ckpt).count() == 6
+
+
+def test_alerts_of_split_delivery_are_completed(spark, tables, tmp_path):
+    # Register rows made up for the test: one delivery in two files, both naming the owner of one account.
+    sole = sole_owners(tables["owners"], DEFAULT_AS_OF).where(plausible_age("age"))
+    links = link_owners_to_deaths(sole, tables["deaths"], death_carry=tables["deaths"].columns)
+    one = links.orderBy("id_dnupro", "nom", "date_deces").select(*tables["deaths"].columns).limit(1)
+    parts = [one.withColumn("date_deces", F.lit(died)).withColumn("source_file", F.lit(name))
+             for died, name in (("2019-01-01", "b"), ("2020-06-01", "a"))]
+    landing, split, whole = (str(tmp_path / x) for x in ("landing", "split", "whole"))
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(landing)
+        out = st.new_lead_alerts_stream(spark, tables["owners"], landing, split, str(tmp_path / "c1"), DEFAULT_AS_OF)
+    together = st.new_lead_alerts_stream(
+        spark, tables["owners"], landing, whole, str(tmp_path / "c2"), DEFAULT_AS_OF, files_per_batch=9)
+    assert rows(out) == rows(together)
+    assert {(r["first_source_file"], r["first_date_deces"]) for r in out.collect()} == {("a", "2020-06-01")}

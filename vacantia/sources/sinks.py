@@ -2,11 +2,13 @@
 
 Layers are written with the geometry column tagged as WKB in SRID 2154.
 Layers, quarantines and keyed tables merged into over time are all kept as a
-series of committed Parquet snapshots (``v=<version>``): a merge reads the
-latest snapshot, writes the next one beside it and marks it committed, so a
-reader never sees a half-written table, a replayed version is skipped
+series of committed Parquet snapshots (``_versions/<version>``): a merge reads
+the latest snapshot, writes the next one beside it and marks it committed, so
+a reader never sees a half-written table, a replayed version is skipped
 (idempotent merges and exactly-once stream batches), and each snapshot is a
-lineage cut. Paths go through the Hadoop file-system API, so the same code
+lineage cut. Spark passes over folders that start with an underscore, so a
+plain read of the table's own folder fails instead of mixing versions; the
+file ``_current`` names the folder to read. Paths go through the Hadoop file-system API, so the same code
 works on local disks, HDFS and object stores.
 """
 
@@ -18,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.functions.geometry import SRID, tag_srid
 
-VERSION_PREFIX = "v="
+VERSIONS = "_versions"
+BATCHES = "_batches"
 
 
 def write_layer(
@@ -79,34 +82,74 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.root) if s.isDirectory()]
 
-    def touch(self, *parts: str) -> None:
-        self.fs.create(self.path(*parts), True).close()
+    def write_text(self, text: str, *parts: str) -> None:
+        out = self.fs.create(self.path(*parts), True)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
 
+    def read_text(self, *parts: str) -> str | None:
+        """The content of a small file, or None if there is none."""
+        if not self.exists(*parts):
+            return None
+        file = self.fs.open(self.path(*parts))
+        try:
+            return bytes(file.readAllBytes()).decode()
+        finally:
+            file.close()
+
+
+class _StreamTarget:
+    """A table that one stream writes, with the stream's batch numbers as versions."""
+
+    STREAM = "_stream"
+
+    def is_empty(self) -> bool:
+        raise NotImplementedError
+
+    def claim(self, stream: str) -> None:
+        """Raise an error if another stream wrote this table.
 
-class VersionedTable:
+        A stream with a new checkpoint counts its batches from 0 again. On a
+        table that has those versions its batches would pass for repetitions
+        and be skipped, so it must not go on.
+        """
+        owner = self._home.read_text(self.STREAM)
+        if owner == stream:
+            return
+        if not self.is_empty():
+            raise RuntimeError(
+                f"{self.path} was written with another stream checkpoint; go on with that checkpoint, "
+                "or give the new one a table of its own")
+        self._home.write_text(stream, self.STREAM)
+
+
+class VersionedTable(_StreamTarget):
     """A keyed table stored as committed snapshots under one folder."""
 
     COMMITTED = "_COMMITTED"
+    CURRENT = "_current"
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self._fs = _FileSystem(spark, self.path)
+        self._home = _FileSystem(spark, self.path)
+        self._fs = _FileSystem(spark, f"{self.path}/{VERSIONS}")
 
     def versions(self) -> list[int]:
-        out = []
-        for name in self._fs.children():
-            if name.startswith(VERSION_PREFIX) and self._fs.exists(name, self.COMMITTED):
-                out.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(out)
+        return sorted(int(name) for name in self._fs.children() if self._fs.exists(name, self.COMMITTED))
+
+    def is_empty(self) -> bool:
+        return not self.versions()
 
     def latest_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
     def version_path(self, version: int) -> str:
-        return f"{self.path}/{VERSION_PREFIX}{version:012d}"
+        return f"{self.path}/{VERSIONS}/{version:012d}"
 
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.latest_version() if version is None else version
@@ -115,7 +158,7 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(version))
 
     def has_version(self, version: int) -> bool:
-        return self._fs.exists(f"{VERSION_PREFIX}{version:012d}", self.COMMITTED)
+        return self._fs.exists(f"{version:012d}", self.COMMITTED)
 
     def commit(self, df: DataFrame, version: int, partition_by: Sequence[str] | None = None) -> bool:
         """Write ``df`` as ``version`` unless that version is already committed.
@@ -129,7 +172,8 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
-        self._fs.touch(f"{VERSION_PREFIX}{version:012d}", self.COMMITTED)
+        self._fs.write_text("", f"{version:012d}", self.COMMITTED)
+        self._home.write_text(f"{VERSIONS}/{self.latest_version():012d}", self.CURRENT)
         return True
 
     def latest_before(self, version: int) -> int | None:
@@ -158,7 +202,7 @@ class VersionedTable:
         return self.commit(rows, version)
 
 
-class AppendLog:
+class AppendLog(_StreamTarget):
     """An append-only table of per-batch parts, each written once."""
 
     COMMITTED = "_COMMITTED"
@@ -166,10 +210,17 @@ class AppendLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._fs = _FileSystem(spark, self.path)
+        self._home = _FileSystem(spark, self.path)
+        self._fs = _FileSystem(spark, f"{self.path}/{BATCHES}")
+
+    def is_empty(self) -> bool:
+        return not self._parts()
+
+    def _parts(self) -> list[str]:
+        return sorted(name for name in self._fs.children() if self._fs.exists(name, self.COMMITTED))
 
     def _part(self, batch: int) -> str:
-        return f"batch={batch:012d}"
+        return f"{batch:012d}"
 
     def has_batch(self, batch: int) -> bool:
         return self._fs.exists(self._part(batch), self.COMMITTED)
@@ -178,13 +229,12 @@ class AppendLog:
         """Write one batch's part unless it is committed; only its own unfinished part is replaced."""
         if self.has_batch(batch):
             return False
-        df.write.mode("overwrite").parquet(f"{self.path}/{self._part(batch)}")
-        self._fs.touch(self._part(batch), self.COMMITTED)
+        df.write.mode("overwrite").parquet(f"{self.path}/{BATCHES}/{self._part(batch)}")
+        self._fs.write_text("", self._part(batch), self.COMMITTED)
         return True
 
     def read(self, schema) -> DataFrame:
-        parts = [f"{self.path}/{n}" for n in sorted(self._fs.children())
-                 if n.startswith("batch=") and self._fs.exists(n, self.COMMITTED)]
+        parts = [f"{self.path}/{BATCHES}/{name}" for name in self._parts()]
         if not parts:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*parts)

@@ -15,7 +15,10 @@ Merges are associative folds, so batch boundaries do not matter:
 * death summary: greatest date text, and a three-valued OR of each flag;
 * delivery statistics: sums, least and greatest arrival times;
 * alerts: an account is alerted by the first batch that links it, and never
-  again (accounts already in the alert log are anti-joined away).
+  again; later rows with the alert's arrival time only complete it.
+
+A table belongs to the checkpoint that it was first written with. A stream
+with another checkpoint stops with an error before it changes anything.
 """
 
 from __future__ import annotations
@@ -46,6 +49,8 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("first_source_file", T.StringType()),
     T.StructField("first_date_deces", T.StringType()),
 ])
+#: The alert log also says whether a row completes an alert that an earlier batch issued.
+ALERT_LOG_SCHEMA = T.StructType([*ALERT_SCHEMA.fields, T.StructField("completes", T.BooleanType())])
 
 
 def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -57,9 +62,16 @@ def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int = 1)
     )
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, *tables: VersionedTable | AppendLog) -> None:
+    """Hand every new batch to ``handler``, which writes ``tables``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        for table in tables:
+            table.claim(stream_id)
+        handler(batch, batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -119,7 +131,7 @@ def death_summary_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         _merge_summary_batch(summary, sole, batch, batch_id, as_of, owners)
 
-    _run(read_deliveries(spark, landing, files_per_batch), handle, checkpoint)
+    _run(read_deliveries(spark, landing, files_per_batch), handle, checkpoint, summary)
     return summary.read()
 
 
@@ -147,7 +159,7 @@ def delivery_summary_stream(
         )
         table.commit(merged.select(*partial.columns), batch_id)
 
-    _run(read_deliveries(spark, landing, files_per_batch), handle, checkpoint)
+    _run(read_deliveries(spark, landing, files_per_batch), handle, checkpoint, table)
     return table.read()
 
 
@@ -160,11 +172,23 @@ def first_links(links: DataFrame) -> DataFrame:
     )
 
 
+def completed_alerts(log: DataFrame) -> DataFrame:
+    """One alert per account from the rows of the alert log."""
+    return first_links(log.select(
+        "id_dnupro", F.col("first_received").alias("received_at"), F.col("first_source_file").alias("source_file"),
+        F.col("first_date_deces").alias("date_deces"))).select(*ALERT_SCHEMA.fieldNames())
+
+
 def new_lead_alerts_stream(
     spark: SparkSession, owners: DataFrame, landing: str, table_path: str, checkpoint: str, as_of: date,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Append one alert per account when a delivery first links its sole owner."""
+    """Alert once per account when a delivery first links its sole owner; return all alerts.
+
+    A delivery may reach the stream in several batches. Rows with the arrival
+    time of an alert (or an earlier one) update its delivery name and death
+    date, and the log marks them as completing it.
+    """
     sole = sole_owners(owners, as_of).where(plausible_age("age"))
     alerts = AppendLog(spark, table_path)
 
@@ -175,12 +199,12 @@ def new_lead_alerts_stream(
             sole, batch, owner_carry=("id_dnupro",), death_carry=("received_at", "source_file", "date_deces"),
             block_owners=owners,
         )
-        known = alerts.read(ALERT_SCHEMA).select("id_dnupro")
-        fresh = first_links(links).join(known, "id_dnupro", "left_anti")
-        alerts.append(fresh.select(*ALERT_SCHEMA.fieldNames()), batch_id)
+        known = alerts.read(ALERT_LOG_SCHEMA).groupBy("id_dnupro").agg(F.min("first_received").alias("_known"))
+        found = first_links(links).join(known, "id_dnupro", "left").where("_known is null or first_received <= _known")
+        alerts.append(found.select(*ALERT_SCHEMA.fieldNames(), F.col("_known").isNotNull().alias("completes")), batch_id)
 
-    _run(read_deliveries(spark, landing, files_per_batch), handle, checkpoint)
-    return alerts.read(ALERT_SCHEMA)
+    _run(read_deliveries(spark, landing, files_per_batch), handle, checkpoint, alerts)
+    return completed_alerts(alerts.read(ALERT_LOG_SCHEMA))
 
 
 def deceased_owner_lots_stream(
@@ -209,7 +233,7 @@ def deceased_owner_lots_stream(
         rows = lot_layer_rows(lots, premises, accounts, parcels, communes)
         layer.upsert(rows, batch_id)
 
-    _run(read_deliveries(spark, landing, files_per_batch), handle, checkpoint)
+    _run(read_deliveries(spark, landing, files_per_batch), handle, checkpoint, summary, layer)
     out = layer.read()
     if out is None:
         empty = lot_layer_rows(lots, premises, sole.limit(0).select(
@@ -259,5 +283,5 @@ def death_register_stream(
         register.commit(merge_versions(versions), batch_id)
 
     deliveries = read_deliveries(spark, landing, files_per_batch).withColumn("_file", F.input_file_name())
-    _run(deliveries, handle, checkpoint)
+    _run(deliveries, handle, checkpoint, register, merged)
     return register.read()
