@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from vacantia import jobs
-from vacantia.sources.readers import conform_source
+from vacantia.sources.readers import conform_profile, conform_source
 from vacantia.sources.schemas import SCHEMAS
 
 
@@ -30,8 +30,25 @@ def test_conform_accepts_expressions_and_rejects_missing_required(spark):
         conform_source(raw, "communes", {"texte": "name"})
 
 
-def test_conform_profile_reports_null_columns(spark, small_dir):
-    rows = {r["table"]: r for r in jobs.conform_sources(spark, small_dir).collect()}
-    assert set(rows) == set(SCHEMAS)
-    assert all(r["null_columns"] == "" for r in rows.values())
-    assert rows["owners"]["rows"] == spark.read.parquet(f"{small_dir}/owners.parquet").count()
+def test_conform_profile_counts_converted_values(spark):
+    # Register rows in another layout, made up for the test; one arrival time can't be read.
+    raw = spark.createDataFrame(
+        [("DUPONT", "JEAN", "1950-02-01", "2020-03-04", "2020-04-01 00:00:00"), ("DURAND", None, "1951-02-01", None, "soon")],
+        "surname string, prenom string, date_naissance string, date_deces string, received_at string")
+    mapping = {"nom": "surname"}
+    lines = {r["column"]: tuple(r)[2:] for r in conform_profile({"deaths": raw}, {"deaths": mapping}).collect()}
+    assert list(lines) == SCHEMAS["deaths"].fieldNames()
+    assert lines["nom"] == (True, 2, 2, 0)
+    assert lines["prenom"] == (True, 2, 1, 0)
+    assert lines["received_at"] == (True, 2, 1, 1)
+    assert lines["sexe"] == (False, 2, 0, 0)
+    assert [r["received_at"] is None for r in conform_source(raw, "deaths", mapping).collect()] == [False, True]
+
+
+def test_conform_profile_of_declared_tables(spark, small_dir):
+    rows = jobs.conform_sources(spark, small_dir).collect()
+    assert {r["table"] for r in rows} == set(SCHEMAS)
+    assert all(r["mapped"] and r["unreadable"] == 0 for r in rows)
+    owners = spark.read.parquet(f"{small_dir}/owners.parquet")
+    assert {r["rows"] for r in rows if r["table"] == "owners"} == {owners.count()}
+    assert [r["filled"] for r in rows if r["column"] == "jdatnss"] == [owners.where("jdatnss is not null").count()]

@@ -26,7 +26,7 @@ from vacantia.plans import refresh as rf
 from vacantia.plans import register as rg
 from vacantia.plans import scoring as sc
 from vacantia.sources.sinks import VersionedTable, read_layer, write_layer, write_quarantine
-from vacantia.sources.readers import conform_profile, conform_source, read_table, table_path
+from vacantia.sources.readers import conform_profile, read_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -518,17 +518,16 @@ def match_confidence_model(spark: SparkSession, tables_dir: str, as_of: date = D
 
 
 def conform_sources(spark: SparkSession, tables_dir: str, mappings: dict | None = None) -> DataFrame:
-    """Read each table in its own layout and adapt it to the declared layout.
+    """Read each table in its own layout and check how it converts to the declared layout.
 
     ``mappings`` maps a table name to {declared column: source column or SQL
-    expression}. Returns one line per table with its row count and the
-    declared columns the source lacked (now NULL).
+    expression}. Returns one line per table and declared column: rows, values
+    after conversion, and values that the declared type can't hold, so a wrong
+    mapping shows before any report runs on it. ``conform_source`` gives the
+    converted tables themselves.
     """
-    mappings = mappings or {}
     names = ("owners", "deaths", "communes", "parcels", "parcel_accounts", "premises", "lots")
-    raw = {n: spark.read.parquet(table_path(tables_dir, n)) for n in names}
-    conformed = {n: conform_source(raw[n], n, mappings.get(n)) for n in names}
-    return conform_profile(conformed, raw, mappings)
+    return conform_profile({n: spark.read.parquet(table_path(tables_dir, n)) for n in names}, mappings)
 
 
 def vacancy_signals(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.sources.schemas import REQUIRED, SCHEMAS
@@ -48,19 +48,12 @@ def read_jdbc_table(
     return conform_source(reader.load(), name, mapping)
 
 
-def conform_source(df: DataFrame, name: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
-    """Adapt a user's layout to the declared layout of table ``name``.
-
-    ``mapping`` maps declared column names to the user's column names (or SQL
-    expressions over them). Declared columns absent from the source become
-    NULL; required columns must be present. The result has exactly the
-    declared columns, in order, with the declared types.
-    """
+def _source_columns(df: DataFrame, name: str, mapping: Mapping[str, str] | None) -> dict[str, Column | None]:
+    """Where each declared column's values come from; None for absent optional columns."""
     mapping = dict(mapping or {})
-    schema = SCHEMAS[name]
     have = {c.lower(): c for c in df.columns}
-    cols = []
-    for field in schema.fields:
+    cols = {}
+    for field in SCHEMAS[name].fields:
         src = mapping.get(field.name)
         if src is not None:
             expr = F.col(have[src.lower()]) if src.lower() in have else F.expr(src)
@@ -69,25 +62,44 @@ def conform_source(df: DataFrame, name: str, mapping: Mapping[str, str] | None =
         elif field.name in REQUIRED[name]:
             raise ValueError(f"{name}: required column {field.name!r} is missing and not mapped")
         else:
-            expr = F.lit(None)
-        cols.append(expr.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            expr = None
+        cols[field.name] = expr
+    return cols
 
 
-def conform_profile(
-    conformed: dict[str, DataFrame], sources: dict[str, DataFrame], mappings: Mapping[str, Mapping] | None = None
-) -> DataFrame:
-    """One row per conformed table: rows, and which declared columns were filled with NULL."""
-    mappings = mappings or {}
+def conform_source(df: DataFrame, name: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """Adapt a user's layout to the declared layout of table ``name``.
+
+    ``mapping`` maps declared column names to the user's column names (or SQL
+    expressions over them). Declared columns absent from the source become
+    NULL, as do values that the declared type can't hold (``conform_profile``
+    counts them); required columns must be present. The result has exactly
+    the declared columns, in order, with the declared types.
+    """
+    sources = _source_columns(df, name, mapping)
+    return df.select(*[
+        (F.lit(None) if sources[f.name] is None else sources[f.name]).try_cast(f.dataType).alias(f.name)
+        for f in SCHEMAS[name].fields])
+
+
+def conform_profile(sources: Mapping[str, DataFrame], mappings: Mapping[str, Mapping] | None = None) -> DataFrame:
+    """How well each source fits its declared layout, one row per table and declared column.
+
+    ``rows`` counts the table's rows, ``filled`` those with a value after
+    conversion, and ``unreadable`` those whose value the declared type can't
+    hold. ``mapped`` is false for optional columns that the source lacks.
+    """
     out = None
-    for name, df in conformed.items():
-        have = {c.lower() for c in sources[name].columns} | {k.lower() for k in mappings.get(name, {})}
-        missing = [f.name for f in SCHEMAS[name].fields if f.name.lower() not in have]
-        row = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"),
-            "rows",
-            F.lit(len(SCHEMAS[name].fields) - len(missing)).cast("long").alias("mapped_columns"),
-            F.lit(",".join(missing)).alias("null_columns"),
-        )
+    for name, df in sources.items():
+        columns = _source_columns(df, name, (mappings or {}).get(name))
+        counts = [F.count(F.lit(1)).alias("rows")]
+        lines = []
+        for i, field in enumerate(SCHEMAS[name].fields):
+            source = F.lit(None) if columns[field.name] is None else columns[field.name]
+            counts += [F.count(source).alias(f"given_{i}"), F.count(source.try_cast(field.dataType)).alias(f"filled_{i}")]
+            lines.append(F.struct(
+                F.lit(field.name).alias("column"), F.lit(columns[field.name] is not None).alias("mapped"), "rows",
+                F.col(f"filled_{i}").alias("filled"), (F.col(f"given_{i}") - F.col(f"filled_{i}")).alias("unreadable")))
+        row = df.agg(*counts).select(F.lit(name).alias("table"), F.inline(F.array(*lines)))
         out = row if out is None else out.unionByName(row)
     return out
