@@ -107,5 +107,5 @@ def test_label_propagation_settles_long_chains_quickly(spark):
     )
     edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)] + [(i + 1, i) for i in range(n - 1)],
                                   "a int, b int")
-    out = propagate_min_labels(labels, edges, max_rounds=30)
+    out = propagate_min_labels(labels, edges)
     assert {r["label"]["_least"] for r in out.collect()} == {f"{1:05d}"}

@@ -30,7 +30,6 @@ from vacantia.functions.names import distinct_grams, normalise
 from vacantia.session import materialize
 
 NODE_COLUMNS = ("id_dnupro", "dnulp", "dnomlp", "dprnlp", "jdatnss")
-MAX_ROUNDS = 100
 
 
 def identity_nodes(owners: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def class_edges(classes: DataFrame) -> DataFrame:
     return directed.unionByName(directed.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def propagate_min_labels(labels: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def propagate_min_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Give every vertex the least label of its connected component.
 
     ``labels`` has (cls, label) where each label is a struct whose last field
@@ -74,7 +73,7 @@ def propagate_min_labels(labels: DataFrame, edges: DataFrame, max_rounds: int =
     changes nothing; labels only ever move within a component.
     """
     current = materialize(labels)
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(current.withColumnRenamed("cls", "b"), "b").select(F.col("a").alias("cls"), "label")
         hooked = current.unionByName(offered).groupBy("cls").agg(F.min("label").alias("label"))
         jumped = hooked.join(
@@ -91,7 +90,6 @@ def propagate_min_labels(labels: DataFrame, edges: DataFrame, max_rounds: int =
         current = nxt
         if changed == 0:
             return current
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def owner_identity_clusters(owners: DataFrame) -> DataFrame:

@@ -93,10 +93,10 @@ def _clamp(x: float | None, default: float) -> float:
     return min(max(float(x), EPS), 1.0 - EPS)
 
 
-def fit_em(features: DataFrame, iterations: int = 25, tolerance: float = 1e-4) -> dict:
-    """Fit the prior and the per-feature m and u chances by EM."""
+def fit_em(features: DataFrame, tolerance: float = 1e-4) -> dict:
+    """Fit the prior and the per-feature m and u chances by EM, until none moves by ``tolerance`` or more."""
     params = {"prior": 0.8, **{f"m_{f}": 0.9 for f in FEATURES}, **{f"u_{f}": 0.3 for f in FEATURES}}
-    for _ in range(iterations):
+    while True:
         w = _posterior(params)
         aggs = [F.avg(w).alias("prior")]
         for f in FEATURES:
@@ -110,8 +110,7 @@ def fit_em(features: DataFrame, iterations: int = 25, tolerance: float = 1e-4) -
         delta = max(abs(new[k] - params[k]) for k in params)
         params = new
         if delta < tolerance:
-            break
-    return params
+            return params
 
 
 def apply_model(features: DataFrame, params: dict) -> DataFrame:
@@ -120,7 +119,7 @@ def apply_model(features: DataFrame, params: dict) -> DataFrame:
     return features.select("*", weight.alias("match_weight"), _posterior(params).alias("match_probability"))
 
 
-def match_confidence(owners: DataFrame, deaths: DataFrame, as_of: date, iterations: int = 25) -> DataFrame:
+def match_confidence(owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFrame:
     """Every link with its evidence, match weight and match probability."""
     features = materialize(link_features(owners, deaths, as_of))
-    return apply_model(features, fit_em(features, iterations))
+    return apply_model(features, fit_em(features))
