@@ -29,7 +29,11 @@ from vacantia.llm.tables import read
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _NEVER = 1 << 40
+#: Bounds of what a worker remembers; a full memory is emptied and filled anew.
 _CACHE_PIECES = 200_000
+_CACHE_PREFIXES = 600_000
+#: Pieces up to so many bytes share the last tokens of their common prefixes.
+_SHORT = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,6 +52,7 @@ class Encoder:
         self._sides: dict[int, tuple[list, list]] = {}
         self._borders: dict[tuple[int, int], bool] = {}
         self._cache: dict[str, tuple[int, ...]] = {}
+        self._prefixes: dict[bytes, int] = {}
         self._starts = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
 
     def _parts(self, token: bytes) -> list[bytes]:
@@ -124,10 +129,37 @@ class Encoder:
             at -= len(self.tokens[last[at - 1]])
         return out[::-1]
 
+    def _last_token(self, prefix: bytes) -> int:
+        """The token that ends ``prefix``; kept, as are those of the shorter prefixes it was worked out from."""
+        found = self._prefixes.get(prefix)
+        if found is None:
+            for i in range(len(prefix)):
+                rank = self.ranks.get(prefix[i:])
+                if rank is not None and (
+                        self._border_holds(self._last_token(prefix[:i]), rank) if i else self._edges(rank)[0]):
+                    found = self._prefixes[prefix] = rank
+                    break
+        return found
+
+    def _short(self, data: bytes) -> tuple[int, ...]:
+        """Tokens of a short string, from the prefixes that it needs and that earlier strings may have had."""
+        if len(self._prefixes) >= _CACHE_PREFIXES:
+            self._prefixes.clear()
+        out = []
+        while data:
+            out.append(self._last_token(data))
+            data = data[:-len(self.tokens[out[-1]])]
+        return tuple(out[::-1])
+
     def _piece(self, piece: str) -> tuple[int, ...]:
         data = piece.encode()
         whole = self.ranks.get(data)
-        found = (whole,) if whole is not None else tuple(self.read_back(self.extend(data, [])))
+        if whole is not None:
+            found = (whole,)
+        elif len(data) <= _SHORT:
+            found = self._short(data)
+        else:
+            found = tuple(self.read_back(self.extend(data, [])))
         if len(piece) < 64:
             if len(self._cache) >= _CACHE_PIECES:
                 self._cache.clear()
