@@ -37,6 +37,13 @@ hereby granted.
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
 
+#: Lines, in canonical form, that stand above the wording of a licence and aren't part of it.
+TITLES = [
+    "mit license", "the mit license", "mit license mit", "the mit license mit", "isc license", "the isc license",
+    "isc license isc", "isc license iscl", "the isc license isc", "bsd zero clause license", "zero clause bsd license",
+    "zero clause bsd", "bsd zero clause license 0bsd", "zero clause bsd license 0bsd", "0bsd", "all rights reserved",
+]
+
 #: Spellings that mean the same in a licence: as found, as looked up. British first, American second.
 SPELLINGS = [
     ("licence", "license"), ("acknowledgement", "acknowledgment"), ("analogue", "analog"), ("authoris", "authoriz"),

@@ -2,8 +2,8 @@
 
 A text and each of its lines are brought to one canonical form, hashed, and
 looked up among the digests of known licences and notices. Wording must
-agree as a whole; case, punctuation, line breaks, copyright lines and
-equivalent spellings don't matter.
+agree as a whole; case, punctuation, line breaks, title lines, copyright
+lines and equivalent spellings don't matter.
 """
 
 from __future__ import annotations
@@ -11,22 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.llm.licence_texts import LICENCES, SPELLINGS
+from vacantia.llm.licence_texts import LICENCES, SPELLINGS, TITLES
 from vacantia.llm.tables import read
 from vacantia.operators.joins import bounded_broadcast
 
-#: A line that states who holds the copyright since when.
-COPYRIGHT_LINE = r"^\W*(copyright\b|\(c\)|©).*"
+#: A line that states who holds the copyright since when. Forms that licences ask to fill in amid a sentence are wording.
+COPYRIGHT_LINE = (r"^\W*(?!copyright\W*\(c\)\W*(?:_|(?:year|19yy)\W*(?:name\b|your\b|$)|$))"
+                  r"(?:copyright\W*?(?:\(c\)|©|&copy;|[0-9]{4}|yyyy)|©|\(c\)\W*[0-9]{4})")
+
+
+def _spelled(text: Column, spellings: list[tuple[str, str]]) -> Column:
+    for found, looked_up in spellings:
+        text = F.replace(text, F.lit(found), F.lit(looked_up))
+    return text
 
 
 def canonical_line(line: Column) -> Column:
     """Lower-case words with single spaces and one spelling; blank for a copyright line."""
     low = F.lower(line)
     words = F.trim(F.regexp_replace(low, r"[^\p{L}\p{N}]+", " "))
-    out = F.when(low.rlike(COPYRIGHT_LINE), F.lit("")).otherwise(words)
-    for found, looked_up in SPELLINGS:
-        out = F.replace(out, F.lit(found), F.lit(looked_up))
-    return out
+    return _spelled(F.when(low.rlike(COPYRIGHT_LINE), F.lit("")).otherwise(words), SPELLINGS)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -34,13 +38,20 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), r"\R"), canonical_line), lambda x: x != "")
 
 
+def canonical_text(lines: Column) -> Column:
+    """Canonical lines as one text, without title lines unless there are no others."""
+    body = F.filter(lines, lambda x: ~x.isin(TITLES))
+    joined = F.array_join(F.when(F.size(body) > 0, body).otherwise(lines), " ")
+    return _spelled(joined, [pair for pair in SPELLINGS if " " in pair[0]])
+
+
 def digest(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
 def known_digests(texts: DataFrame) -> DataFrame:
     """(digest, licence) for a table of licence texts with columns licence and text."""
-    return texts.select(digest(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest"), "licence").groupBy(
+    return texts.select(digest(canonical_text(canonical_lines(F.col("text")))).alias("digest"), "licence").groupBy(
         "digest").agg(F.min("licence").alias("licence"))
 
 
@@ -55,7 +66,7 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     """
     lines = documents.select("doc_id", F.monotonically_increasing_id().alias("row"),
                              canonical_lines(F.col("text")).alias("lines"))
-    units = lines.select("doc_id", "row", digest(F.array_join("lines", " ")).alias("text_digest"), "lines").select(
+    units = lines.select("doc_id", "row", digest(canonical_text(F.col("lines"))).alias("text_digest"), "lines").select(
         "doc_id", "row", "text_digest",
         F.explode(F.concat(F.array("text_digest"), F.array_distinct(F.transform("lines", digest)))).alias("digest"))
     found = units.join(bounded_broadcast(known), "digest", "left")
