@@ -11,8 +11,9 @@ from vacantia.llm.licence_texts import LICENCES
 from vacantia.llm.licences import known_digests, scan_licences
 
 WHOLE = [(name, text) for name, text in LICENCES if "\n" in text]
-TITLES = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "0BSD": "BSD Zero Clause License"}
-NOTICE = re.compile(r"(?m)(^ *Copyright (?:\(C\)|\[yyyy\]).*$|\n\s*\n)")
+TITLES = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "0BSD": "BSD Zero Clause License",
+          "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+NOTICE = re.compile(r"(?mi)(^ *Copyright (?:\(C\)|\[yyyy\]).*$|\n\s*\n)")
 
 
 def laid_out(text: str, width: int) -> str:
@@ -41,3 +42,9 @@ def test_layouts(spark, known):
 def test_wording_counts(spark, known):
     mit = dict(reversed(WHOLE))["MIT"]
     assert scanned(spark, known, [mit.replace("free of charge", "for a fee"), mit + "\nCopyright holders may object.", "MIT License"]) == [None] * 3
+
+
+def test_common_licences_are_known():
+    assert {name for name, _ in WHOLE} >= {
+        "MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only",
+        "LGPL-3.0-only", "MPL-2.0"}

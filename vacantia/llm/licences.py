@@ -39,10 +39,10 @@ def canonical_lines(text: Column) -> Column:
 
 
 def canonical_text(lines: Column) -> Column:
-    """Canonical lines as one text, without title lines unless there are no others."""
-    body = F.filter(lines, lambda x: ~x.isin(TITLES))
-    joined = F.array_join(F.when(F.size(body) > 0, body).otherwise(lines), " ")
-    return _spelled(joined, [pair for pair in SPELLINGS if " " in pair[0]])
+    """Canonical lines as one text, from the first that isn't a title on; all lines when there are only titles."""
+    first = F.get(F.filter(lines, lambda x: ~x.isin(TITLES)), F.lit(0))
+    body = F.slice(lines, F.coalesce(F.array_position(lines, first), F.lit(1)).cast("int"), F.size(lines))
+    return _spelled(F.array_join(body, " "), [pair for pair in SPELLINGS if " " in pair[0]])
 
 
 def digest(text: Column) -> Column:
