@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.llm.byte_pairs import default_rank_file, encode_texts
-from vacantia.llm.contamination import leaked_items
+from vacantia.llm.contamination import without_items
 from vacantia.llm.jaccard_join import without_near_copies
 from vacantia.llm.personal_data import find_personal_data, masked
 from vacantia.llm.tables import read, written
@@ -29,8 +29,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark table."""
-    leaked = leaked_items(docs, read(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(F.col("leaked_id")), "left_anti")
+    return without_items(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

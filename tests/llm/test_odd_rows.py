@@ -7,7 +7,7 @@ import zlib
 import pytest
 
 from vacantia.llm.components import connected_components
-from vacantia.llm.contamination import leaked_items
+from vacantia.llm.contamination import leaked_items, without_items
 from vacantia.llm.embedding_links import link_embeddings
 from vacantia.llm.jaccard_join import near_copies, without_near_copies
 from vacantia.llm.labelled import fold
@@ -85,6 +85,16 @@ def test_leaked_items(spark, docs):
     assert leaked_items(docs, items.where("false")).count() == 0
 
 
+def test_only_texts_with_items_go(spark):
+    """Rows without an id, or with one that repeats, stand for themselves."""
+    held, clean = " ".join(WORDS), "nothing of the kind is said here"
+    docs = spark.createDataFrame([(None, held), (None, clean), (1, held), (1, clean), (2, None), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(WORDS[10:40]))], "item_id long, text string")
+    left = without_items(docs, items)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, ""), (0, clean), (1, clean), (2, "")]
+
+
 def test_embeddings(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.05], 1), (3, [1.0, 0.0], 1), (4, [1.0, 0.0], 2), (5, [1.0, 0.0], None), (6, None, 1),
             (7, [0.0, 0.0], 1), (8, [float("nan"), 1.0], 1), (9, [0.0, 1.0], 1), (9, [0.0, 1.0], 1), (10, [], 1)]

@@ -62,16 +62,8 @@ def _with_blocks(df: DataFrame) -> DataFrame:
     return df.withColumn("part", F.explode(values)).select("*", "part.*").drop("part")
 
 
-def leaked_items(documents: DataFrame, items: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
-    """(doc_id, item_id, start_word, similarity): each item that a document holds, at its best place.
-
-    ``documents`` needs doc_id and text, ``items`` item_id and text; further
-    columns are ignored. Similarity is that of the bags of ``n``-word runs
-    of the item and of an equally long window: shared runs by all runs.
-    Items and documents without words match nothing. Repeated rows are
-    reported once. The items are few next to the documents; tables made of
-    them are broadcast up to a checked number of rows.
-    """
+def _places(documents: DataFrame, items: DataFrame, n: int, similarity: float) -> DataFrame:
+    """(doc_id, text_hash, item_id, start, similarity) of every window that is close enough to an item."""
     items = items.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0").select(
         "item_id", "words", F.size("words").alias("size"), simhash(F.col("words")).alias("bits"),
         word_runs(F.col("words"), n).alias("runs"))
@@ -96,9 +88,9 @@ def leaked_items(documents: DataFrame, items: DataFrame, n: int = 5, similarity:
     wanted = wanted.toDF("wanted_id", "wanted_hash", "windows")
     same_text = F.col("wanted_id").eqNullSafe(F.col("doc_id")) & (F.col("wanted_hash") == F.col("text_hash"))
     held = texts.join(wanted, same_text).select(
-        "doc_id", F.explode(bound(words_of(F.col("text")), lambda words: F.transform("windows", lambda w: F.struct(
+        "doc_id", "text_hash", F.explode(bound(words_of(F.col("text")), lambda words: F.transform("windows", lambda w: F.struct(
             w["start"].alias("start"), w["size"].alias("size"), F.slice(words, w["start"] + 1, w["size"]).alias("words"))
-        ))).alias("w")).select("doc_id", "w.*")
+        ))).alias("w")).select("doc_id", "text_hash", "w.*")
     marked = _with_blocks(held.withColumn("bits", simhash(F.col("words"))))
     close = marked.join(bounded_broadcast(_with_blocks(items.select("item_id", "size", "bits", "runs")).withColumnRenamed(
         "bits", "item_bits")), ["size", "block", "value"]).where(
@@ -106,14 +98,35 @@ def leaked_items(documents: DataFrame, items: DataFrame, n: int = 5, similarity:
     first = F.array_position(F.array(*[F.shiftrightunsigned(F.col("bits").bitwiseXOR(F.col("item_bits")), i * _BLOCK_BITS).bitwiseAND(
         F.lit(2 ** _BLOCK_BITS - 1)) for i in range(RADIUS + 1)]), F.lit(0).cast("long")) - 1
     checked = close.where(F.col("block") == first).select(
-        "doc_id", "item_id", "start", "runs", word_runs(F.col("words"), n).alias("own")).select(
-        "doc_id", "item_id", "start",
+        "doc_id", "text_hash", "item_id", "start", "runs", word_runs(F.col("words"), n).alias("own")).select(
+        "doc_id", "text_hash", "item_id", "start",
         (F.size(F.array_intersect("runs", "own")) / F.size(F.array_union("runs", "own"))).alias("similarity"))
-    return checked.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(
+    return checked.where(F.col("similarity") >= similarity)
+
+
+def leaked_items(documents: DataFrame, items: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
+    """(doc_id, item_id, start_word, similarity): each item that a document holds, at its best place.
+
+    ``documents`` needs doc_id and text, ``items`` item_id and text; further
+    columns are ignored. Similarity is that of the bags of ``n``-word runs
+    of the item and of an equally long window: shared runs by all runs.
+    Items and documents without words match nothing. Repeated rows are
+    reported once. The items are few next to the documents; tables made of
+    them are broadcast up to a checked number of rows.
+    """
+    return _places(documents, items, n, similarity).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best")).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("start_word"), "best.similarity")
 
 
+def without_items(documents: DataFrame, items: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``documents`` that hold none of the items. Others with the same doc_id as one that does, or also without any, stay."""
+    leaked = _places(documents, items, n, similarity).select(
+        F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_hash")).distinct()
+    same = documents["doc_id"].eqNullSafe(F.col("leaked_id")) & (F.xxhash64(documents["text"]) == F.col("leaked_hash"))
+    return documents.join(leaked, same, "left_anti")
+
+
 def documents_with_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents hold, word for word or nearly so."""
     return leaked_items(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
