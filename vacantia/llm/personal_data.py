@@ -32,9 +32,16 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
-#: A word that may be a credential: an optional name and sign, then a value with a digit.
-CREDENTIAL = r"(?<![^\s\"'(,;])(?:[A-Za-z_]{2,24}[=:])?(?=[^\s\"',;]{0,64}[0-9])[A-Za-z0-9_./+-]{6,200}+"
 CREDENTIAL_WORDS = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "auth", "credential", "passphrase")
+_NAMES = "|".join(CREDENTIAL_WORDS)
+_NAMED = rf"(?:{_NAMES})[=:]"
+_SOLID, _OPENING = r"[^\s\"']", r"[(\[{<,;]"
+#: A run up to white space or a quote that may be a credential: one with a credential word and sign in it or before its quote,
+#: or an optional name and sign and a value with a digit. Starts are tied to the edge of the run, after a few opening marks.
+CREDENTIAL = (
+    rf"(?<![^\s\"'(\[{{<,;])(?:(?<!{_SOLID})(?!{_OPENING}{{1,8}}(?!{_OPENING}))|(?<=(?:^|[\s\"']){_OPENING}{{1,8}})(?!{_OPENING}))"
+    rf"(?:(?=[^\s\"'=:]*+[=:])(?={_SOLID}*?(?i:{_NAMED}){_SOLID}){_SOLID}++|(?<=[\"'])(?<=(?i:{_NAMES})[\"']?\s?[=:]\s?[\"']){_SOLID}++"
+    rf"|(?:[A-Za-z_]{{2,24}}[=:])?+(?={_SOLID}*[0-9]){_SOLID}{{6,}}+)")
 LABELERS = ("pattern", "words", "context", "shape")
 THRESHOLD = 0.5
 _CONTEXT = 24
@@ -84,33 +91,32 @@ def pattern_spans(text: Column) -> Column:
 
 
 def _candidates(text: Column, base: Column) -> Column:
-    """Words that may be credentials, outside the spans in ``base``, each with its votes and features.
+    """Words that may be credentials, each with its votes and features.
 
+    One that overlaps a span in ``base`` counts only if a credential word names it.
     Votes are 1 for, 0 against, null for no opinion.
     """
-    names = "|".join(CREDENTIAL_WORDS)
-
     def describe(x: Column) -> Column:
         low = F.lower(x["found"])
         value = F.regexp_replace(x["found"], "^[A-Za-z_]{2,24}[=:]", "")
         before = F.lower(F.substring(text, F.greatest(x["start"] - (_CONTEXT - 1), F.lit(1)), F.least(x["start"], F.lit(_CONTEXT))))
         mixed = value.rlike("[A-Za-z]") & value.rlike("[0-9]")
-        named = low.rlike(f"({names})[=:]")
-        plain = value.rlike(r"^[0-9./:-]+$")
+        named = low.rlike(_NAMED)
+        plain = ~value.rlike(r"\p{L}")
         shares = F.length(F.regexp_replace(value, "[^0-9]", "")) / F.greatest(F.length(value), F.lit(1))
         return F.struct(
             x["start"].alias("start"), x["end"].alias("end"),
             F.array(F.when(value.rlike("^[A-Za-z0-9+/_-]{12,}$") & mixed, 1).otherwise(0),
                     F.when(named, 1).when(~x["found"].rlike("[=:]"), 0),
-                    F.when(before.rlike(f"({names}|login|key)\\W*$"), 1).when(low.rlike("^[a-z_]+[=:]"), 1).otherwise(0),
+                    F.when(before.rlike(f"({_NAMES}|login|key)\\W*$"), 1).when(low.rlike("^[a-z_]+[=:]"), 1).otherwise(0),
                     F.when(plain, 0).when(F.length(value) >= 12, 1)).alias("votes"),
             F.array(named.cast("int"), mixed.cast("int"), plain.cast("int"), x["found"].rlike("[=:]").cast("int"),
                     F.least(F.length(value) / 6, F.lit(4)).cast("int"), F.least(shares * 4, F.lit(3)).cast("int"),
-                    before.rlike(f"({names}|login|key)\\W*$").cast("int")).alias("features"))
+                    before.rlike(f"({_NAMES}|login|key)\\W*$").cast("int")).alias("features"))
 
     apart = F.filter(matches(text, CREDENTIAL), lambda x: ~F.exists(
-        base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-    return F.when(text.rlike("[0-9]"), F.transform(apart, describe))
+        base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])) | F.lower(x["found"]).rlike(_NAMED))
+    return F.when(text.rlike(rf"[0-9]|(?i:{_NAMES})[\"']?\s?[=:]"), F.transform(apart, describe))
 
 
 def labeler_reliability(votes: list[tuple[tuple, int]], rounds: int = 200) -> tuple[float, list[tuple[float, float]]]:
