@@ -27,6 +27,8 @@ THRESHOLD = 0.3
 NEIGHBOURS = 15
 DIMENSIONS = 48
 BLOCK = 512
+#: Words among which repeats are counted; one length for all texts, as longer runs of words repeat more.
+WINDOW = 200
 
 # Character classes: space, lower, upper, digit, beyond ASCII, and marks by themselves.
 _CLASS = np.full(256, 4, np.int64)
@@ -43,6 +45,14 @@ _WORDS = 1024
 TERMS = _PATTERNS + _WORDS + 8
 
 
+def repeated_share(words: np.ndarray) -> float:
+    """Share of words that repeat another of their window, over all consecutive windows; the last one ends with the text."""
+    size = min(len(words), WINDOW)
+    starts = np.minimum(np.arange(0, len(words), size), len(words) - size)
+    windows = np.sort(words[starts[:, None] + np.arange(size)], axis=1)
+    return np.count_nonzero(windows[:, 1:] == windows[:, :-1]) / windows.size
+
+
 def term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     """Share of each term in each text, damped. The last terms count repeats of the word just before, and of any word."""
     for text, words in zip(texts, word_hashes(texts), strict=True):
@@ -55,8 +65,7 @@ def term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
         if len(words):
             out[_PATTERNS:_PATTERNS + _WORDS] = np.bincount((words >> np.uint64(54)).astype(np.int64), minlength=_WORDS) / len(words)
             again = np.mean(words[1:] == words[:-1]) if len(words) > 1 else 0
-            seen = 1 - len(np.unique(words[:200])) / len(words[:200])
-            out[-8:-4], out[-4:] = again, seen
+            out[-8:-4], out[-4:] = again, repeated_share(words)
         yield np.sqrt(out)
 
 
