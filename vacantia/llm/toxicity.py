@@ -146,7 +146,8 @@ class ToxicityModel:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a bounded number of labelled documents outside the held-out fold."""
-    return ToxicityModel(training_rows(documents, labels, "toxic", FOLDS, HELD_OUT, TRAINING_ROWS))
+    rows = training_rows(documents, labels, "toxic", FOLDS, HELD_OUT, TRAINING_ROWS)
+    return ToxicityModel(written(rows, "toxicity-labelled"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
