@@ -5,6 +5,15 @@ reach the threshold must then share a token among the first few of each.
 That holds for any order, so a candidate pair has to pass under several
 orders before its texts are fetched and compared exactly.
 
+Texts don't travel to be filtered. Each set has a sketch: its first tokens
+under the further orders, shortened, and a bit map in which every token flips
+one bit. Two maps differ in at most as many bits as the sets do in tokens,
+so no pair above the threshold is lost. Documents that share a first token
+are laid in blocks, and of each block's candidates a tree of the closest ones
+is compared by text. Where all of a tree's links hold, its documents are one
+class whatever the other pairs are; where one fails, all pairs of that tree
+are compared.
+
 Each order puts tokens that many documents share last, so that a common
 passage brings no two documents together. Which tokens those are only
 steers the cost; no result depends on it.
@@ -23,20 +32,23 @@ from pyspark.sql import functions as F
 from vacantia.llm.components import connected_components
 from vacantia.llm.tables import read, written
 from vacantia.llm.words import distinct, run_hashes, word_hashes
+from vacantia.operators.joins import bounded_broadcast
 
 #: A token counts as common when one document in this many holds it, in some part of the table.
 COMMON_SHARE = 5_000
 #: Common tokens ranked one by one; the most frequent ones win. Bounds the broadcast (16 bytes each).
 COMMON_MAX = 500_000
 #: Documents of a block; one task compares two blocks at most.
-BLOCK = 128
+BLOCK = 512
+#: Times that a gathering of more than one block is dealt into blocks, each time anew.
+DEALS = 2
 ORDERS = 3
 #: Times that a gathering of documents is joined with those next to it before it is cut into blocks.
 GATHERINGS = 1
 #: An odd factor for each order.
 _SEEDS = np.array([1, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5], np.uint64)
 
-_SIGNATURE = "doc_id long, text_hash long, n_shingles long, set_id long, prefix array<long>"
+_SIGNATURE = "doc_id long, text_hash long, n_shingles long, set_id long, prefix array<long>, bits binary, others array<binary>"
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -72,10 +84,16 @@ def common_tokens(documents: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]
     documents hold, so none that is common overall goes unseen, and the
     report is at most ``COMMON_SHARE`` sets long.
     """
-    found = (documents.select(F.col("text").cast("binary").alias("text"))
-             .mapInArrow(_common_in_part(n), "token long, held long")
-             .groupBy("token").agg(F.sum("held").alias("held"))
-             .orderBy(F.desc("held"), "token").limit(COMMON_MAX).toPandas().sort_values("token"))
+    counts = written(documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(_common_in_part(n), "token long, held long")
+                     .groupBy("token").agg(F.sum("held").alias("held")), "common")
+    # How many tokens are held by 2, 3, ... documents; beyond a million alike.
+    room, least = COMMON_MAX, 1 << 62
+    for held, tokens in counts.groupBy(F.least("held", F.lit(1_000_000)).alias("held")).count().orderBy(F.desc("held")).collect():
+        room -= tokens
+        if room < 0:
+            break
+        least = held
+    found = counts.where(F.col("held") >= least).toPandas()
     tokens = found["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
     return tokens[order], np.log2(found["held"].to_numpy(np.float64)).astype(np.uint64)[order]
@@ -98,18 +116,29 @@ def levels_of(tokens: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.n
     return out
 
 
+def flipped_bits(tokens: np.ndarray) -> np.ndarray:
+    """A map of at least four bits for each token, and a power of two, in which every token flips the bit that it falls on."""
+    size = max(64, 1 << (4 * len(tokens) - 1).bit_length())
+    at = ((tokens * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) & np.uint64(size - 1)
+    return np.packbits((np.bincount(at.astype(np.int64), minlength=size) & 1).astype(np.uint8), bitorder="little").view(np.uint64)
+
+
 def _signatures(common, n: int, percent: int):
+    def signature(tokens: np.ndarray) -> tuple:
+        if not len(tokens):
+            return 0, None, None, None, None
+        levels, size = levels_of(tokens, common.value), prefix_length(len(tokens), percent)
+        first, *others = (ordered_prefix(tokens, levels, size, order) for order in range(ORDERS))
+        return len(tokens), set_id(tokens), first.view(np.int64), flipped_bits(tokens).tobytes(), [
+            (x >> np.uint64(48)).astype(np.uint16).tobytes() for x in others]
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.binary()))
         for batch in batches:
-            sizes, ids, prefixes = [], [], []
-            for tokens in token_sets(batch.column("text"), n):
-                sizes.append(len(tokens))
-                ids.append(set_id(tokens) if len(tokens) else None)
-                prefixes.append(ordered_prefix(tokens, levels_of(tokens, common.value), prefix_length(len(tokens), percent), 0).view(
-                    np.int64) if len(tokens) else None)
+            columns = list(zip(*map(signature, token_sets(batch.column("text"), n)), strict=True)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "set_id", "prefix"])
+                [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "prefix", "bits", "others"])
 
     return sign
 
@@ -130,76 +159,199 @@ class _Overlaps:
         return shared
 
 
-def _links_in(nodes: list[int], sides: list[str], sets: list[np.ndarray], common, percent: int) -> Iterator[tuple[int, int]]:
-    """Linked pairs among one block, or between two."""
-    if len(sets) < 2:
-        return
-    sizes, side, whole = np.array([len(x) for x in sets]), np.array(sides), None
-    orders = [_Overlaps([ordered_prefix(x, levels_of(x, common), prefix_length(len(x), percent), order) for x in sets])
-              for order in range(1, ORDERS)]
-    for i in range(len(sets) - 1):
+def _flips(maps: list[np.ndarray], own: int, later: np.ndarray) -> np.ndarray:
+    """In how many bits the map ``own`` differs from each of the ``later`` ones; larger maps are folded to the smaller size."""
+    out, size = np.zeros(len(later), np.int64), len(maps[own])
+    lengths = np.array([len(maps[j]) for j in later])
+    for length in set(lengths.tolist()):
+        which, shared = np.flatnonzero(lengths == length), min(length, size)
+        mine = np.bitwise_xor.reduce(maps[own].reshape(-1, shared), axis=0)
+        theirs = np.bitwise_xor.reduce(np.stack([maps[j] for j in later[which]]).reshape(len(which), -1, shared), axis=1)
+        out[which] = np.bitwise_count(theirs ^ mine).sum(axis=1, dtype=np.int64)
+    return out
+
+
+def spanning_trees(size: int, edges: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Of the edges (distance, i, j) those that connect as much, short ones first, as (i, j, which tree)."""
+    root = list(range(size))
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = root[root[i]]
+            i = root[i]
+        return i
+
+    kept = []
+    for _, i, j in sorted(edges):
+        a, b = top(i), top(j)
+        if a != b:
+            root[b] = a
+            kept.append((i, j))
+    return [(i, j, top(i)) for i, j in kept]
+
+
+def candidate_trees(rows: list[dict], percent: int) -> list[tuple[int, int, int]]:
+    """Pairs (a, b, tree) of one block, or between two, that connect all candidates; pairs of one class are none."""
+    if len(rows) < 2:
+        return []
+    sizes, side, known = (np.array([r[c] for r in rows]) for c in ("n_shingles", "side", "class"))
+    maps = [np.frombuffer(r["bits"], np.uint64) for r in rows]
+    orders = [_Overlaps([np.frombuffer(r["others"][k], np.uint16) for r in rows]) for k in range(ORDERS - 1)]
+    between, edges = rows[0]["one"] != rows[0]["other"], []
+    for i in range(len(rows) - 1):
         later = sizes[i + 1:]
-        may = 100 * np.minimum(later, sizes[i]) >= percent * np.maximum(later, sizes[i])
-        if len(set(sides)) > 1:
+        may = (100 * np.minimum(later, sizes[i]) >= percent * np.maximum(later, sizes[i])) & (known[i + 1:] != known[i])
+        if between:
             may &= side[i + 1:] != side[i]
+        near = np.flatnonzero(may)
+        if not len(near):
+            continue
+        flips = _flips(maps, i, near + i + 1)
+        # Sets of this similarity differ in at most this share of their tokens.
+        close = flips * (100 + percent) <= (100 - percent) * (later[near] + sizes[i])
+        near, flips = near[close], flips[close]
         for order in orders:
-            if may.any():
-                may &= order.with_later(i) > 0
-        if may.any():
-            whole = whole or _Overlaps(sets)
-            both = whole.with_later(i)
-            for j in np.flatnonzero(may & (100 * both >= percent * (later + sizes[i] - both))):
-                yield nodes[i], nodes[i + 1 + j]
-
-
-def _compare(common, n: int, percent: int):
-    """Links (a, b) within each cell; rows come sorted by cell."""
-    def batch_of(links) -> pa.RecordBatch:
+            if len(near):
+                shared = order.with_later(i)[near] > 0
+                near, flips = near[shared], flips[shared]
+        edges += zip(flips.tolist(), [i] * len(near), (near + i + 1).tolist(), strict=True)
+    return [(rows[i]["node"], rows[j]["node"], tree) for i, j, tree in spanning_trees(len(rows), edges)]
+
+
+def _candidates(percent: int):
+    """Trees of candidates; rows come sorted by the pair of blocks."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, cell = [], None
+
+        def found() -> pa.RecordBatch:
+            a, b, trees = zip(*pairs, strict=True) if (pairs := candidate_trees(rows, percent)) else ((), (), ())
+            return pa.RecordBatch.from_arrays(
+                [pa.array([f"{cell[0]} {cell[1]} {tree}" for tree in trees], pa.string()), pa.array(a, pa.int64()), pa.array(b, pa.int64())],
+                ["tree", "a", "b"])
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if cell != (row["one"], row["other"]):
+                    yield found()
+                    rows, cell = [], (row["one"], row["other"])
+                rows.append(row)
+        yield found()
+
+    return search
+
+
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def _verified(n: int, percent: int):
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = zip(token_sets(batch.column("text_a"), n), token_sets(batch.column("text_b"), n), strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.drop_columns(["text_a", "text_b"]).columns, pa.array([similar(*pair, percent) for pair in sets], pa.bool_())],
+                ["tree", "a", "b", "linked"])
+
+    return verify
+
+
+def _all_pairs(n: int, percent: int):
+    """Links (a, b) that connect all similar documents of each tree; rows come sorted by it."""
+    def links_of(nodes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        edges = []
+        if len(sets) > 1:
+            sizes, overlaps = np.array([len(x) for x in sets]), _Overlaps(sets)
+            for i in range(len(sets) - 1):
+                both = overlaps.with_later(i)
+                edges += [(0, i, i + 1 + j) for j in np.flatnonzero(100 * both >= percent * (sizes[i + 1:] + sizes[i] - both)).tolist()]
+        links = [(nodes[i], nodes[j]) for i, j, _ in spanning_trees(len(sets), edges)]
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, held = None, ([], [], [])
+        nodes, sets, last = [], [], None
         for batch in batches:
-            links = []
-            columns = (batch.column(c).to_pylist() for c in ("one", "other", "node", "side"))
-            for one, other, node, side, tokens in zip(*columns, token_sets(batch.column("text"), n), strict=True):
-                if cell != (one, other):
-                    links += _links_in(*held, common.value, percent)
-                    cell, held = (one, other), ([], [], [])
-                # Another text under the same id, or the same one again, is passed over.
-                if len(tokens) and set_id(tokens) == node and node not in held[0]:
-                    for column, value in zip(held, (node, side, tokens), strict=True):
-                        column.append(value)
-            yield batch_of(links)
-        yield batch_of(list(_links_in(*held, common.value, percent)))
+            for tree, node, tokens in zip(
+                    *(batch.column(c).to_pylist() for c in ("tree", "node")), token_sets(batch.column("text"), n), strict=True):
+                if tree != last:
+                    yield links_of(nodes, sets)
+                    nodes, sets, last = [], [], tree
+                nodes.append(node)
+                sets.append(tokens)
+        yield links_of(nodes, sets)
 
     return compare
 
 
-def _cells(groups: DataFrame) -> DataFrame:
-    """(one, other, node, side): which documents to compare, as pairs of blocks.
+def _together(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.repartition(*keys).sortWithinPartitions(*keys)
 
-    Documents are gathered under the smallest one that they share a prefix
-    token with, and a gathering is cut into blocks. A block is compared with
-    itself; two blocks, in those documents that share a prefix token.
-    """
+
+def _texts_of(nodes: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """(node, text): the text of one document of each set in ``nodes``."""
+    holders = sets.join(nodes, "node").select("node", F.col("held.doc_id").alias("held_id"), F.col("held.text_hash").alias("held_hash"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("held_id")) & (F.col("text_hash") == F.col("held_hash"))
+    return written(texts.join(bounded_broadcast(written(holders, "holders")), same).select("node", "text").dropDuplicates(["node"]), "texts")
+
+
+def _links(cells: DataFrame, sets: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each cell (one, other, node, side, class)."""
+    sketched = cells.join(sets.select("node", "n_shingles", "bits", "others"), "node")
+    pairs = written(_together(sketched, "one", "other").mapInArrow(_candidates(percent), "tree string, a long, b long"), "candidates")
+    ends = F.explode(F.array("a", "b")).alias("node")
+    texts = _texts_of(pairs.select(ends).distinct(), sets, documents)
+    sides = [texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
+    checked = written(pairs.join(sides[0], "a").join(sides[1], "b").select("tree", "a", "b", "text_a", "text_b").mapInArrow(
+        _verified(n, percent), "tree string, a long, b long, linked boolean"), "checked")
+    unsure = checked.join(checked.where("not linked").select("tree").distinct(), "tree", "left_semi").select("tree", ends).distinct()
+    rest = _together(unsure.join(texts, "node").select("tree", "node", "text"), "tree").mapInArrow(_all_pairs(n, percent), "a long, b long")
+    return written(checked.where("linked").select("a", "b").union(rest), "links")
+
+
+def _blocks(groups: DataFrame) -> DataFrame:
+    """(node, block, deal, size): documents gathered under the smallest one that they share a first token with, in blocks."""
     gathered = groups.groupBy("node").agg(F.min("centre").alias("centre"))
     for _ in range(GATHERINGS):
         least = F.min("centre").over(Window.partitionBy("token")).alias("centre")
         gathered = groups.select("token", "node").join(gathered, "node").select("node", least).groupBy("node").agg(
             F.min("centre").alias("centre"))
-    sizes = gathered.groupBy("centre").agg(F.count("*").alias("size"))
-    piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
-    blocks = written(gathered.join(sizes, "centre").select(
-        "node", F.concat_ws("/", "centre", piece).alias("block"), "size"), "blocks")
-    placed = groups.select("token", "node").join(blocks.select("node", "block"), "node").withColumn(
-        "mixed", F.min("block").over(Window.partitionBy("token")) < F.max("block").over(Window.partitionBy("token")))
-    mixed = placed.where("mixed").select("token", "node", "block")
-    meeting = mixed.join(mixed.select("token", F.col("block").alias("met")).distinct(), "token").where("block != met").select(
-        F.least("block", "met").alias("one"), F.greatest("block", "met").alias("other"), "node", F.col("block").alias("side"))
-    alone = blocks.where("size > 1").select(F.col("block").alias("one"), F.col("block").alias("other"), "node", F.col("block").alias("side"))
-    return meeting.distinct().union(alone)
+    sizes = gathered.groupBy("centre").agg(F.count("*").alias("size")).where("size > 1")
+    deals = F.explode(F.sequence(F.lit(0), F.when(F.col("size") > BLOCK, DEALS - 1).otherwise(0))).alias("deal")
+    piece = F.pmod(F.xxhash64("node", "deal"), F.ceil(F.col("size") / BLOCK))
+    return gathered.join(sizes, "centre", "left").select("node", "centre", F.coalesce("size", F.lit(1)).alias("size")).select("*", deals).select(
+        "node", F.concat_ws("/", "centre", "deal", piece).alias("block"), "deal", "size")
+
+
+def _shared_tokens(signed: DataFrame, percent: int) -> DataFrame:
+    """(token, node, n_shingles, centre): first tokens of each set that another set of like size has too.
+
+    In the order of size, a set's nearest neighbour tells whether any is close enough.
+    """
+    heads = signed.select(F.explode("prefix").alias("token"), F.col("set_id").alias("node"), "n_shingles").repartition("token").distinct()
+    token = Window.partitionBy("token")
+    by_size = token.orderBy("n_shingles")
+    size, smaller, larger = F.col("n_shingles"), F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
+    alike = (100 * smaller >= percent * size) | (100 * size >= percent * larger)
+    return heads.select("*", F.coalesce(alike, F.lit(False)).alias("alike")).where("alike").select(
+        "token", "node", "n_shingles", F.min("node").over(token).alias("centre"))
+
+
+def _meetings(groups: DataFrame, blocks: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Cells of two blocks, with the documents that share a first token but neither a block nor, so far, a class."""
+    classes = blocks.where("deal = 0").join(roots.withColumnRenamed("root", "class"), "node", "left").select(
+        "node", "block", F.coalesce("class", "node").alias("class"))
+    shared = Window.partitionBy("token")
+    mixed = groups.select("token", "node", "n_shingles").join(classes, "node").withColumn(
+        "apart", (F.min("block").over(shared) < F.max("block").over(shared)) & (F.min("class").over(shared) < F.max("class").over(shared)))
+    mixed = mixed.where("apart").drop("apart")
+    met = mixed.groupBy("token", F.col("block").alias("met")).agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    size = F.col("n_shingles")
+    return mixed.join(met, "token").where("block != met and not (class = low and class = high)").where(
+        (100 * F.col("most") >= percent * size) & (100 * size >= percent * F.col("least"))).select(
+        F.least("block", "met").alias("one"), F.greatest("block", "met").alias("other"), "node", F.col("block").alias("side"), "class").distinct()
 
 
 def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -214,10 +366,10 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     null, empty or blank text has no runs and links with nothing; a text of
     fewer than ``n`` words counts as one run. Null ids are kept.
 
-    Equal sets are one node from the start. Documents that share a prefix
-    token are compared block by block, so a group of copies costs texts in
-    proportion to its size and the number of its blocks, and no row is ever
-    made for a mere pair.
+    Equal sets are one node from the start. Blocks are first compared within
+    themselves. Two blocks then meet only in documents that share a first
+    token and aren't in one class yet, which leaves little of a large group
+    of copies.
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
@@ -225,16 +377,20 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     signed = written(
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
         .mapInArrow(_signatures(common, n, percent), _SIGNATURE), "signatures")
-    carriers = signed.where("set_id is not null").groupBy(F.col("set_id").alias("node")).agg(F.min("doc_id").alias("carrier"))
-    heads = signed.select(F.explode("prefix").alias("token"), F.col("set_id").alias("node"))
-    sharing = Window.partitionBy("token")
-    groups = written(heads.select("*", F.min("node").over(sharing).alias("centre"), F.max("node").over(sharing).alias("last"))
-                     .where("centre < last").select("token", "node", "centre").distinct(), "groups")
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    rows = _cells(groups).join(carriers, "node").join(texts, F.col("carrier").eqNullSafe(F.col("doc_id")))
-    links = written(rows.select("one", "other", "node", "side", "text").repartition("one", "other")
-                    .sortWithinPartitions("one", "other").mapInArrow(_compare(common, n, percent), "a long, b long"), "links")
-    roots = connected_components(links)
+    groups = written(_shared_tokens(signed, percent), "groups")
+    blocks = written(_blocks(groups), "blocks")
+    own = F.struct("doc_id", "text_hash")
+    sets = written(
+        signed.where("set_id is not null").groupBy(F.col("set_id").alias("node")).agg(
+            F.min(own).alias("held"), *(F.first(c).alias(c) for c in ("n_shingles", "bits", "others")))
+        .join(groups.select("node").distinct(), "node", "left_semi"), "sets")
+    alone = blocks.where("size > 1").select(F.col("block").alias("one"), F.col("block").alias("other"), "node", F.col("block").alias("side"), F.col("node").alias("class"))
+    roots = connected_components(_links(alone, sets, documents, n, percent))
+    meetings = written(_meetings(groups, blocks, roots, percent), "meetings")
+    if not meetings.isEmpty():
+        more = _links(meetings, sets, documents, n, percent)
+        if not more.isEmpty():
+            roots = connected_components(more.union(roots))
 
     own = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")
     by_set = signed.where("set_id is not null").groupBy("set_id").agg(F.min(own).alias("least"))
