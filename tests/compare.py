@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("owners", "deaths", "communes", "parcels", "parcel_accounts", "premises", "lots")
+TABLES = ("owners", "deaths", "communes", "parcels", "parcel_accounts", "premises", "lots", "link_checks")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -18,13 +18,17 @@ from vacantia.functions.dates import ZERO_PARTS_FIRST
 from vacantia.operators import linkage as lk
 from vacantia.operators import owners as ow
 from vacantia.plans import layers as ly
+from vacantia.plans import link_checks as lc
 from vacantia.plans import linkage_reports as lr
+from vacantia.plans import missed_deaths as md
+from vacantia.plans import parcel_clusters as pc
 from vacantia.plans import cadastre as cd
 from vacantia.plans import clusters as cl
 from vacantia.plans import owner_profiles as op
 from vacantia.plans import refresh as rf
 from vacantia.plans import register as rg
 from vacantia.plans import scoring as sc
+from vacantia.plans import successions as su
 from vacantia.sources.sinks import VersionedTable, read_layer, write_layer, write_quarantine
 from vacantia.sources.readers import conform_profile, read_table, table_path
 
@@ -301,6 +305,56 @@ def approx_deceased_accounts_by_department(
     return ly.approx_deceased_accounts_by_department(premises, owners, deaths, as_of)
 
 
+def deceased_parcel_clusters(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, max_gap: float = 50.0
+) -> DataFrame:
+    """Groups of parcels of deceased sole owners that lie within ``max_gap`` metres of each other, chains included."""
+    parcel_accounts, parcels, owners, deaths, communes = _t(
+        spark, tables_dir, "parcel_accounts", "parcels", "owners", "deaths", "communes"
+    )
+    accounts = ly.matched_accounts(owners, deaths, as_of)
+    return pc.parcel_clusters(ly.parcel_layer_rows(parcel_accounts, parcels, accounts, communes, extra=("id_dnupro",)), max_gap)
+
+
+# ---------------------------------------------------- near matches, heirs, checks
+
+
+def missed_death_candidates(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, min_age: int = 100
+) -> DataFrame:
+    """Register records that differ from a very old, unmatched owner in one letter or one part of the birth date."""
+    owners, deaths = _t(spark, tables_dir, "owners", "deaths")
+    return md.missed_death_candidates(owners, deaths, as_of, min_age)
+
+
+def heir_candidates(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Living owners who share a deceased sole owner's surname and a municipality: first contacts for a succession."""
+    return su.heir_candidates(*_t(spark, tables_dir, "owners", "deaths", "parcel_accounts", "premises"), as_of)
+
+
+def ended_usufructs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts still shown as split though all usufruct holders have died."""
+    return su.ended_usufructs(*_t(spark, tables_dir, "owners", "deaths", "parcel_accounts", "premises"))
+
+
+def deceased_joint_property(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, output_path: str | None = None
+) -> DataFrame:
+    """Parcels and lots of joint accounts whose owners have all died; written as a table when ``output_path`` is given."""
+    tables = _t(spark, tables_dir, "owners", "deaths", "parcel_accounts", "parcels", "premises", "lots", "communes")
+    return _layer(spark, su.deceased_joint_property(*tables, as_of), output_path)
+
+
+def match_confidence_labels(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Owner-to-death links that clerks have judged to be the same person or a namesake."""
+    return lc.match_confidence_labels(*_t(spark, tables_dir, "owners", "deaths", "link_checks"), as_of)
+
+
+def match_confidence_precision(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Precision and recall of the match model on checked links, to choose a score to trust."""
+    return lc.match_confidence_precision(*_t(spark, tables_dir, "owners", "deaths", "link_checks"), as_of)
+
+
 # ------------------------------------------------------------ register audits
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +22,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def meeting_parts(rows: DataFrame, keys: Sequence[str], row_id: str, part_rows: int) -> DataFrame:
+    """Lay out ``rows`` so that every two rows with equal keys meet, in parts of about ``2 * part_rows`` rows at most.
+
+    Adds ``low`` and ``high``, the numbers of the two parts that meet; group by
+    the keys and both. Keys with a single row are dropped, as it has nothing
+    to meet. ``row_id`` deals rows to parts.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    parts = F.ceil(F.col("_rows") / part_rows).cast("int")
+    own = rows.join(sizes, list(keys)).withColumn("_parts", parts).withColumn("_own", F.pmod(F.xxhash64(row_id), F.col("_parts")).cast("int"))
+    met = own.withColumn("_met", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return met.select(*rows.columns, F.least("_own", "_met").alias("low"), F.greatest("_own", "_met").alias("high"))

@@ -22,6 +22,7 @@ posterior chance that owner and record are the same person.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -47,13 +48,13 @@ def _agree(a: Column, b: Column) -> Column:
     return F.when(a.isNull() | b.isNull(), F.lit(None)).when(a == b, 1).otherwise(0).cast("int")
 
 
-def link_features(owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFrame:
-    """Links between sole owners and register rows, with their comparison vector."""
+def link_features(owners: DataFrame, deaths: DataFrame, as_of: date, carry: Sequence[str] = ()) -> DataFrame:
+    """Links between sole owners and register rows, with their comparison vector and further register columns in ``carry``."""
     sole = sole_owners(owners, as_of, columns=("dnomlp", "dprnlp", "jdatnss", "dqualp", "dldnss"))
     links = link_owners_to_deaths(
         sole, deaths,
         owner_carry=("id_dnupro", "age", "dnomlp", "dprnlp", "dqualp", "dldnss"),
-        death_carry=(*DEATH_RECORD, "sexe", "lieu_naissance"),
+        death_carry=(*DEATH_RECORD, "sexe", "lieu_naissance", *carry),
         block_owners=owners,
     )
     record = F.struct(*[F.col(c) for c in DEATH_RECORD])
@@ -62,7 +63,7 @@ def link_features(owners: DataFrame, deaths: DataFrame, as_of: date) -> DataFram
     owner_place = F.split(F.trim(F.col("dldnss")), " ").getItem(0)
     with_claims = links.withColumn("_rec", record).join(claims, "_rec")
     return with_claims.select(
-        "id_dnupro", "age", *DEATH_RECORD,
+        "id_dnupro", "age", *DEATH_RECORD, *carry,
         _agree(normalise("nom"), normalise("dnomlp")).alias("same_surname"),
         _agree(normalise("prenom"), normalise("dprnlp")).alias("same_given"),
         _agree(_first_token(normalise("prenom")), _first_token(normalise("dprnlp"))).alias("same_first_given"),

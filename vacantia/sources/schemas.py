@@ -41,6 +41,10 @@ PREMISES = _schema(
     ("hlmsem", S), ("jdatat", S),
 )
 LOTS = _schema(("id_local", S), ("klot", S), ("dnulot", S), ("dnumql", L), ("ddenql", L))
+LINK_CHECKS = _schema(
+    ("id_dnupro", S), ("nom", S), ("prenom", S), ("date_naissance", S), ("lieu_deces", S), ("num_acte", S), ("verdict", S),
+    ("checked_at", T.TimestampType()),
+)
 
 SCHEMAS: dict[str, T.StructType] = {
     "owners": OWNERS,
@@ -50,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "parcel_accounts": PARCEL_ACCOUNTS,
     "premises": PREMISES,
     "lots": LOTS,
+    "link_checks": LINK_CHECKS,
 }
 
 REQUIRED: dict[str, tuple[str, ...]] = {
@@ -62,4 +67,5 @@ REQUIRED: dict[str, tuple[str, ...]] = {
         "id_local", "id_par", "id_dnupro", "id_com", "ccodep", "dteloc", "cconlc", "dnvoiri", "dindic", "dvoilib",
     ),
     "lots": ("id_local", "klot", "dnulot"),
+    "link_checks": ("id_dnupro", "nom", "date_naissance", "verdict", "checked_at"),
 }
