@@ -81,12 +81,12 @@ def test_delivery_stream_equals_batch(spark, tables, deliveries, tmp_path):
 
 def test_register_merge_ignores_replayed_delivery(spark, tables, deliveries, tmp_path):
     folder, names = deliveries
-    landing = str(tmp_path / "landing")
-    land(folder, landing, names)
+    landing = str(tmp_path / "landing*")
+    land(folder, str(tmp_path / "landing"), names)
     table, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
     st.death_register_stream(spark, landing, table, ckpt, files_per_batch=60)
-    replay = os.path.join(landing, "zz-replayed-" + names[3])
-    shutil.copyfile(os.path.join(folder, names[3]), replay)
+    # A delivery that is sent again keeps its file name.
+    land(folder, str(tmp_path / "landing-again"), names[3:4])
     out = st.death_register_stream(spark, landing, table, ckpt, files_per_batch=60)
     assert rows(out) == rows(latest_versions(tables["deaths"]))
 

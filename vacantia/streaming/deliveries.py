@@ -248,35 +248,31 @@ def death_register_stream(
 ) -> DataFrame:
     """Merge deliveries into one register holding the latest version of each record.
 
-    Beside each register version the table keeps, for every file merged so
-    far, how many rows it held of a delivery and a checksum over them. A file
-    with the same content is a repetition and is skipped, in the same batch
-    or later; a delivery split over several files is merged whole. A batch
-    interrupted between the two writes is redone from the previous committed
-    state.
+    Beside each register version the table keeps the names of all files merged
+    so far. A file of the same name is a repetition, whatever folder it comes
+    from, and is skipped, in the same batch or later. Files of different names
+    all count, even with equal rows, so a delivery split over several files
+    is merged whole. A batch interrupted between the two writes is redone from
+    the previous committed state.
     """
     root = table_path.rstrip("/")
     register = VersionedTable(spark, f"{root}/register", RECORD_KEY)
-    merged = VersionedTable(spark, f"{root}/_deliveries", ("rows", "content"))
+    merged = VersionedTable(spark, f"{root}/_files", ("name",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if register.has_version(batch_id):
             return
         before = register.latest_before(batch_id)
         seen_before = merged.latest_before(batch_id)
-        columns = [c for c in batch.columns if c != "_file"]
-        rows = batch.withColumn("_part", F.xxhash64("_file", "source_file"))
-        parts = rows.groupBy("_part").agg(
-            F.count(F.lit(1)).alias("rows"), F.sum(F.shiftright(F.xxhash64(*columns), 24)).alias("content"))
-        new = parts.groupBy("rows", "content").agg(F.min("_part").alias("_part"))
+        new = batch.select("_file", F.regexp_extract("_file", "[^/]+$", 0).alias("name")).groupBy("name").agg(F.min("_file").alias("_file"))
         if seen_before is not None:
-            new = new.join(merged.read(seen_before), ["rows", "content"], "left_anti")
-        versions = rows.join(new, "_part", "left_semi").groupBy(*RECORD_KEY, "received_at", "date_deces").agg(
+            new = new.join(merged.read(seen_before), "name", "left_anti")
+        versions = batch.join(new, "_file", "left_semi").groupBy(*RECORD_KEY, "received_at", "date_deces").agg(
             F.count(F.lit(1)).alias("_n"), F.min(F.struct(*TIE_BREAK)).alias("_tie")
         )
         if before is not None:
             versions = same_versions_once(register_as_versions(register.read(before)).unionByName(versions))
-        known = new.select("rows", "content")
+        known = new.select("name")
         if seen_before is not None:
             known = merged.read(seen_before).unionByName(known)
         merged.commit(known, batch_id)
