@@ -98,3 +98,24 @@ def test_a_third_of_rows_on_one_birth_date(spark, small_dir):
     assert [str(x) for x in hot] == ["1950-06-15"]
     auto = linkage.join_keys(o, d, method="auto", hot_pairs=1_000).select(*linkage.LINK_COLUMNS)
     assert rows(auto) == rows(death_links(sole, deaths, method="birth"))
+
+
+def test_one_surname_on_one_day_is_several_tasks(spark):
+    """Made-up people who all share a birth date and a surname."""
+    from vacantia.operators import linkage
+    people = spark.range(300)
+    owners = people.selectExpr("string(id) AS id_dnupro", "'MARTIN' AS dnomlp", "concat('P', id % 40) AS dprnlp", "'01/01/1920' AS jdatnss")
+    deaths = people.selectExpr("'MARTIN' AS nom", "concat('P', id % 40) AS prenom", "'1920-01-01' AS date_naissance", "string(id) AS date_deces")
+    o, d = linkage.owner_keys(owners, ("id_dnupro",)), linkage.death_keys(deaths, ("date_deces",))
+    columns = ("id_dnupro", "date_deces")
+    expected = rows(linkage.join_keys(o, d, method="birth").select(*columns))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = {}
+        for part_rows in (1_000, 60):
+            linked = linkage.join_keys(o, d, hot_pairs=1_000, part_rows=part_rows).select(*columns, F.spark_partition_id().alias("task")).collect()
+            assert Counter(tuple(r)[:2] for r in linked) == expected
+            tasks[part_rows] = len({r.task for r in linked})
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert tasks[1_000] == 1 and tasks[60] >= 4

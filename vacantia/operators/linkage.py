@@ -52,6 +52,9 @@ METHOD_GRAM = "gram"
 METHOD_BIRTH = "birth"
 # A birth-date block testing more name pairs than this is split by trigram.
 HOT_BLOCK_PAIRS = 250_000
+# Rows of a hot date, on either side, for each further part that the date is divided into. One surname trigram
+# holds perhaps a twentieth of them, so a task tests some 25 million pairs at most.
+HOT_PART_ROWS = 100_000
 # Block key of owners and register rows that are not split by trigram.
 WHOLE_BLOCK = ""
 
@@ -183,8 +186,32 @@ def _keyed_join(owners_k: DataFrame, deaths_k: DataFrame) -> DataFrame:
         & (F.col("_o_key") == F.col("_d_key"))
         & (F.col("_o_key2") == F.col("_d_key2"))
     )
+    if "_o_row" in owners_k.columns:
+        cond = cond & (F.col("_o_row") == F.col("_d_row")) & (F.col("_o_column") == F.col("_d_column"))
     joined = owners_k.join(deaths_k, cond).where(_names_link())
-    return joined.drop("_o_key", "_d_key", "_o_key2", "_d_key2", "_o_hot", "_d_hot", "_o_sn_pat", "_o_gn_pat")
+    return joined.drop("_o_key", "_d_key", "_o_key2", "_d_key2", "_o_hot", "_d_hot", "_o_sn_pat", "_o_gn_pat",
+                       "_o_row", "_d_row", "_o_column", "_d_column")
+
+
+def _marked_hot(side: DataFrame, hot: DataFrame, prefix: str, part_rows: int) -> DataFrame:
+    """Mark rows on hot dates and give each its cells in the date's grid.
+
+    The grid has a row for each part of the owners and a column for each part
+    of the deaths. An owner keeps to one row and goes to all its columns, a
+    death record keeps to one column and goes to all its rows, so every pair
+    meets in exactly one cell.
+    """
+    rows, columns = (F.ceil(F.col(n) / part_rows).cast("int") for n in ("_o_n", "_d_n"))
+    fixed, spread = (rows, columns) if prefix == "_o" else (columns, rows)
+    names = ("_row", "_column") if prefix == "_o" else ("_column", "_row")
+    # The few hot dates carry the copies, so all other rows pass the join as they are.
+    cells = hot.select("_hot_birth", fixed.alias("_fixed"), F.explode(F.sequence(F.lit(0), spread - 1)).alias("_spread"))
+    marked = side.join(F.broadcast(cells), F.col(f"{prefix}_birth") == F.col("_hot_birth"), "left")
+    return marked.select(
+        *side.columns, F.col("_hot_birth").isNotNull().alias(f"{prefix}_hot"),
+        F.when(F.col("_fixed") > 1, F.pmod(F.xxhash64(*side.columns), F.col("_fixed"))).otherwise(0).alias(f"{prefix}{names[0]}"),
+        F.coalesce("_spread", F.lit(0)).alias(f"{prefix}{names[1]}"),
+    )
 
 
 def owner_birth_dates(owners: DataFrame, zero_parts: str = ZERO_PARTS_NULL) -> DataFrame:
@@ -212,13 +239,13 @@ def hot_birth_dates(
     return (
         o.join(d, "_hot_birth")
         .where(F.col("_o_n") * F.col("_d_n") > hot_pairs)
-        .select("_hot_birth")
+        .select("_hot_birth", "_o_n", "_d_n")
     )
 
 
 def join_keys(
     owner_side: DataFrame, death_side: DataFrame, method: str = METHOD_AUTO, hot_pairs: int = HOT_BLOCK_PAIRS,
-    split_given: bool = False, owner_births: DataFrame | None = None,
+    split_given: bool = False, owner_births: DataFrame | None = None, part_rows: int = HOT_PART_ROWS,
 ) -> DataFrame:
     """All linking (owner, death) pairs of two prepared sides, repeats kept.
 
@@ -226,12 +253,12 @@ def join_keys(
     surname trigram; ``auto`` measures each birth-date block and splits only
     the hot ones (more than ``hot_pairs`` candidate pairs), so ordinary dates
     keep the cheaper plan and a date shared by a large part of the register
-    becomes many smaller keys. With ``split_given``, surname blocks on hot
-    dates that are still hot are split once more by given-name trigram; this
-    costs an extra statistics pass and pays off only when one (date,
-    trigram) block is itself enormous (adaptive skew-join handling already
-    spreads such a block over several tasks). Every path finds each linking
-    pair once.
+    becomes many smaller keys. A date with more than ``part_rows`` owners or
+    deaths is also divided into a grid (see ``_marked_hot``), so that one
+    common surname on it isn't one task. With ``split_given``, surname blocks
+    on hot dates that are still hot are split once more by given-name
+    trigram, at the cost of an extra statistics pass. Every path finds each
+    linking pair once.
     """
     if method == METHOD_BIRTH:
         return _keyed_join(*_second_level(*_first_level(owner_side, death_side, None, None), None))
@@ -242,13 +269,8 @@ def join_keys(
     # At most one row per calendar day with a four-digit year (under 3.3
     # million dates, whatever the data), in practice only the few hot dates:
     # a proven bound, so it is broadcast without a runtime count.
-    hot = F.broadcast(hot_birth_dates(owner_side, death_side, hot_pairs, owner_births))
-    o = owner_side.join(hot.withColumnRenamed("_hot_birth", "_o_hot_birth"),
-                        F.col("_o_birth") == F.col("_o_hot_birth"), "left")
-    o = o.withColumn("_o_hot", F.col("_o_hot_birth").isNotNull()).drop("_o_hot_birth")
-    d = death_side.join(hot.withColumnRenamed("_hot_birth", "_d_hot_birth"),
-                        F.col("_d_birth") == F.col("_d_hot_birth"), "left")
-    d = d.withColumn("_d_hot", F.col("_d_hot_birth").isNotNull()).drop("_d_hot_birth")
+    hot = hot_birth_dates(owner_side, death_side, hot_pairs, owner_births)
+    o, d = (_marked_hot(side, hot, prefix, part_rows) for side, prefix in ((owner_side, "_o"), (death_side, "_d")))
     owners_k, deaths_k = _first_level(o, d, F.col("_o_hot"), F.col("_d_hot"))
     # Blocks on hot dates that a surname trigram does not shrink enough are
     # split again by given-name trigram. Their list is small and joined
