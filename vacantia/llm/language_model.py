@@ -7,8 +7,8 @@ often the first word occurred. Its weights come from expectation-
 maximisation on a part of the training documents that is left out of the
 counts for that purpose.
 
-The counts are too many for one machine. Each part of the table (a block)
-sends its distinct words and pairs, sorted by hash, to where each range of
+The counts are too many for one machine. Each block of texts, a part of the
+table or a share of a large one, sends its distinct words and pairs, sorted by hash, to where each range of
 hashes is counted, and gets the corpus counts of its own ones back. Words
 and pairs that occur nowhere else, by far the most, need no answer.
 """
@@ -32,6 +32,8 @@ HELD_OUT = 2
 TUNING = 3
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 BUCKETS = 24
+#: Text that is counted or scored at once, in bytes (about).
+BLOCK_BYTES = 16 << 20
 #: Quarter powers of two, in which the tuning part reports probabilities.
 _STEPS = 4
 
@@ -55,32 +57,34 @@ def tokens_and_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tokens, mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
+def _cells(block: int, texts: list[np.ndarray], folds: list[int], parts: int) -> Iterator[pa.RecordBatch]:
+    """The distinct tokens of one block, then its pairs, with their uses, cut by ranges of hashes."""
+    where = np.repeat(folds, [len(words) + 1 for words in texts])
+    for pairs in (False, True):
+        keys, at = np.unique(np.concatenate([tokens_and_pairs(words)[pairs] for words in texts]), return_inverse=True)
+        counts = [np.bincount(at, part, len(keys)).astype(np.int32) for part in (
+            (where != HELD_OUT) & (where != TUNING), where == TUNING, where == HELD_OUT)]
+        ends = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts))
+        split = [np.split(x, ends) for x in (keys, *counts)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(parts), pa.int32()), pa.array([block] * parts, pa.int32()), pa.array([pairs] * parts),
+             pa.array(map(packed, split[0]), pa.binary()), pa.array(map(packed, split[1]), pa.binary()),
+             pa.array(map(packed, split[2]), pa.binary()),
+             pa.array([(x > 0).tobytes() for x in split[3]], pa.binary())],
+            ["part", "block", "pairs", "keys", "rest", "tuned", "held"])
+
+
 def _counted(parts: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: tuple[list, list] = ([], [])
-        folds, block = [], None
+        blocks: dict[int, tuple[list, list]] = {}
         for batch in batches:
-            for words, where in zip(word_hashes(batch.column("text")), batch.column("fold").to_pylist(), strict=True):
-                for kind, hashes in zip(found, tokens_and_pairs(words), strict=True):
-                    kind.append(hashes)
-                folds.append((where, len(words) + 1))
-            block = batch.column("block")[0].as_py() if batch.num_rows else block
-        if not folds:
-            return
-        where = np.repeat(*np.array(folds).T)
-        for pairs, hashes in enumerate(found):
-            keys, at = np.unique(np.concatenate(hashes), return_inverse=True)
-            hashes.clear()
-            counts = [np.bincount(at, part, len(keys)).astype(np.int32) for part in (
-                (where != HELD_OUT) & (where != TUNING), where == TUNING, where == HELD_OUT)]
-            ends = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts))
-            split = [np.split(x, ends) for x in (keys, *counts)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(parts), pa.int32()), pa.array([block] * parts, pa.int32()), pa.array([bool(pairs)] * parts),
-                 pa.array(map(packed, split[0]), pa.binary()), pa.array(map(packed, split[1]), pa.binary()),
-                 pa.array(map(packed, split[2]), pa.binary()),
-                 pa.array([(x > 0).tobytes() for x in split[3]], pa.binary())],
-                ["part", "block", "pairs", "keys", "rest", "tuned", "held"])
+            for words, where, block in zip(word_hashes(batch.column("text")), *(batch.column(c).to_pylist() for c in ("fold", "block")), strict=True):
+                texts, folds = blocks.setdefault(block, ([], []))
+                texts.append(words.copy())
+                folds.append(where)
+        while blocks:
+            block, (texts, folds) = blocks.popitem()
+            yield from _cells(block, texts, folds, parts)
 
     return count
 
@@ -228,9 +232,13 @@ def score_texts(documents: DataFrame) -> DataFrame:
     ``documents`` must read the same when read again, part by part, as stored
     tables do.
     """
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"), fold(F.col("doc_id"), FOLDS).cast("int").alias("fold"),
-                             F.spark_partition_id().alias("block"))
     parts = max(1, documents.rdd.getNumPartitions())
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shares = max(1, round(size / parts / BLOCK_BYTES))
+    block = F.spark_partition_id() * shares + F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).cast("int")
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"), fold(F.col("doc_id"), FOLDS).cast("int").alias("fold"),
+                             block.alias("block"))
+    parts *= shares
     replies = written(
         texts.select("text", "fold", "block").mapInArrow(_counted(parts), _CELL).groupBy("part").applyInArrow(_answer, _REPLY), "counts")
     totals = replies.where("block = -1").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("rest_total", "rest_kinds", "total", "kinds")]).first()
