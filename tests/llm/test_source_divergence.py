@@ -50,7 +50,7 @@ def made_up_rows() -> list[tuple]:
 @pytest.mark.parametrize("small", [False, True])
 def test_equals_direct_count(spark, monkeypatch, small):
     if small:
-        for name, value in {"ROUND_TERMS": 90, "SHARD_TERMS": 40, "_SLOTS": 100, "_GATHERED": 50}.items():
+        for name, value in {"ROUND_TERMS": 90, "SHARD_TERMS": 40, "_SLOTS": 100, "_GATHERED": 50, "MERGED_TASKS": 2}.items():
             monkeypatch.setattr(sd, name, value)
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, "lang string, source string, text string").selectExpr("*", "'x' AS item", "1 AS value").repartition(5)

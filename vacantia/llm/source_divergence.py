@@ -35,11 +35,14 @@ ROUND_TERMS = 8_000_000
 #: Uses of a shard's words by all sources, held by one task.
 SHARD_CELLS = 2_000_000
 SHARD_TERMS = 50_000
+#: Tasks whose counts of one source and shard are added up together.
+MERGED_TASKS = 64
 #: Numbers that a task's dense arrays hold together before they are handed on.
 _SLOTS = 16_000_000
 #: Different words that a task gathers before it hands them on.
 _GATHERED = 500_000
 
+_USES = "lang string, shard int, source string, task int, slots binary, uses binary, total long"
 #: Runs of ASCII letters and of anything outside ASCII.
 _TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -151,7 +154,7 @@ def _uses(hashes):
                 used, bases = np.flatnonzero(uses), known[lang].bases
                 for shard, base, slots in zip(known[lang].held, bases, np.split(used, np.searchsorted(used, bases[1:])), strict=False):
                     if len(slots):
-                        rows.append((lang, shard, source, (slots - base).astype(np.int32).tobytes(), uses[slots].tobytes(), int(uses[slots].sum())))
+                        rows.append((lang, shard, source, (slots - base).astype(np.int32).tobytes(), uses[slots].astype(np.int64).tobytes(), int(uses[slots].sum())))
             dense.clear()
             kinds = {"lang": pa.string(), "shard": pa.int32(), "source": pa.string(), "slots": pa.binary(), "uses": pa.binary(), "total": pa.int64()}
             columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
@@ -185,6 +188,29 @@ def _uses(hashes):
     return count
 
 
+def _added(table: pa.Table) -> pa.Table:
+    """One row in place of several with counts of the same source and shard."""
+    slots = np.concatenate([np.frombuffer(x, np.int32) for x in table["slots"].to_pylist()])
+    uses = np.concatenate([np.frombuffer(x, np.int64) for x in table["uses"].to_pylist()])
+    kept, at = np.unique(slots, return_inverse=True)
+    total = np.zeros(len(kept), np.int64)
+    np.add.at(total, at, uses)
+    return table.slice(0, 1).select(["lang", "shard", "source", "task"]).append_column("slots", pa.array([kept.tobytes()], pa.binary())).append_column(
+        "uses", pa.array([total.tobytes()], pa.binary())).append_column("total", pa.array([int(total.sum())]))
+
+
+def _merged(uses: DataFrame) -> DataFrame:
+    """Counts of all tasks added up group by group, until few rows are left for each source and shard.
+
+    So a source with a large share of the corpus isn't gathered at once, and
+    what a task reads in the end doesn't grow with the number of tasks.
+    """
+    while (uses.agg(F.max("task")).first()[0] or 0) >= MERGED_TASKS:
+        grouped = uses.withColumn("task", (F.col("task") / MERGED_TASKS).cast("int"))
+        uses = written(grouped.groupBy("lang", "shard", "source", "task").applyInArrow(_added, _USES), "merged-uses")
+    return uses
+
+
 def shares(uses: np.ndarray, total: np.ndarray) -> np.ndarray:
     """1 + floor(10**9 * (uses + 1) / total), by long division, so that no step leaves 64 bits."""
     rest, out = uses + 1, np.zeros_like(uses)
@@ -204,7 +230,7 @@ def _compared(groups):
         uses = np.zeros((len(sources), len(terms)), np.int64)
         index = {source: i for i, source in enumerate(sources)}
         for row in cells.to_pylist():
-            uses[index[row["source"]], np.frombuffer(row["slots"], np.int32)] += np.frombuffer(row["uses"], np.int32)
+            uses[index[row["source"]], np.frombuffer(row["slots"], np.int32)] += np.frombuffer(row["uses"], np.int64)
         p = shares(uses, (np.array(totals) + kinds)[:, None])
         q = shares(uses.sum(axis=0), np.array(sum(totals) + kinds))
         rows = []
@@ -288,7 +314,8 @@ def audit_sources(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> D
             by_lang.setdefault(row["lang"], []).append(row.asDict())
         ready = spark.sparkContext.broadcast({lang: PerfectHashes(shards[lang], mine) for lang, mine in by_lang.items()})
         found = written(texts.mapInArrow(
-            _uses(ready), "lang string, shard int, source string, slots binary, uses binary, total long"), "word-uses")
+            _uses(ready), "lang string, shard int, source string, slots binary, uses binary, total long").withColumn(
+                "task", F.spark_partition_id()).select("lang", "shard", "source", "task", "slots", "uses", "total"), "word-uses")
         uses = found if uses is None else uses.union(found)
 
     totals = {} if uses is None else {(r[0], r[1]): r[2] for r in uses.groupBy("lang", "source").agg(F.sum("total")).collect()}
@@ -302,7 +329,7 @@ def audit_sources(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> D
     groups = spark.sparkContext.broadcast(
         {lang: (mine, [totals.get((lang, x), 0) for x in mine], kinds.get(lang, 0)) for lang, mine in sources.items()})
     compared = written(
-        uses.groupBy("lang", "shard").cogroup(hashes.select("lang", "shard", "terms").groupBy("lang", "shard")).applyInArrow(
+        _merged(uses).groupBy("lang", "shard").cogroup(hashes.select("lang", "shard", "terms").groupBy("lang", "shard")).applyInArrow(
             _compared(groups), "lang string, source string, part string, item binary, value long")
         .withColumn("item", F.col("item").cast("string")), "word-differences")
     summed = compared.where("part = 'pair'").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
