@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from vacantia import jobs
+from vacantia.plans import refresh
 
 
 def plan_text(df) -> str:
@@ -32,3 +33,13 @@ def test_filters_reach_the_parquet_scans(spark, small_dir):
     assert "Not(EqualNullSafe(date_naissance,0--))" in lots
     received = plan_text(jobs.death_summary_as_received(spark, small_dir))
     assert "LessThan(received_at,2025-01-01" in received
+
+
+@pytest.mark.parametrize("job", [jobs.flag_transitions, jobs.lot_layer_refresh, jobs.parcel_layer_refresh])
+def test_two_dates_need_one_linkage(spark, small_dir, monkeypatch, job):
+    """The names of owners and register rows are compared in one join at most, also in what is checkpointed."""
+    plans, real = [], refresh.materialize
+    monkeypatch.setattr(refresh, "materialize", lambda df: plans.append(plan_text(df)) or real(df))
+    plans.append(plan_text(job(spark, small_dir)))
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "_d_sn" in line]
+    assert len(joins) == 1

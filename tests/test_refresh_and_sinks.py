@@ -56,6 +56,55 @@ def test_versioned_table_skips_committed_version(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "c"), (2, "b")]
 
 
+def files_of(path):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+
+
+def test_merge_writes_only_touched_buckets(spark, tmp_path):
+    path, keys = str(tmp_path / "t"), ("k",)
+    table = VersionedTable(spark, path, keys, buckets=16)
+    rows = {i: f"first {i}" for i in range(200)} | {None: "no key"}
+    table.upsert(spark.createDataFrame([*rows.items()], "k int, v string"), 0)
+    before = files_of(path)
+    # Another number of buckets is asked for, but the stored one holds.
+    table = VersionedTable(spark, path, keys, buckets=5)
+    changes = {7: "second", 1000: "new", None: "still no key"}
+    table.upsert(spark.createDataFrame([*changes.items()], "k int, v string"), 1)
+    written = files_of(path) - before
+    assert before <= files_of(path) and 1 <= len(written) <= 3
+    assert spark.read.parquet(*written).count() < 80
+    got = sorted((r.k or -1, r.v) for r in table.read().collect())
+    # A null key equals no other, so its row is added.
+    assert got == sorted([(-1, "no key"), *((k or -1, v) for k, v in (rows | changes).items())])
+    assert sorted((r.k or -1, r.v) for r in table.read(0).collect()) == sorted((k or -1, v) for k, v in rows.items())
+    with open(f"{path}/_current") as current:
+        folders = [f"{path}/{line}" for line in current.read().splitlines()]
+    assert spark.read.parquet(*folders).count() == len(got)
+    # Nothing to merge: a version without files of its own.
+    table.upsert(table.read().limit(0), 2)
+    assert table.read().count() == len(got) and table.read_changed(2).count() == 0
+    assert files_of(path) == before | written
+
+
+def test_merge_into_tables_written_whole_or_empty(spark, tmp_path):
+    def counted(old, new):
+        both = new if old is None else old.unionByName(new)
+        return both.groupBy("k").agg(F.sum("n").alias("n"))
+
+    empty = spark.createDataFrame([], "k int, n long")
+    some = spark.createDataFrame([(1, 1), (2, 5)], "k int, n long")
+    for name, first in (("whole", some), ("empty", empty)):
+        table = VersionedTable(spark, str(tmp_path / name), ("k",))
+        table.commit(first, 0)
+        table.merge(some, 1, counted)
+        assert not table.merge(some, 1, counted)
+        assert sorted(map(tuple, table.read().collect())) == ([(1, 2), (2, 10)] if first is some else [(1, 1), (2, 5)])
+    table = VersionedTable(spark, str(tmp_path / "new"), ("k",))
+    for version, rows in enumerate((empty, some)):
+        table.merge(rows, version, counted)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 5)]
+
+
 def test_jobs_write_layers_and_quarantines(spark, small_dir, tmp_path):
     lots = jobs.deceased_owner_lots(spark, small_dir, output_path=str(tmp_path / "lots"))
     assert lots.schema["geom"].metadata.get("srid") == 2154

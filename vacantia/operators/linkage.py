@@ -345,6 +345,13 @@ def summarise_links(links: DataFrame, as_of: date, keys: Sequence[str] = ("id_dn
     )
 
 
+def summarise_links_at(links: DataFrame, dates: Sequence[date], keys: Sequence[str] = ("id_dnupro",)) -> DataFrame:
+    """``summarise_links`` for several reference dates in one pass; the flags of the first date end in ``_0``, and so on."""
+    died = parse_iso("date_deces")
+    return links.groupBy(*keys).agg(F.max("date_deces").alias("date_deces"), *[
+        F.bool_or(flag).alias(f"{name}_{i}") for i, as_of in enumerate(dates) for name, flag in death_flags(died, as_of).items()])
+
+
 def death_summary(
     sole: DataFrame,
     deaths: DataFrame,

@@ -9,6 +9,8 @@ rows that can reach the output.
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from vacantia.operators.linkage import (
     link_owners_to_deaths,
     plausible_age,
     summarise_links,
+    summarise_links_at,
 )
 from vacantia.operators.owners import sole_owners
 from vacantia.session import materialize
@@ -49,18 +52,10 @@ def flag_transitions(owners: DataFrame, deaths: DataFrame, as_of_a: date, as_of_
     sole = sole_owners(owners, as_of_b, columns=("dnomlp", "dprnlp", "jdatnss"))
     links = link_owners_to_deaths(sole, deaths, owner_carry=("id_dnupro",), death_carry=("date_deces",),
                                   block_owners=owners)
-    a = summarise_links(links, as_of_a, keys=("id_dnupro",))
-    b = summarise_links(links, as_of_b, keys=("id_dnupro",))
-    ab = a.select("id_dnupro", *[F.col(f).alias(f"{f}_a") for f in FLAGS]).join(
-        b.select("id_dnupro", *[F.col(f).alias(f"{f}_b") for f in FLAGS]), "id_dnupro", "full"
-    )
-    same = None
-    for f in FLAGS:
-        eq = F.col(f"{f}_a").eqNullSafe(F.col(f"{f}_b"))
-        same = eq if same is None else same & eq
-    return ab.where(~same).select(
-        "id_dnupro", *[f"{f}_a" for f in FLAGS], *[f"{f}_b" for f in FLAGS]
-    )
+    both = summarise_links_at(links, (as_of_a, as_of_b))
+    differs = reduce(or_, [~F.col(f"{f}_0").eqNullSafe(F.col(f"{f}_1")) for f in FLAGS])
+    return both.where(differs).select(
+        "id_dnupro", *[F.col(f"{f}_{i}").alias(f"{f}_{name}") for i, name in enumerate("ab") for f in FLAGS])
 
 
 def death_summary_as_received(

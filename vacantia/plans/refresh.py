@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.dates import completed_years, parse_dmy
-from vacantia.operators.linkage import FLAGS, flags_false_when_null, link_owners_to_deaths, plausible_age, summarise_links
+from vacantia.operators.linkage import FLAGS, flags_false_when_null, link_owners_to_deaths, plausible_age, summarise_links_at
 from vacantia.operators.owners import sole_owners
 from vacantia.plans.layers import lot_layer_rows, parcel_layer_rows
+from vacantia.session import materialize
 from vacantia.sources.sinks import VersionedTable
 
 LOT_KEYS = ("id_local", "klot")
@@ -28,15 +29,20 @@ PARCEL_TRACKED = ("age", "date_deces", "deces_recent", "deces_ancien")
 
 
 def accounts_at_dates(owners: DataFrame, deaths: DataFrame, dates: Sequence[date]) -> list[DataFrame]:
-    """Matched accounts of plausible age at each date, from a single linkage."""
+    """Matched accounts of plausible age at each date, from a single linkage.
+
+    The accounts are checkpointed with the flags of all dates, so that the
+    layers built from them don't repeat the linkage.
+    """
     sole = sole_owners(owners, max(dates), columns=("dnomlp", "dprnlp", "jdatnss"))
     links = link_owners_to_deaths(sole, deaths, owner_carry=("id_dnupro", "jdatnss"), death_carry=("date_deces",),
                                   block_owners=owners)
+    accounts = materialize(summarise_links_at(links, dates, keys=("id_dnupro", "jdatnss")))
     out = []
-    for d in dates:
-        dated = links.withColumn("age", completed_years(parse_dmy("jdatnss"), d))
-        summary = summarise_links(dated, d, keys=("id_dnupro", "age")).where(plausible_age("age"))
-        out.append(flags_false_when_null(summary))
+    for i, d in enumerate(dates):
+        dated = accounts.select("id_dnupro", completed_years(parse_dmy("jdatnss"), d).alias("age"), "date_deces",
+                                *[F.col(f"{f}_{i}").alias(f) for f in FLAGS])
+        out.append(flags_false_when_null(dated.where(plausible_age("age"))))
     return out
 
 

@@ -6,22 +6,31 @@ series of committed Parquet snapshots (``_versions/<version>``): a merge reads
 the latest snapshot, writes the next one beside it and marks it committed, so
 a reader never sees a half-written table, a replayed version is skipped
 (idempotent merges and exactly-once stream batches), and each snapshot is a
-lineage cut. Spark passes over folders that start with an underscore, so a
-plain read of the table's own folder fails instead of mixing versions; the
-file ``_current`` names the folder to read. Paths go through the Hadoop file-system API, so the same code
-works on local disks, HDFS and object stores.
+lineage cut. A merged table is divided into buckets by its keys. A merge
+writes only the buckets that hold changed keys, and the new version goes on
+using the other buckets' folders of earlier versions.
+
+Spark passes over folders that start with an underscore, so a plain read of
+the table's own folder fails instead of mixing versions; the file
+``_current`` names the folders to read, one on a line. Paths go through the
+Hadoop file-system API, so the same code works on local disks, HDFS and
+object stores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vacantia.functions.geometry import SRID, tag_srid
+from vacantia.session import materialize
 
 VERSIONS = "_versions"
 BATCHES = "_batches"
+#: Buckets of a merged table. Small batches touch few of many buckets; each costs a file per merge that touches it.
+BUCKETS = 64
 
 
 def write_layer(
@@ -77,10 +86,10 @@ class _FileSystem:
     def exists(self, *parts: str) -> bool:
         return bool(self.fs.exists(self.path(*parts)))
 
-    def children(self) -> list[str]:
-        if not self.fs.exists(self.root):
+    def children(self, *parts: str) -> list[str]:
+        if not self.exists(*parts):
             return []
-        return [s.getPath().getName() for s in self.fs.listStatus(self.root) if s.isDirectory()]
+        return [s.getPath().getName() for s in self.fs.listStatus(self.path(*parts)) if s.isDirectory()]
 
     def write_text(self, text: str, *parts: str) -> None:
         out = self.fs.create(self.path(*parts), True)
@@ -126,15 +135,22 @@ class _StreamTarget:
 
 
 class VersionedTable(_StreamTarget):
-    """A keyed table stored as committed snapshots under one folder."""
+    """A keyed table stored as committed snapshots under one folder.
+
+    ``buckets`` counts when the table is first merged into; later merges keep
+    to the number that the stored buckets were made with.
+    """
 
     COMMITTED = "_COMMITTED"
     CURRENT = "_current"
+    FOLDERS = "_folders"
+    BUCKET = "_bucket"
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.buckets = buckets
         self._home = _FileSystem(spark, self.path)
         self._fs = _FileSystem(spark, f"{self.path}/{VERSIONS}")
 
@@ -151,15 +167,40 @@ class VersionedTable(_StreamTarget):
     def version_path(self, version: int) -> str:
         return f"{self.path}/{VERSIONS}/{version:012d}"
 
+    def folders(self, version: int) -> list[str]:
+        """The folders, relative to the table's versions, that together hold the rows of ``version``."""
+        listed = self._fs.read_text(f"{version:012d}", self.FOLDERS)
+        return listed.splitlines() if listed else [f"{version:012d}"]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path}/{VERSIONS}/{folder}" for folder in folders])
+
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(self.version_path(version))
+        return None if version is None else self._read(self.folders(version))
+
+    def read_changed(self, version: int) -> DataFrame:
+        """The buckets that ``version`` wrote: all its changed rows and some others."""
+        folders = self.folders(version)
+        own = [folder for folder in folders if folder.startswith(f"{version:012d}")]
+        return self._read(own) if own else self._read(folders).limit(0)
 
     def has_version(self, version: int) -> bool:
         return self._fs.exists(f"{version:012d}", self.COMMITTED)
 
+    def _publish(self, version: int, folders: Sequence[str] | None = None) -> None:
+        if folders is not None:
+            self._fs.write_text("\n".join(folders), f"{version:012d}", self.FOLDERS)
+        self._fs.write_text("", f"{version:012d}", self.COMMITTED)
+        current = "\n".join(f"{VERSIONS}/{folder}" for folder in self.folders(self.latest_version()))
+        self._home.write_text(current, self.CURRENT)
+
+    def _write(self, df: DataFrame, version: int, partition_by: Sequence[str] | None) -> None:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.version_path(version))
+
     def commit(self, df: DataFrame, version: int, partition_by: Sequence[str] | None = None) -> bool:
         """Write ``df`` as ``version`` unless that version is already committed.
 
@@ -168,12 +209,8 @@ class VersionedTable(_StreamTarget):
         """
         if self.has_version(version):
             return False
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
-        self._fs.write_text("", f"{version:012d}", self.COMMITTED)
-        self._home.write_text(f"{VERSIONS}/{self.latest_version():012d}", self.CURRENT)
+        self._write(df, version, partition_by)
+        self._publish(version)
         return True
 
     def latest_before(self, version: int) -> int | None:
@@ -184,18 +221,54 @@ class VersionedTable(_StreamTarget):
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
 
+    def _bucket_of(self, buckets: int) -> Column:
+        """Names of buckets tell how many there are, so that a table can't be merged into with another number."""
+        return F.concat_ws("-of-", F.pmod(F.xxhash64(*self.keys), F.lit(buckets)), F.lit(buckets))
+
+    def merge(
+        self, changes: DataFrame, version: int, fold: Callable[[DataFrame | None, DataFrame], DataFrame]
+    ) -> bool:
+        """Commit ``version``: the version before it with ``changes`` folded in.
+
+        ``fold(old, changes)`` returns the new rows in place of both. ``old``
+        holds the buckets with a key of ``changes`` and is None if there are
+        none yet, so a row may depend on rows of the same key alone. Other
+        buckets are neither read nor written. ``changes`` is read twice, so
+        costly ones should be materialized before.
+        """
+        if self.has_version(version):
+            return False
+        base = self.latest_before(version)
+        stored = {} if base is None else {folder.partition(f"/{self.BUCKET}=")[2]: folder for folder in self.folders(base)}
+        whole = "" in stored
+        buckets = self.buckets if whole or not stored else int(next(iter(stored)).rpartition("-")[2])
+        bucket = self._bucket_of(buckets)
+        # At most one short name a bucket.
+        touched = {row[0] for row in changes.select(bucket).distinct().collect()}
+        if not touched:
+            if base is None:
+                return self.commit(fold(None, changes), version)
+            self._publish(version, list(stored.values()))
+            return True
+        old = [folder for name, folder in stored.items() if whole or name in touched]
+        rows = fold(self._read(old) if old else None, changes)
+        # Gathers each bucket in as few files as its size allows.
+        self._write(rows.withColumn(self.BUCKET, bucket).hint("rebalance", self.BUCKET), version, [self.BUCKET])
+        written = [f"{version:012d}/{name}" for name in self._fs.children(f"{version:012d}") if name.startswith(self.BUCKET)]
+        self._publish(version, sorted([folder for folder in stored.values() if folder not in old] + written))
+        return True
+
     def upsert(self, updates: DataFrame, version: int) -> bool:
         """Replace rows whose key appears in ``updates`` and insert the rest."""
         if self.has_version(version):
             return False
-        base = self.latest_before(version)
-        current = None if base is None else self.read(base)
-        if current is None:
-            merged = updates
-        else:
-            kept = current.join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
-            merged = kept.unionByName(updates)
-        return self.commit(merged, version)
+
+        def replaced(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            if old is None:
+                return new
+            return old.join(new.select(*self.keys).distinct(), self.keys, "left_anti").select(*new.columns).unionByName(new)
+
+        return self.merge(materialize(updates), version, replaced)
 
     def replace(self, rows: DataFrame, version: int) -> bool:
         """Commit ``rows`` as the whole new content (inserts, updates and deletes)."""

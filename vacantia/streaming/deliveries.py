@@ -8,7 +8,8 @@ tables. Results are merged into versioned tables whose version number is the
 batch id: the stream checkpoint records which batches finished, and a batch
 replayed after a failure finds its version already committed and changes
 nothing. So a restart resumes after the last merged batch, losing and
-repeating nothing.
+repeating nothing. A merge into the summary, the lot layer or the register
+rewrites only the key buckets that the batch touches.
 
 Merges are associative folds, so batch boundaries do not matter:
 
@@ -39,6 +40,7 @@ from vacantia.plans.register import (
     merge_versions,
     register_as_versions, same_versions_once,
 )
+from vacantia.session import materialize
 from vacantia.sources.schemas import DEATHS
 from vacantia.sources.sinks import AppendLog, VersionedTable
 
@@ -102,22 +104,13 @@ def _batch_summary(sole: DataFrame, batch: DataFrame, as_of: date, owners: DataF
 
 
 def _merge_summary_batch(summary: VersionedTable, sole: DataFrame, batch: DataFrame, batch_id: int,
-                         as_of: date, owners: DataFrame) -> DataFrame | None:
-    """Merge one batch into the summary table; return the updated rows or None if replayed."""
+                         as_of: date, owners: DataFrame) -> DataFrame:
+    """Merge one batch into the summary table and return the updated rows; more of them if it was merged before."""
     if summary.has_version(batch_id):
-        return None
-    partial = _batch_summary(sole, batch, as_of, owners)
-    base = summary.latest_before(batch_id)
-    current = None if base is None else summary.read(base)
-    if current is None:
-        updated = partial
-        merged = partial
-    else:
-        touched = current.join(partial.select(*SUMMARY_KEYS), list(SUMMARY_KEYS), "left_semi")
-        updated = merge_summaries(touched, partial)
-        merged = current.join(partial.select(*SUMMARY_KEYS), list(SUMMARY_KEYS), "left_anti").unionByName(updated)
-    summary.commit(merged, batch_id)
-    return summary.read(batch_id).join(partial.select(*SUMMARY_KEYS), list(SUMMARY_KEYS), "left_semi")
+        return summary.read_changed(batch_id)
+    partial = materialize(_batch_summary(sole, batch, as_of, owners))
+    summary.merge(partial, batch_id, lambda old, new: new if old is None else merge_summaries(old, new))
+    return summary.read_changed(batch_id).join(partial.select(*SUMMARY_KEYS), list(SUMMARY_KEYS), "left_semi")
 
 
 def death_summary_stream(
@@ -227,8 +220,6 @@ def deceased_owner_lots_stream(
         if layer.has_version(batch_id):
             return
         touched = _merge_summary_batch(summary, sole, batch, batch_id, as_of, owners)
-        if touched is None:
-            touched = summary.read(batch_id)
         accounts = flags_false_when_null(touched.where(plausible_age("age")))
         rows = lot_layer_rows(lots, premises, accounts, parcels, communes)
         layer.upsert(rows, batch_id)
@@ -259,10 +250,14 @@ def death_register_stream(
     register = VersionedTable(spark, f"{root}/register", RECORD_KEY)
     merged = VersionedTable(spark, f"{root}/_files", ("name",))
 
+    def folded(old: DataFrame | None, versions: DataFrame) -> DataFrame:
+        if old is not None:
+            versions = same_versions_once(register_as_versions(old).unionByName(versions))
+        return merge_versions(versions)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if register.has_version(batch_id):
             return
-        before = register.latest_before(batch_id)
         seen_before = merged.latest_before(batch_id)
         new = batch.select("_file", F.regexp_extract("_file", "[^/]+$", 0).alias("name")).groupBy("name").agg(F.min("_file").alias("_file"))
         if seen_before is not None:
@@ -270,13 +265,11 @@ def death_register_stream(
         versions = batch.join(new, "_file", "left_semi").groupBy(*RECORD_KEY, "received_at", "date_deces").agg(
             F.count(F.lit(1)).alias("_n"), F.min(F.struct(*TIE_BREAK)).alias("_tie")
         )
-        if before is not None:
-            versions = same_versions_once(register_as_versions(register.read(before)).unionByName(versions))
         known = new.select("name")
         if seen_before is not None:
             known = merged.read(seen_before).unionByName(known)
         merged.commit(known, batch_id)
-        register.commit(merge_versions(versions), batch_id)
+        register.merge(materialize(versions), batch_id, folded)
 
     deliveries = read_deliveries(spark, landing, files_per_batch).withColumn("_file", F.input_file_name())
     _run(deliveries, handle, checkpoint, register, merged)
