@@ -2,6 +2,12 @@
 
 Each stage gets what the one before it kept, as a stored table, and returns
 documents with the same columns; the last returns tokens.
+
+Documents need doc_id and text. Further columns pass through whatever their
+names are, but for n_chars, which follows the text. Null and empty texts are
+scored as texts without words, are copies of nothing, and end without tokens.
+Of rows with equal doc_id and text one stays. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -34,8 +40,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    found = find_personal_data(docs).withColumn("text", masked(F.col("text"), F.col("spans")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = find_personal_data(docs.select("text", F.struct(*docs.columns).alias("row"))).select(
+        "row", masked(F.col("text"), F.col("spans")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

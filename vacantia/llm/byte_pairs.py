@@ -197,7 +197,8 @@ def encode_texts(documents: DataFrame, rank_file: str, digests: bool = False) ->
     """(doc_id, n_tokens, ids, decoded): the tokens of every whole text, and the bytes that they decode to.
 
     Needs columns doc_id and text; further ones are ignored. A null or empty
-    text has no tokens. With ``digests``, ids and decoded are lower-case
+    text has no tokens. Repeated rows each get a row, and an empty table gives
+    none. With ``digests``, ids and decoded are lower-case
     SHA-256 hex strings of the comma-joined decimal ids and of the bytes, for
     checks that needn't move them.
     """

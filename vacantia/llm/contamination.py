@@ -123,7 +123,7 @@ def without_items(documents: DataFrame, items: DataFrame, n: int = 5, similarity
     """``documents`` that hold none of the items. Others with the same doc_id as one that does, or also without any, stay."""
     leaked = _places(documents, items, n, similarity).select(
         F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_hash")).distinct()
-    same = documents["doc_id"].eqNullSafe(F.col("leaked_id")) & (F.xxhash64(documents["text"]) == F.col("leaked_hash"))
+    same = documents["doc_id"].eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(documents["text"]) == leaked["leaked_hash"])
     return documents.join(leaked, same, "left_anti")
 
 

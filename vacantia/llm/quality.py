@@ -124,7 +124,14 @@ def vote(model: dict[str, np.ndarray], counts: np.ndarray) -> np.ndarray:
 
 
 def quality_scores(documents: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
-    """(doc_id, score) of each row, 0 poor and 1 good. Null and empty texts are scored as texts without terms."""
+    """(doc_id, score) of each row, 0 poor and 1 good.
+
+    Needs doc_id and text; further columns are ignored. Null and empty texts
+    are scored as texts without terms. Repeated rows each get the same score,
+    an empty table gives no rows, and a model without labelled rows gives
+    every text 0.5. Of neighbours that are equally near at the edge of the
+    vote, any may be counted.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -125,7 +125,13 @@ class ToxicityModel:
             "raw", vector_to_array("rawPrediction")[1]).drop("prediction")
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """(doc_id, score) of each row; 0 is harmless, 1 toxic. Null and empty texts are scored as texts without words."""
+        """(doc_id, score) of each row; 0 is harmless, 1 toxic.
+
+        Needs doc_id and text; further columns are ignored. Null and empty
+        texts are scored as texts without words. Repeated rows each get the
+        same score, and an empty table gives no rows. A model fitted on one
+        kind of label, or on no rows, gives every text that label, or 0.
+        """
         return self._scored(with_features(documents.select("doc_id", "text"), self.lexicon), ["doc_id"])
 
     def harmless(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
