@@ -40,10 +40,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    found = find_personal_data(docs.select("text", F.struct(*docs.columns).alias("row"))).select(
-        "row", masked(F.col("text"), F.col("spans")).alias("text"))
+    rest = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")])
+    found = find_personal_data(docs.select("text", rest.alias("row"))).select("row", masked(F.col("text"), F.col("spans")).alias("text"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return found.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return found.select(*[(changed[c] if c in changed else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
