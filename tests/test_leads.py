@@ -19,6 +19,8 @@ CASES = {
     jobs.heir_candidates: leads_sql.HEIR_CANDIDATES_SQL,
     jobs.ended_usufructs: leads_sql.ENDED_USUFRUCTS_SQL,
     jobs.deceased_joint_property: leads_sql.DECEASED_JOINT_PROPERTY_SQL,
+    jobs.estate_inventories: leads_sql.ESTATE_INVENTORIES_SQL,
+    jobs.reviewed_property_layer: leads_sql.REVIEWED_PROPERTY_LAYER_SQL,
     jobs.match_confidence_labels: leads_sql.MATCH_CONFIDENCE_LABELS_SQL,
 }
 

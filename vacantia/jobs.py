@@ -29,6 +29,7 @@ from vacantia.plans import refresh as rf
 from vacantia.plans import register as rg
 from vacantia.plans import scoring as sc
 from vacantia.plans import successions as su
+from vacantia.session import materialize
 from vacantia.sources.sinks import VersionedTable, read_layer, write_layer, write_quarantine
 from vacantia.sources.readers import conform_profile, read_table, table_path
 
@@ -345,6 +346,30 @@ def deceased_joint_property(
     return _layer(spark, su.deceased_joint_property(*tables, as_of), output_path)
 
 
+def estate_inventories(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """All parcels and units under each deceased person, across sole and joint accounts: the basis of a succession file."""
+    return su.estate_inventories(*_t(spark, tables_dir, "owners", "deaths", "parcel_accounts", "premises"), as_of)
+
+
+def reviewed_property_layer(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, output_path: str | None = None
+) -> DataFrame:
+    """Parcels and lots of deceased sole owners after clerks' checks; written as a table when ``output_path`` is given."""
+    tables = _t(spark, tables_dir, "owners", "deaths", "link_checks", "parcel_accounts", "parcels", "premises", "lots", "communes")
+    return _layer(spark, lc.reviewed_property_layer(*tables, as_of), output_path)
+
+
+def web_map_features(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, output_path: str | None = None
+) -> DataFrame:
+    """The parcel layer as GeoJSON features; also written as text files, one feature a line, when ``output_path`` is given."""
+    features = ly.web_map_features(deceased_owner_parcels(spark, tables_dir, as_of))
+    if output_path is not None:
+        features = materialize(features)
+        features.select("feature").write.text(output_path)
+    return features
+
+
 def match_confidence_labels(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Owner-to-death links that clerks have judged to be the same person or a namesake."""
     return lc.match_confidence_labels(*_t(spark, tables_dir, "owners", "deaths", "link_checks"), as_of)

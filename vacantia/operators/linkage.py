@@ -331,8 +331,10 @@ def death_flags(date_col: Column, as_of: date) -> dict[str, Column]:
     }
 
 
-def summarise_links(links: DataFrame, as_of: date, keys: Sequence[str] = ("id_dnupro", "age")) -> DataFrame:
-    """One row per account: latest death date as text and the three flags.
+def summarise_links(
+    links: DataFrame, as_of: date, keys: Sequence[str] = ("id_dnupro", "age"), more: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per account: latest death date as text, the three flags and the aggregates in ``more``.
 
     ``date_deces`` is the text maximum, so it is the latest date only for
     zero-padded ISO text. A flag is true when some parseable linked date
@@ -341,7 +343,7 @@ def summarise_links(links: DataFrame, as_of: date, keys: Sequence[str] = ("id_dn
     """
     flags = death_flags(parse_iso("date_deces"), as_of)
     return links.groupBy(*keys).agg(
-        F.max("date_deces").alias("date_deces"), *[F.bool_or(flags[f]).alias(f) for f in FLAGS]
+        F.max("date_deces").alias("date_deces"), *[F.bool_or(flags[f]).alias(f) for f in FLAGS], *more
     )
 
 

@@ -28,6 +28,7 @@ from vacantia.functions.labels import (
     street_address,
     strip_leading_zeros,
 )
+from vacantia.functions.web_map import feature, geojson
 from vacantia.operators.joins import bounded_broadcast
 from vacantia.operators.linkage import FLAGS, death_summary, deceased_accounts, flags_false_when_null
 from vacantia.operators.owners import sole_owners, succession_status
@@ -113,6 +114,15 @@ def deceased_owner_parcels(
     return parcel_layer_rows(parcel_accounts, parcels, matched_accounts(owners, deaths, as_of), communes)
 
 
+def web_map_features(parcel_layer: DataFrame) -> DataFrame:
+    """Each located parcel of the layer as a GeoJSON feature, with the box around it in degrees."""
+    placed = parcel_layer.where(F.col("geom").isNotNull()).withColumn("_map", geojson("geom"))
+    properties = F.struct(*[c for c in parcel_layer.columns if c != "geom"])
+    return placed.select(
+        "id_par", "id_com", feature(F.col("id_par"), properties, F.col("_map.geometry")).alias("feature"),
+        *[f"_map.{c}" for c in ("lon_min", "lat_min", "lon_max", "lat_max")])
+
+
 def deceased_owner_premises(
     premises: DataFrame, owners: DataFrame, deaths: DataFrame, communes: DataFrame, lots: DataFrame,
     as_of: date,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for near matches, heirs, usufructs, joint property and clerks' checks, at the default date."""
+"""Reference SQL (DuckDB dialect) for near matches, heirs, usufructs, joint property, estates and clerks' checks, at the default date."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from vacantia.plans.layers_sql import MULTI_GEOM
 from vacantia.plans.linkage_sql import (
     AS_OF, DEATH_SUMMARY_SQL, JOINT_ACCOUNT_DEATHS_SQL, SOLE_OWNERS_SQL, UNMATCHED_ELDERLY_OWNERS_SQL, contains_pattern, cutoff, dmy, iso,
 )
+from vacantia.plans.register_sql import DEATH_REGISTER_UPSERT_SQL
 
 
 def _fold(col: str) -> str:
@@ -93,3 +94,42 @@ c AS (SELECT l.*, k.verdict, k.checked_at, max(k.checked_at) OVER (
 SELECT id_dnupro, nom, prenom, date_naissance, lieu_deces, num_acte, min(verdict) = 'S' AS same_person, last AS checked_at
 FROM c WHERE checked_at = last GROUP BY ALL HAVING count(DISTINCT verdict) = 1
 """
+
+ESTATE_INVENTORIES_SQL = f"""
+WITH p AS (SELECT *, {iso('date_naissance')} AS b FROM ({DEATH_REGISTER_UPSERT_SQL}) r WHERE date_naissance <> '0--'),
+o AS (SELECT *, {dmy('jdatnss')} AS ob FROM (SELECT DISTINCT * FROM owners WHERE id_dnupro IS NOT NULL) x),
+l AS (SELECT p.nom, p.prenom, p.date_naissance, p.lieu_deces, p.num_acte, p.date_deces, o.id_dnupro,
+             string_agg(DISTINCT o.ccodro, ',' ORDER BY o.ccodro) AS rights, count(*) AS own
+      FROM p JOIN o ON o.ob = p.b AND date_part('year', age({AS_OF}, o.ob)) BETWEEN 2 AND 199
+       AND {contains_pattern('upper(trim(p.nom))', 'upper(trim(o.dnomlp))')}
+       AND {contains_pattern('upper(trim(p.prenom))', 'upper(trim(o.dprnlp))')}
+      GROUP BY ALL),
+n AS (SELECT id_dnupro, count(*) AS total FROM o GROUP BY ALL),
+h AS (SELECT id_dnupro, 'parcel' AS kind, id_par AS id, id_com, dcntpa AS area, NULL::BIGINT AS rental_value FROM parcel_accounts
+      UNION ALL SELECT id_dnupro, 'unit', id_local, id_com, NULL, dvltrt FROM premises)
+SELECT l.nom, l.prenom, l.date_naissance, l.lieu_deces, l.num_acte, l.date_deces, h.kind, h.id, h.id_com, l.id_dnupro, l.rights,
+       n.total - l.own AS other_owners, h.area, h.rental_value
+FROM l JOIN n USING (id_dnupro) JOIN h USING (id_dnupro)
+"""
+
+REVIEWED_PROPERTY_LAYER_SQL = f"""
+WITH l AS (
+  SELECT o.id_dnupro, o.age, d.date_deces, {iso('d.date_deces')} AS dd, k.same_person
+  FROM ({SOLE_OWNERS_SQL}) o JOIN deaths d ON {dmy('o.jdatnss')} = {iso('d.date_naissance')}
+   AND {contains_pattern('upper(trim(d.nom))', 'upper(trim(o.dnomlp))')}
+   AND {contains_pattern('upper(trim(d.prenom))', 'upper(trim(o.dprnlp))')}
+  LEFT JOIN ({MATCH_CONFIDENCE_LABELS_SQL}) k ON k.id_dnupro = o.id_dnupro AND k.nom = d.nom AND k.date_naissance = d.date_naissance
+   AND k.prenom IS NOT DISTINCT FROM d.prenom AND k.lieu_deces IS NOT DISTINCT FROM d.lieu_deces
+   AND k.num_acte IS NOT DISTINCT FROM d.num_acte
+  WHERE o.age > 1 AND o.age < 200),
+a AS (SELECT id_dnupro, max(date_deces) AS date_deces, coalesce(bool_or(dd > {cutoff(3)}), false) AS deces_recent,
+             coalesce(bool_or(dd < {cutoff(10)}), false) AS deces_ancien, coalesce(bool_or(dd < {cutoff(30)}), false) AS deces_tres_ancien,
+             coalesce(bool_or(same_person), false) AS confirmed
+      FROM l WHERE same_person IS DISTINCT FROM false GROUP BY id_dnupro)
+SELECT 'parcel' AS kind, x.id_par AS id, x.id_par, a.id_dnupro, pa.id_com, c.texte AS commune, a.* EXCLUDE (id_dnupro), {MULTI_GEOM} AS geom
+FROM a JOIN parcel_accounts x ON x.id_dnupro = a.id_dnupro JOIN parcels pa ON pa.id_par = x.id_par JOIN communes c ON c.id_com = pa.id_com
+UNION ALL
+SELECT 'lot', l.klot, u.id_par, a.id_dnupro, u.id_com, c.texte, a.* EXCLUDE (id_dnupro), {MULTI_GEOM}
+FROM a JOIN premises u ON u.id_dnupro = a.id_dnupro JOIN lots l ON l.id_local = u.id_local JOIN parcels pa ON pa.id_par = u.id_par
+JOIN communes c ON c.id_com = u.id_com WHERE u.dteloc IN ('1', '2')
+"""

@@ -9,9 +9,10 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.operators.linkage import link_owners_to_deaths
+from vacantia.operators.linkage import deceased_accounts, flags_false_when_null, link_owners_to_deaths, summarise_links
 from vacantia.operators.owners import sole_owners
 from vacantia.plans.scoring import apply_model, fit_em, link_features
+from vacantia.plans.successions import account_property
 from vacantia.session import materialize
 
 SAME_PERSON, NAMESAKE = "S", "N"
@@ -63,3 +64,25 @@ def match_confidence_precision(owners: DataFrame, deaths: DataFrame, link_checks
     return counts.select("all_same", F.inline("rows")).select(
         "threshold_percent", "kept", "same_person",
         *[F.when(whole > 0, F.col("same_person") / whole).alias(name) for name, whole in ratio.items()])
+
+
+def reviewed_accounts(owners: DataFrame, deaths: DataFrame, link_checks: DataFrame, as_of: date) -> DataFrame:
+    """The matched accounts without links that clerks found to be namesakes; ``confirmed`` where one is the same person.
+
+    Unchecked, undecided and disputed links count as before.
+    """
+    links = link_owners_to_deaths(
+        sole_owners(owners, as_of), deaths, death_carry=(*RECORD, "date_deces"), block_owners=owners)
+    same = F.coalesce("same_person", F.lit(True))
+    kept = join_links(links, latest_verdicts(link_checks), "left").where(same)
+    confirmed = F.coalesce(F.bool_or("same_person"), F.lit(False)).alias("confirmed")
+    return flags_false_when_null(deceased_accounts(summarise_links(kept, as_of, more=[confirmed]))).drop("age")
+
+
+def reviewed_property_layer(
+    owners: DataFrame, deaths: DataFrame, link_checks: DataFrame, parcel_accounts: DataFrame, parcels: DataFrame, premises: DataFrame,
+    lots: DataFrame, communes: DataFrame, as_of: date,
+) -> DataFrame:
+    """One row for each parcel and each co-ownership lot of the accounts in ``reviewed_accounts``."""
+    accounts = materialize(reviewed_accounts(owners, deaths, link_checks, as_of))
+    return account_property(accounts, parcel_accounts, parcels, premises, lots, communes, "reviewed property layer")

@@ -15,6 +15,7 @@ from vacantia.operators.joins import bounded_broadcast
 from vacantia.operators.linkage import link_owners_to_deaths, plausible_age
 from vacantia.operators.owners import sole_owners
 from vacantia.plans.linkage_reports import joint_account_deaths
+from vacantia.plans.register import RECORD_KEY, latest_versions
 from vacantia.session import materialize
 
 USUFRUCT, BARE_OWNERSHIP = "U", "N"
@@ -90,12 +91,14 @@ def deceased_joint_accounts(owners: DataFrame, deaths: DataFrame, as_of: date) -
     return joint.select("id_dnupro", "owner_rows", "latest_death", over.alias("over_thirty_years"))
 
 
-def deceased_joint_property(
-    owners: DataFrame, deaths: DataFrame, parcel_accounts: DataFrame, parcels: DataFrame, premises: DataFrame, lots: DataFrame,
-    communes: DataFrame, as_of: date,
+def account_property(
+    accounts: DataFrame, parcel_accounts: DataFrame, parcels: DataFrame, premises: DataFrame, lots: DataFrame, communes: DataFrame,
+    context: str,
 ) -> DataFrame:
-    """One row for each parcel and each co-ownership lot of the accounts in ``deceased_joint_accounts``."""
-    accounts = materialize(deceased_joint_accounts(owners, deaths, as_of))
+    """One row for each parcel and each co-ownership lot of ``accounts``, with that account's columns.
+
+    Fails, naming ``context``, if an outline isn't a 2D Polygon or MultiPolygon.
+    """
     land = parcel_accounts.select("id_dnupro", F.lit("parcel").alias("kind"), F.col("id_par").alias("id"), "id_par").join(accounts, "id_dnupro").join(
         parcels.select("id_par", "id_com", "geom"), "id_par")
     units = premises.where(is_dwelling("dteloc")).select("id_dnupro", "id_local", "id_par", "id_com").join(accounts, "id_dnupro")
@@ -103,5 +106,43 @@ def deceased_joint_property(
         parcels.select("id_par", "geom"), "id_par")
     names = bounded_broadcast(communes.select("id_com", F.col("texte").alias("commune")))
     return land.unionByName(flats).join(names, "id_com").select(
-        "kind", "id", "id_par", "id_dnupro", "id_com", "commune", "owner_rows", "latest_death", "over_thirty_years",
-        require_multipolygon("geom", "joint property layer").alias("geom"))
+        "kind", "id", "id_par", "id_dnupro", "id_com", "commune", *[c for c in accounts.columns if c != "id_dnupro"],
+        require_multipolygon("geom", context).alias("geom"))
+
+
+def deceased_joint_property(
+    owners: DataFrame, deaths: DataFrame, parcel_accounts: DataFrame, parcels: DataFrame, premises: DataFrame, lots: DataFrame,
+    communes: DataFrame, as_of: date,
+) -> DataFrame:
+    """One row for each parcel and each co-ownership lot of the accounts in ``deceased_joint_accounts``."""
+    accounts = materialize(deceased_joint_accounts(owners, deaths, as_of))
+    return account_property(accounts, parcel_accounts, parcels, premises, lots, communes, "joint property layer")
+
+
+def estate_inventories(
+    owners: DataFrame, deaths: DataFrame, parcel_accounts: DataFrame, premises: DataFrame, as_of: date
+) -> DataFrame:
+    """One row for each deceased person and each parcel or unit on an account, sole or joint, where the person is an owner.
+
+    A person is a death record in its latest version. ``rights`` lists what
+    the person holds in the account, and ``other_owners`` counts the owner
+    rows of the account that aren't the person's. Repeated owner rows and
+    death records change nothing.
+    """
+    persons = latest_versions(deaths).select(*RECORD_KEY, "date_deces")
+    held_by = owners.where(F.col("id_dnupro").isNotNull()).distinct()
+    of_age = held_by.where(plausible_age(completed_years(parse_dmy("jdatnss"), as_of)))
+    links = link_owners_to_deaths(
+        of_age, persons, owner_carry=("id_dnupro", "ccodro"), death_carry=persons.columns, block_owners=owners)
+    estates = materialize(links.groupBy(*persons.columns, "id_dnupro").agg(
+        F.array_join(F.array_sort(F.collect_set("ccodro")), ",").alias("rights"), F.count(F.lit(1)).alias("own_rows")))
+    # Only accounts of the deceased are counted and looked up.
+    accounts = held_by.join(estates.select("id_dnupro").distinct(), "id_dnupro", "left_semi").groupBy("id_dnupro").agg(
+        F.count(F.lit(1)).alias("all_rows"))
+    none = F.lit(None).cast("long")
+    held = parcel_accounts.select("id_dnupro", F.lit("parcel").alias("kind"), F.col("id_par").alias("id"), "id_com",
+                                  F.col("dcntpa").alias("area"), none.alias("rental_value")).union(
+        premises.select("id_dnupro", F.lit("unit"), "id_local", "id_com", none, "dvltrt"))
+    return estates.join(accounts, "id_dnupro").join(held, "id_dnupro").select(
+        *persons.columns, "kind", "id", "id_com", "id_dnupro", "rights", (F.col("all_rows") - F.col("own_rows")).alias("other_owners"),
+        "area", "rental_value")
