@@ -90,3 +90,52 @@ def within(a: Shape, b: Shape, gap: float) -> bool:
     if min(_nearest(first[:, 0], second), _nearest(second[:, 0], first)) <= gap ** 2 or _meet(first, second):
         return True
     return any(a.holds(p[0, 0]) for p in b.polygons) or any(b.holds(p[0, 0]) for p in a.polygons)
+
+
+def _kept_side(ring: np.ndarray, axis: int, limit: float, above: bool) -> np.ndarray:
+    """The part of a ring on one side of a line across ``axis``, closed along the line; net areas stay right where it crosses itself."""
+    if not len(ring):
+        return ring
+    after = np.roll(ring, -1, axis=0)
+    a, b = ring[:, axis] - limit, after[:, axis] - limit
+    inside = a >= 0 if above else a <= 0
+    crossed = (a * b) < 0
+    share = np.where(crossed, a, 0.0) / np.where(crossed, a - b, 1.0)
+    cut = ring + share[:, None] * (after - ring)
+    cut[crossed, axis] = limit
+    return np.stack([ring, cut], axis=1)[np.stack([inside, crossed], axis=1)]
+
+
+def _net_area(ring: np.ndarray) -> float:
+    """Plane area, positive where the ring turns counterclockwise."""
+    if len(ring) < 3:
+        return 0.0
+    x, y = (ring - ring[0]).T
+    return float((x * np.roll(y, -1) - np.roll(x, -1) * y).sum()) / 2
+
+
+def areas_by_square(wkb: bytes, size: float) -> dict[tuple[int, int], float]:
+    """The area in each square of a grid that the shape reaches into; holes, and loops against a ring's net direction, count against it."""
+    found: dict[tuple[int, int], float] = {}
+    for rings in read_polygons(wkb):
+        for i, ring in enumerate(rings):
+            whole = _net_area(ring)
+            if not whole:
+                continue
+            sign = (1 if whole > 0 else -1) * (-1 if i else 1)
+            left, right = (int(np.floor(f(ring[:, 0]) / size)) for f in (np.min, np.max))
+            for x in range(left, right + 1):
+                strip = ring if left == right else _kept_side(_kept_side(ring, 0, x * size, True), 0, (x + 1) * size, False)
+                if not len(strip):
+                    continue
+                low, high = (int(np.floor(f(strip[:, 1]) / size)) for f in (np.min, np.max))
+                for y in range(low, high + 1):
+                    part = strip if low == high else _kept_side(_kept_side(strip, 1, y * size, True), 1, (y + 1) * size, False)
+                    found[x, y] = found.get((x, y), 0.0) + sign * _net_area(part)
+    return found
+
+
+def square(x: int, y: int, size: float) -> bytes:
+    """A grid square as 2D WKB MultiPolygon."""
+    corners = [(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1), (x, y)]
+    return struct.pack("<BIIBIII10d", 1, _MULTIPOLYGON, 1, 1, 3, 1, 5, *(size * c for corner in corners for c in corner))

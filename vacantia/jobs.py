@@ -17,6 +17,7 @@ from vacantia import DEFAULT_AS_OF
 from vacantia.functions.dates import ZERO_PARTS_FIRST
 from vacantia.operators import linkage as lk
 from vacantia.operators import owners as ow
+from vacantia.plans import land_grid as lg
 from vacantia.plans import layers as ly
 from vacantia.plans import link_checks as lc
 from vacantia.plans import linkage_reports as lr
@@ -359,6 +360,14 @@ def reviewed_property_layer(
     return _layer(spark, lc.reviewed_property_layer(*tables, as_of), output_path)
 
 
+def deceased_land_grid(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, cell_size: float = 1000.0, output_path: str | None = None
+) -> DataFrame:
+    """Share of land held by deceased sole owners per grid square; written as a table when ``output_path`` is given."""
+    (parcels,) = _t(spark, tables_dir, "parcels")
+    return _layer(spark, lg.deceased_land_grid(parcels, deceased_owner_parcels(spark, tables_dir, as_of), cell_size), output_path)
+
+
 def web_map_features(
     spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, output_path: str | None = None
 ) -> DataFrame:
