@@ -19,12 +19,12 @@ LEAST_LAND = 1.0
 def _divided(size: float):
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(x, y, area, of_dead) for wkb, of_dead in zip(batch.column("geom").to_pylist(), batch.column("deceased").to_pylist(), strict=True)
+            rows = [(parcel, x, y, area) for parcel, wkb in zip(batch.column("id_par").to_pylist(), batch.column("geom").to_pylist(), strict=True)
                     for (x, y), area in areas_by_square(wkb, size).items()]
             columns = zip(*rows, strict=True) if rows else ((), (), (), ())
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.bool_())
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.float64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["cell_x", "cell_y", "area", "deceased"])
+                [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["id_par", "cell_x", "cell_y", "area"])
 
     return divide
 
@@ -34,18 +34,18 @@ def deceased_land_grid(parcels: DataFrame, parcel_layer: DataFrame, size: float)
 
     A parcel counts in every square that it reaches into, with its area
     there. Parcels without an outline, or with one that map layers can't
-    take, are left out. Outlines are divided where they are read or joined,
-    and only areas by square are shuffled further.
+    take, are left out. Outlines are divided where they are read, so only
+    their areas by square are shuffled.
     """
     held = parcel_layer.select("id_par").distinct().withColumn("_held", F.lit(True))
-    land = parcels.where(F.col("geom").isNotNull() & is_accepted("geom")).join(held, "id_par", "left").select(
-        "geom", F.coalesce("_held", F.lit(False)).alias("deceased"))
+    land = parcels.where(F.col("geom").isNotNull() & is_accepted("geom")).select("id_par", "geom").mapInArrow(
+        _divided(size), "id_par string, cell_x long, cell_y long, area double")
 
     @F.pandas_udf("binary")
     def outline(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([square(*cell, size) for cell in zip(x, y, strict=True)])
 
-    squares = land.mapInArrow(_divided(size), "cell_x long, cell_y long, area double, deceased boolean").groupBy("cell_x", "cell_y").agg(
-        F.sum("area").alias("land_area"), F.sum(F.when(F.col("deceased"), F.col("area")).otherwise(0.0)).alias("deceased_area"))
+    squares = land.join(held, "id_par", "left").groupBy("cell_x", "cell_y").agg(
+        F.sum("area").alias("land_area"), F.sum(F.when(F.col("_held"), F.col("area")).otherwise(0.0)).alias("deceased_area"))
     return squares.where(F.col("land_area") >= LEAST_LAND).select(
         "*", (F.col("deceased_area") / F.col("land_area")).alias("deceased_share"), outline("cell_x", "cell_y").alias("geom"))
