@@ -50,3 +50,14 @@ def medium_dir():
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture()
+def checkpointed(spark):
+    """The bytes that checkpoints have written since the test began, as a function."""
+    def size() -> int:
+        root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(root) for name in names)
+
+    before = size()
+    return lambda: size() - before

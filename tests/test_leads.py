@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.compare import diff, duck
 from tests.conftest import data_dir
 from vacantia import jobs
-from vacantia.plans import leads_sql
+from vacantia.plans import leads_sql, successions
 from vacantia.plans.link_checks import LINK, latest_verdicts
+from vacantia.sources.readers import conform_source
 from vacantia.sources.sinks import read_layer
 
 CASES = {
@@ -68,3 +69,25 @@ def test_joint_property_is_written(spark, small_dir, scratch):
     rows = jobs.deceased_joint_property(spark, small_dir, output_path=path).count()
     assert rows == jobs.deceased_joint_property(spark, small_dir).count() == read_layer(spark, path).count()
     assert read_layer(spark, path).schema["geom"].metadata["srid"] == 2154
+
+
+@pytest.mark.parametrize(("listed", "part"), [(20, 1_000), (1, 7)])
+def test_heirs_of_a_common_surname(spark, monkeypatch, checkpointed, listed, part):
+    """Made-up namesakes of one town, some with a second town: pairs aren't stored, and each counts all common towns."""
+    monkeypatch.setattr(successions, "LISTED_COMMUNES", listed)
+    monkeypatch.setattr(successions, "PART_DECEASED", part)
+    people = [(f"A{i}", f"NAME{i:03}", i < 150) for i in range(300)]
+    owners = conform_source(spark.createDataFrame(
+        [(a, "1", "MARTIN", given, "01/02/1950") for a, given, _ in people],
+        "id_dnupro string, gtoper string, dnomlp string, dprnlp string, jdatnss string"), "owners")
+    deaths = conform_source(spark.createDataFrame(
+        [("MARTIN", given, "1950-02-01", "2020-01-01") for _, given, dead in people if dead],
+        "nom string, prenom string, date_naissance string, date_deces string"), "deaths")
+    land = spark.createDataFrame([(a, "T1") for a, _, _ in people], "id_dnupro string, id_com string")
+    built = spark.createDataFrame([(a, "T2") for a, _, _ in people[::3]], "id_dnupro string, id_com string")
+    found = successions.heir_candidates(owners, deaths, land, built, dt.date(2026, 1, 1)).select(
+        "id_dnupro", "heir_account", "shared_communes").collect()
+    second = {a for a, _, _ in people[::3]}
+    assert sorted(map(tuple, found)) == sorted(
+        (a, b, 2 if {a, b} <= second else 1) for a, _, dead in people if dead for b, _, gone in people if not gone)
+    assert checkpointed() < 20 * len(found)

@@ -21,6 +21,19 @@ from vacantia.session import materialize
 USUFRUCT, BARE_OWNERSHIP = "U", "N"
 NATURAL_PERSON = "1"
 OWNER_ROW = ("id_dnupro", "dnomlp", "dprnlp", "jdatnss")
+#: An account with more municipalities than this doesn't carry their list with each of them.
+LISTED_COMMUNES = 20
+#: Deceased owners of one surname and municipality that a task pairs with candidates.
+PART_DECEASED = 1_000
+
+
+def _holdings(parcel_accounts: DataFrame, premises: DataFrame) -> DataFrame:
+    """Each account with each municipality where it holds property; ``communes`` lists them all, but is null for the largest holders."""
+    held = parcel_accounts.select("id_dnupro", "id_com").union(premises.select("id_dnupro", "id_com")).where(
+        "id_dnupro is not null and id_com is not null")
+    lists = held.groupBy("id_dnupro").agg(F.collect_set("id_com").alias("_all"))
+    return lists.select(
+        "id_dnupro", F.explode("_all").alias("id_com"), F.when(F.size("_all") <= LISTED_COMMUNES, F.col("_all")).alias("communes"))
 
 
 def heir_candidates(
@@ -29,27 +42,41 @@ def heir_candidates(
     """Living persons with a deceased sole owner's surname and property in a municipality where the deceased holds some.
 
     Surname and municipality are one join key, so the holders of a common
-    surname meet only where they own property. Whether a candidate lives is
-    checked for the candidates found, not for every owner.
+    surname meet only where they own property. There may be far more pairs
+    than owners, so all that concerns one person is settled before persons
+    are paired, and pairs leave the join as they are found. Two accounts that
+    share several municipalities are paired in the first one only; pairs with
+    one of the few accounts too large for that are counted afterwards.
     """
     sole = sole_owners(owners, as_of, columns=("dnomlp", "dprnlp", "jdatnss")).where(plausible_age("age"))
     links = link_owners_to_deaths(
         sole, deaths, owner_carry=("id_dnupro", "dnomlp"), death_carry=("date_deces",), block_owners=owners)
     dead = links.groupBy("id_dnupro", normalise("dnomlp").alias("surname")).agg(F.max("date_deces").alias("date_deces")).where(
         (F.col("surname") != "") & ~has_wildcard("surname"))
-    held = parcel_accounts.select("id_dnupro", "id_com").union(premises.select("id_dnupro", "id_com")).where(
-        "id_dnupro is not null and id_com is not null").distinct()
+    held = materialize(_holdings(parcel_accounts, premises))
+    place = ["surname", "id_com"]
+    left = materialize(dead.join(held, "id_dnupro"))
+    # The deceased of a crowded place are divided into parts, and each part meets all candidates.
+    parts = left.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / PART_DECEASED).cast("int").alias("_parts"))
+
     persons = owners.where((F.col("gtoper") == NATURAL_PERSON) & F.col("id_dnupro").isNotNull()).select(*OWNER_ROW).distinct()
-    near = persons.withColumn("surname", normalise("dnomlp")).join(held, "id_dnupro").withColumnRenamed("id_dnupro", "heir_account")
-    found = materialize(
-        dead.join(held, "id_dnupro").join(near, ["surname", "id_com"]).where("id_dnupro != heir_account")
-        .groupBy("id_dnupro", "date_deces", "heir_account", *OWNER_ROW[1:]).agg(F.count(F.lit(1)).alias("shared_communes")))
-    asked = found.select(F.col("heir_account").alias("id_dnupro"), *OWNER_ROW[1:]).distinct()
-    died = link_owners_to_deaths(asked, deaths, owner_carry=OWNER_ROW, death_carry=()).distinct().withColumnRenamed(
-        "id_dnupro", "heir_account")
+    near = materialize(persons.withColumn("surname", normalise("dnomlp")).join(held, "id_dnupro").join(parts, place))
+    asked = near.select(*OWNER_ROW).distinct()
+    died = link_owners_to_deaths(asked, deaths, owner_carry=OWNER_ROW, death_carry=()).distinct()
     # Rows with a null name or birth date link to no death, so plain equality finds all that do.
-    return found.join(died, ["heir_account", *OWNER_ROW[1:]], "left_anti").select(
-        "id_dnupro", "date_deces", "heir_account", *OWNER_ROW[1:], "shared_communes")
+    heirs = near.join(died, list(OWNER_ROW), "left_anti").select(
+        *place, F.col("id_dnupro").alias("heir_account"), *OWNER_ROW[1:], F.col("communes").alias("_heir_communes"),
+        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    parted = left.join(parts, place).withColumn("_part", F.pmod(F.xxhash64("id_dnupro"), F.col("_parts")).cast("int")).drop("_parts")
+    pairs = parted.join(heirs, [*place, "_part"]).where("id_dnupro != heir_account")
+
+    row = ("id_dnupro", "date_deces", "heir_account", *OWNER_ROW[1:])
+    listed = F.col("communes").isNotNull() & F.col("_heir_communes").isNotNull()
+    common = F.array_intersect("communes", "_heir_communes")
+    single = (F.size("communes") == 1) | (F.size("_heir_communes") == 1)
+    once = pairs.where(listed & (single | (F.array_min(common) == F.col("id_com")))).select(
+        *row, F.when(single, 1).otherwise(F.size(common)).cast("long").alias("shared_communes"))
+    return once.union(pairs.where(~listed).groupBy(*row).agg(F.count(F.lit(1)).alias("shared_communes")))
 
 
 def ended_usufructs(owners: DataFrame, deaths: DataFrame, parcel_accounts: DataFrame, premises: DataFrame) -> DataFrame:
