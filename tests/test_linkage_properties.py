@@ -45,6 +45,19 @@ def test_hot_dates_take_the_trigram_path(tabs):
         assert rows(forced.select(*linkage.LINK_COLUMNS)) == expected
 
 
+def test_register_rows_go_only_to_trigrams_in_use(spark):
+    """Made-up names: a long surname has many trigrams, but owners of its birth date look up one; nobody is born on the other date."""
+    from vacantia.operators import linkage
+    owners = spark.createDataFrame([("A", "MARTIN", "JEAN", "01/02/1950"), ("B", "DURAND", "JEAN", "01/02/1950")],
+                                   "id_dnupro string, dnomlp string, dprnlp string, jdatnss string")
+    deaths = spark.createDataFrame([("SAINT-MARTIN-DE-LA-TOUR", "JEAN", "1950-02-01"), ("MARTIN", "JEAN", "1951-02-01")],
+                                   "nom string, prenom string, date_naissance string")
+    sides = linkage.owner_keys(owners, ("id_dnupro",)), linkage.death_keys(deaths, ("nom",))
+    _, filed = linkage._trigram_level(*sides)
+    assert [(r.nom, r._d_key) for r in filed.collect()] == [("SAINT-MARTIN-DE-LA-TOUR", "MAR")]
+    assert [r.id_dnupro for r in linkage.join_keys(*sides, method="gram").collect()] == ["A"]
+
+
 def test_repeated_register_rows_change_no_summary(tabs):
     owners, deaths = tabs
     sole = sole_owners(owners, DEFAULT_AS_OF)
