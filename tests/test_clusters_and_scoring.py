@@ -78,6 +78,15 @@ def test_clusters_match_brute_force(spark):
     assert got == brute_force(ROWS)
 
 
+def test_only_linked_persons_are_labelled(spark, checkpointed):
+    """Made-up persons without a likeness to anyone: no round of labels stores them."""
+    rows = [(f"A{i}", "01", f"NAME{i:05}", "JEAN", "01/02/1950") for i in range(3_000)]
+    df = conform_source(spark.createDataFrame(
+        rows, "id_dnupro string, dnulp string, dnomlp string, dprnlp string, jdatnss string"), "owners")
+    assert owner_identity_clusters(df).where("cluster_size = 1 and accounts = 1").count() == len(rows)
+    assert checkpointed() < 10 * len(rows)
+
+
 def test_match_model_separates_held_out_links(spark):
     # Comparison vectors made up for the test: true links mostly agree on every
     # piece of evidence, namesakes mostly disagree on birthplace, sex and claims.

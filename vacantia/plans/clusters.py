@@ -11,13 +11,15 @@ The work is organised so that no group's pairs are all formed:
    joined, so they collapse into one name class first;
 2. edges between classes come from a blocked join: a class whose surname is
    at least three characters probes with its first trigram, every class is
-   indexed under each distinct trigram of its surname and under the empty
-   key (which the shorter surnames probe); the containment test then runs
-   on the candidates of one (birth date, key) block only;
+   indexed under those distinct trigrams of its surname, and the empty key
+   (which the shorter surnames probe), that some class of its birth date
+   probes; the containment test then runs on the candidates of one (birth
+   date, key) block only;
 3. components are found by min-label propagation over the class graph
    with pointer jumping, a few joins and aggregations per round, with the
    labels checkpointed each round so lineage stays short and a lost
-   executor only repeats one round.
+   executor only repeats one round. Only classes with an edge take part;
+   most have none and are clusters by themselves.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.dates import parse_dmy
 from vacantia.functions.names import distinct_grams, normalise
+from vacantia.operators.joins import looked_up_keys
 from vacantia.session import materialize
 
 NODE_COLUMNS = ("id_dnupro", "dnulp", "dnomlp", "dprnlp", "jdatnss")
@@ -47,12 +50,12 @@ def identity_nodes(owners: DataFrame) -> DataFrame:
 def class_edges(classes: DataFrame) -> DataFrame:
     """Undirected edges (a, b) between name classes that are alike."""
     probe_key = F.when(F.char_length("cls.sn") >= 3, F.substring("cls.sn", 1, 3)).otherwise(F.lit(""))
-    probes = classes.select(F.col("cls").alias("a"), probe_key.alias("_key"))
-    index = classes.select(
-        F.col("cls").alias("c"), F.explode(F.array_union(distinct_grams("cls.sn"), F.array(F.lit("")))).alias("_key")
-    )
+    probes = classes.select(F.col("cls").alias("a"), probe_key.alias("_pk"))
+    index = looked_up_keys(
+        classes.select(F.col("cls").alias("c")), F.col("c.b"), F.array_union(distinct_grams("c.sn"), F.array(F.lit(""))),
+        probes.select(F.col("a.b").alias("_group"), F.col("_pk").alias("_probe")))
     cond = (F.col("a.b") == F.col("c.b")) & (F.col("_pk") == F.col("_key"))
-    pairs = probes.withColumnRenamed("_key", "_pk").join(index, cond).where(
+    pairs = probes.join(index, cond).where(
         (F.col("a") != F.col("c"))
         & F.contains(F.col("c.sn"), F.col("a.sn"))
         & (F.contains(F.col("c.gn"), F.col("a.gn")) | F.contains(F.col("a.gn"), F.col("c.gn")))
@@ -74,38 +77,33 @@ def propagate_min_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """
     current = materialize(labels)
     while True:
-        offered = edges.join(current.withColumnRenamed("cls", "b"), "b").select(F.col("a").alias("cls"), "label")
-        hooked = current.unionByName(offered).groupBy("cls").agg(F.min("label").alias("label"))
+        own = current.select("cls", "label", F.col("label").alias("_old"))
+        offered = edges.join(current.withColumnRenamed("cls", "b"), "b").select(F.col("a").alias("cls"), "label", F.lit(None).alias("_old"))
+        hooked = own.unionByName(offered).groupBy("cls").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
         jumped = hooked.join(
             hooked.select(F.col("cls").alias("_src"), F.col("label").alias("_src_label")),
             F.col("label.cls") == F.col("_src"), "left",
-        ).select("cls", F.least("label", F.coalesce("_src_label", "label")).alias("label"))
-        nxt = materialize(jumped)
-        changed = (
-            nxt.join(current.withColumnRenamed("label", "_old"), "cls")
-            .where(F.col("label") < F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        current = nxt
-        if changed == 0:
+        ).select("cls", F.least("label", F.coalesce("_src_label", "label")).alias("label"), "_old")
+        found = materialize(jumped)
+        current = found.select("cls", "label")
+        if found.where(F.col("label") < F.col("_old")).isEmpty():
             return current
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Every vertex (cls) of the undirected ``edges`` (a, b) with the least vertex of its component (root)."""
+    ends = edges.select(F.col("a").alias("cls")).distinct()
+    return propagate_min_labels(ends.select("cls", F.struct("cls").alias("label")), edges).select(
+        "cls", F.col("label.cls").alias("root"))
+
+
 def owner_identity_clusters(owners: DataFrame) -> DataFrame:
     """One row per node with its cluster id, cluster size and account count."""
     nodes = identity_nodes(owners)
-    # The propagated label pairs the least row label with its class, so two
-    # components whose least row labels happen to be equal stay apart.
-    classes = nodes.groupBy("cls").agg(F.min("label").alias("_least")).select(
-        "cls", F.struct("_least", "cls").alias("label")
-    )
-    edges = materialize(class_edges(classes.select("cls")))
-    labels = propagate_min_labels(classes, edges)
-    clustered = nodes.join(labels.withColumnRenamed("label", "_component"), "cls")
+    roots = component_roots(materialize(class_edges(nodes.select("cls").distinct())))
+    # Clusters are told apart by their least class, as two may have equal least row labels.
+    clustered = nodes.join(roots, "cls", "left").select(*NODE_COLUMNS, "label", F.coalesce("root", "cls").alias("_component"))
     sizes = clustered.groupBy("_component").agg(
-        F.count(F.lit(1)).alias("cluster_size"), F.count_distinct("id_dnupro").alias("accounts")
-    )
-    return clustered.join(sizes, "_component").select(
-        *NODE_COLUMNS, F.col("_component._least").alias("cluster_id"), "cluster_size", "accounts"
+        F.min("label").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"), F.count_distinct("id_dnupro").alias("accounts")
     )
+    return clustered.join(sizes, "_component").select(*NODE_COLUMNS, "cluster_id", "cluster_size", "accounts")
