@@ -91,6 +91,22 @@ def test_register_merge_ignores_replayed_delivery(spark, tables, deliveries, tmp
     assert rows(out) == rows(latest_versions(tables["deaths"]))
 
 
+@pytest.mark.parametrize("stream", [st.new_lead_alerts_stream, st.death_summary_stream])
+def test_owners_are_prepared_once_for_all_batches(spark, tables, deliveries, tmp_path, stream):
+    folder, names = deliveries
+    land(folder, str(tmp_path / "landing"), names[:40])
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        seen.add(1)
+        return name
+
+    owners = tables["owners"].withColumn("dnomlp", counted("dnomlp"))
+    stream(spark, owners, str(tmp_path / "landing"), str(tmp_path / "t"), str(tmp_path / "c"), DEFAULT_AS_OF, files_per_batch=10)
+    assert 0 < seen.value <= 2 * owners.count()
+
+
 def test_alerts_once_per_account(spark, tables, deliveries, tmp_path):
     folder, names = deliveries
     landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))

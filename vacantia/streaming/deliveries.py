@@ -24,13 +24,14 @@ with another checkpoint stops with an error before it changes anything.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vacantia.operators.linkage import FLAGS, flags_false_when_null, link_owners_to_deaths, plausible_age, summarise_links
+from vacantia.operators.linkage import FLAGS, death_keys, flags_false_when_null, join_keys, owner_keys, plausible_age, summarise_links
 from vacantia.operators.owners import sole_owners
 from vacantia.plans.layers import lot_layer_rows
 from vacantia.plans.register import (
@@ -98,17 +99,28 @@ def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _batch_summary(sole: DataFrame, batch: DataFrame, as_of: date, owners: DataFrame) -> DataFrame:
-    links = link_owners_to_deaths(sole, batch, death_carry=("date_deces",), block_owners=owners)
-    return summarise_links(links, as_of).select(*SUMMARY_KEYS, "date_deces", *FLAGS)
+class _Linker:
+    """Links sole owners to each batch in turn; the owners are static, so they are found and prepared once, for the first batch."""
 
+    def __init__(self, sole: DataFrame):
+        self._sole = sole
+        self._prepared: DataFrame | None = None
 
-def _merge_summary_batch(summary: VersionedTable, sole: DataFrame, batch: DataFrame, batch_id: int,
-                         as_of: date, owners: DataFrame) -> DataFrame:
+    def links(self, batch: DataFrame, death_carry: Sequence[str]) -> DataFrame:
+        if self._prepared is None:
+            self._prepared = materialize(owner_keys(self._sole, SUMMARY_KEYS))
+        return join_keys(self._prepared, death_keys(batch, death_carry)).select(*SUMMARY_KEYS, *death_carry)
+
+
+def _batch_summary(linker: _Linker, batch: DataFrame, as_of: date) -> DataFrame:
+    return summarise_links(linker.links(batch, ("date_deces",)), as_of).select(*SUMMARY_KEYS, "date_deces", *FLAGS)
+
+
+def _merge_summary_batch(summary: VersionedTable, linker: _Linker, batch: DataFrame, batch_id: int, as_of: date) -> DataFrame:
     """Merge one batch into the summary table and return the updated rows; more of them if it was merged before."""
     if summary.has_version(batch_id):
         return summary.read_changed(batch_id)
-    partial = materialize(_batch_summary(sole, batch, as_of, owners))
+    partial = materialize(_batch_summary(linker, batch, as_of))
     summary.merge(partial, batch_id, lambda old, new: new if old is None else merge_summaries(old, new))
     return summary.read_changed(batch_id).join(partial.select(*SUMMARY_KEYS), list(SUMMARY_KEYS), "left_semi")
 
@@ -118,11 +130,11 @@ def death_summary_stream(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Keep the death summary table current as deliveries arrive; return it."""
-    sole = sole_owners(owners, as_of)
+    linker = _Linker(sole_owners(owners, as_of))
     summary = VersionedTable(spark, table_path, ("id_dnupro",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_summary_batch(summary, sole, batch, batch_id, as_of, owners)
+        _merge_summary_batch(summary, linker, batch, batch_id, as_of)
 
     _run(read_deliveries(spark, landing, files_per_batch), handle, checkpoint, summary)
     return summary.read()
@@ -158,11 +170,11 @@ def delivery_summary_stream(
 
 def first_links(links: DataFrame) -> DataFrame:
     """Per account: earliest arrival, its least delivery name and greatest death date."""
-    firsts = links.groupBy("id_dnupro").agg(F.min("received_at").alias("first_received"))
-    at_first = links.join(firsts, "id_dnupro").where(F.col("received_at") == F.col("first_received"))
-    return at_first.groupBy("id_dnupro", "first_received").agg(
-        F.min("source_file").alias("first_source_file"), F.max("date_deces").alias("first_date_deces")
-    )
+    arrivals = links.where("received_at is not null").groupBy("id_dnupro", "received_at").agg(
+        F.min("source_file").alias("source_file"), F.max("date_deces").alias("date_deces"))
+    return arrivals.groupBy("id_dnupro").agg(F.min(F.struct("received_at", "source_file", "date_deces")).alias("_first")).select(
+        "id_dnupro", F.col("_first.received_at").alias("first_received"), F.col("_first.source_file").alias("first_source_file"),
+        F.col("_first.date_deces").alias("first_date_deces"))
 
 
 def completed_alerts(log: DataFrame) -> DataFrame:
@@ -182,16 +194,13 @@ def new_lead_alerts_stream(
     time of an alert (or an earlier one) update its delivery name and death
     date, and the log marks them as completing it.
     """
-    sole = sole_owners(owners, as_of).where(plausible_age("age"))
+    linker = _Linker(sole_owners(owners, as_of).where(plausible_age("age")))
     alerts = AppendLog(spark, table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if alerts.has_batch(batch_id):
             return
-        links = link_owners_to_deaths(
-            sole, batch, owner_carry=("id_dnupro",), death_carry=("received_at", "source_file", "date_deces"),
-            block_owners=owners,
-        )
+        links = linker.links(batch, ("received_at", "source_file", "date_deces"))
         known = alerts.read(ALERT_LOG_SCHEMA).groupBy("id_dnupro").agg(F.min("first_received").alias("_known"))
         found = first_links(links).join(known, "id_dnupro", "left").where("_known is null or first_received <= _known")
         alerts.append(found.select(*ALERT_SCHEMA.fieldNames(), F.col("_known").isNotNull().alias("completes")), batch_id)
@@ -213,13 +222,14 @@ def deceased_owner_lots_stream(
     a full rebuild.
     """
     sole = sole_owners(owners, as_of)
+    linker = _Linker(sole)
     summary = VersionedTable(spark, f"{table_path.rstrip('/')}/_summary", ("id_dnupro",))
     layer = VersionedTable(spark, f"{table_path.rstrip('/')}/layer", ("id_local", "klot"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if layer.has_version(batch_id):
             return
-        touched = _merge_summary_batch(summary, sole, batch, batch_id, as_of, owners)
+        touched = _merge_summary_batch(summary, linker, batch, batch_id, as_of)
         accounts = flags_false_when_null(touched.where(plausible_age("age")))
         rows = lot_layer_rows(lots, premises, accounts, parcels, communes)
         layer.upsert(rows, batch_id)
