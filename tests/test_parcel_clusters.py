@@ -77,6 +77,14 @@ def test_clusters_equal_all_pairs(spark, monkeypatch, crowd):
     assert pc.parcel_clusters(parcels.where("false"), 50.0).count() == 0
 
 
+def test_pairs_lead_to_the_first_parcel():
+    """A row of parcels, each next to the last: no chain is left to follow."""
+    shapes = [Shape(wkb([box(60.0 * i, 0, 20, 20)])) for i in range(40)]
+    ids = [f"P{i:02}" for i in range(40)]
+    assert sorted(pc.neighbours(ids, shapes, 50.0)) == [("P00", i) for i in ids[1:]]
+    assert pc.neighbours(ids, shapes, 30.0) == []
+
+
 def test_every_located_parcel_is_placed(spark, medium_dir):
     layer = jobs.deceased_owner_parcels(spark, medium_dir).where("geom is not null")
     clusters = jobs.deceased_parcel_clusters(spark, medium_dir).collect()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.shapes import Shape, within
 from vacantia.operators.joins import meeting_parts
-from vacantia.plans.clusters import propagate_min_labels
+from vacantia.plans.clusters import component_roots
 from vacantia.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CELL_SIZE = 400.0
 #: Parcels of one part of a square.
 CELL_PARCELS = 500
+#: Parcels of a task. Outlines are small, but take long to compare, so tasks aren't sized by bytes.
+TASK_PARCELS = 2_000
 
 
 def _laid(max_gap: float, size: float):
@@ -53,15 +55,16 @@ def _laid(max_gap: float, size: float):
 
 
 def neighbours(ids: list[str], shapes: list[Shape], max_gap: float) -> list[tuple[str, str]]:
-    """Pairs that connect all neighbours; parcels that others connect already aren't compared."""
-    boxes, group, found = np.array([s.box for s in shapes]).reshape(-1, 4), np.arange(len(ids)), []
+    """Pairs that connect all neighbours, each parcel to the first of its group; parcels that others connect already aren't compared."""
+    boxes, group = np.array([s.box for s in shapes]).reshape(-1, 4), np.arange(len(ids))
     for i in range(len(ids)):
-        apart = np.maximum(boxes[i + 1:, :2] - boxes[i, 2:], boxes[i, :2] - boxes[i + 1:, 2:]).clip(0)
-        for j in np.flatnonzero((apart ** 2).sum(axis=1) <= (max_gap + 1e-6) ** 2) + i + 1:
+        # Only parcels of other groups can add anything, and in a crowd most soon belong to one.
+        others = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+        apart = np.maximum(boxes[others, :2] - boxes[i, 2:], boxes[i, :2] - boxes[others, 2:]).clip(0)
+        for j in others[(apart ** 2).sum(axis=1) <= (max_gap + 1e-6) ** 2]:
             if group[i] != group[j] and within(shapes[i], shapes[j], max_gap):
-                group[group == group[j]] = group[i]
-                found.append((ids[i], ids[j]))
-    return found
+                group[group == max(group[i], group[j])] = min(group[i], group[j])
+    return [(ids[first], ids[i]) for i, first in enumerate(group) if first != i]
 
 
 def _compared(max_gap: float):
@@ -92,15 +95,15 @@ def parcel_clusters(parcels: DataFrame, max_gap: float) -> DataFrame:
     least parcel.
     """
     parcels = materialize(parcels.where("geom is not null").select("id_par", "id_dnupro", "contenance", "geom"))
-    shapes = parcels.select("id_par", "geom").dropDuplicates(["id_par"])
+    tasks = parcels.count() // TASK_PARCELS + 1
+    shapes = parcels.select("id_par", "geom").repartition(tasks, "id_par").dropDuplicates(["id_par"])
     laid = shapes.mapInArrow(_laid(max_gap, max(CELL_SIZE, 8 * max_gap)), "id_par string, geom binary, x long, y long")
     place = ("x", "y", "low", "high")
-    links = meeting_parts(materialize(laid), ("x", "y"), "id_par", CELL_PARCELS).repartition(*place).sortWithinPartitions(*place).mapInArrow(
+    links = meeting_parts(materialize(laid), ("x", "y"), "id_par", CELL_PARCELS).repartition(tasks, *place).sortWithinPartitions(*place).mapInArrow(
         _compared(max_gap), "a string, b string")
     edges = materialize(links.union(links.select("b", "a")).distinct())
-    own = F.col("id_par")
-    labels = propagate_min_labels(shapes.select(own.alias("cls"), F.struct(own.alias("_least"), own.alias("cls")).alias("label")), edges)
-    placed = parcels.drop("geom").join(labels.select(F.col("cls").alias("id_par"), F.col("label._least").alias("cluster_id")), "id_par")
+    roots = component_roots(edges).withColumnRenamed("cls", "id_par")
+    placed = parcels.drop("geom").join(roots, "id_par", "left").withColumn("cluster_id", F.coalesce("root", "id_par"))
     clusters = placed.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("cluster_size"), F.coalesce(F.sum("contenance"), F.lit(0)).cast("long").alias("cluster_area"),
         F.count_distinct("id_dnupro").alias("accounts"))
