@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from vacantia.llm.byte_pairs import PIECES, RANK_FILE, Encoder, encode_texts, read_ranks
+from vacantia.llm.byte_pairs import PIECES, RANK_FILE, Encoder, _coded, encode_texts, read_ranks
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), RANK_FILE)
 
@@ -54,3 +55,14 @@ def test_rows(spark):
     assert sorted((r.doc_id or 0, bytes(r.decoded).decode(), r.n_tokens == len(r.ids)) for r in out) == sorted(
         (i or 0, t or "", True) for i, t in rows)
     assert encode_texts(df.where("false"), PATH).count() == 0
+
+
+def test_tasks_hold_the_tokens_of_few_long_texts_at_once():
+    class Ranks:
+        value = {bytes([i]): i for i in range(256)}
+
+    texts = pa.array(["long text " * 20_000] * 20)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(20)), texts], ["doc_id", "text"])
+    made = list(_coded(Ranks, digests=False)(iter([batch])))
+    assert [i for b in made for i in b.column("doc_id").to_pylist()] == list(range(20))
+    assert max(b.num_rows for b in made) <= 5

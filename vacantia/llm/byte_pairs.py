@@ -23,7 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from vacantia.llm.tables import read
+from vacantia.llm.tables import read, small_batches
 
 #: Splits a text into pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -177,7 +177,7 @@ class Encoder:
 def _coded(ranks, digests: bool):
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             columns = [[], [], []]
             for text in batch.column("text"):
                 ids = encoder.encode(text.as_py() or "")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.llm.labelled import fold, training_rows
-from vacantia.llm.tables import read, written
+from vacantia.llm.tables import read, small_batches, written
 
 #: Labelled rows that the model is fitted on, at most (about).
 TRAINING_ROWS = 20_000
@@ -59,7 +59,7 @@ def features_of(text: bytes, lexicon: frozenset[bytes], stems: frozenset[bytes])
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         terms, labels = [], []
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
             words = set(words_of(text or b""))
@@ -85,7 +85,7 @@ def learn_lexicon(rows: DataFrame) -> tuple[frozenset[bytes], frozenset[bytes]]:
 def with_features(df: DataFrame, lexicon) -> DataFrame:
     """``df`` with the features, as one array column, in place of its text."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             values = [features_of(x or b"", *lexicon) for x in batch.column("text").to_pylist()]
             rest = batch.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays(
