@@ -78,3 +78,25 @@ def test_large_group_sends_few_texts(spark, monkeypatch):
     got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).select("component_id").distinct().collect()
     assert [r.component_id for r in got] == [0]
     assert sum(sent) < 5 * len(rows)
+
+
+def test_runs_of_frequent_words_bring_no_unrelated_texts_together(spark, monkeypatch):
+    """Unrelated texts share such runs by chance, and the more so the larger the table is."""
+    rnd = random.Random(5)
+    frequent, rows = [f"f{i}" for i in range(12)], []
+    for i in range(1500):
+        rows.append((i, " ".join(rnd.choice(frequent) if rnd.random() < 0.7 else f"w{rnd.randrange(3000)}" for _ in range(200))))
+    rows += [(2000 + i, text + " end") for i, text in rows[:20]]
+    met = []
+    real = jaccard_join.written
+
+    def counted(df, name):
+        out = real(df, name)
+        if name == "sets":
+            met.append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard_join, "written", counted)
+    got = {r.doc_id: r.component_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()}
+    assert got == {i: i % 2000 for i, _ in rows}
+    assert 40 <= met[0] < 150

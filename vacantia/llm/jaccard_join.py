@@ -14,14 +14,16 @@ is compared by text. Where all of a tree's links hold, its documents are one
 class whatever the other pairs are; where one fails, all pairs of that tree
 are compared.
 
-Each order puts tokens that many documents share last, so that a common
-passage brings no two documents together. Which tokens those are only
-steers the cost; no result depends on it.
+Each order puts tokens last that many documents share, or that consist of such
+frequent words that unrelated documents come to share them by chance. So
+neither a common passage nor mere size of the table brings unrelated documents
+together. Which tokens those are only steers the cost; no result depends on it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.llm.components import connected_components
-from vacantia.llm.tables import read, written
+from vacantia.llm.tables import read, small_batches, written
 from vacantia.llm.words import distinct, run_hashes, word_hashes
 from vacantia.operators.joins import bounded_broadcast
 
@@ -38,6 +40,12 @@ from vacantia.operators.joins import bounded_broadcast
 COMMON_SHARE = 5_000
 #: Common tokens ranked one by one; the most frequent ones win. Bounds the broadcast (16 bytes each).
 COMMON_MAX = 500_000
+#: Tokens that a task holds at once while it looks for common ones.
+COUNTED_AT_ONCE = 1 << 21
+#: Words are counted by the first bits of their hashes; few words of a text share a count with a more frequent one.
+WORD_BITS = 16
+#: Tokens expected less than once in this many (as a power of two) tables of this size are all equally rare.
+CHANCE_BITS = 10
 #: Documents of a block; one task compares two blocks at most.
 BLOCK = 512
 #: Times that a gathering of more than one block is dealt into blocks, each time anew.
@@ -65,38 +73,100 @@ def set_id(tokens: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(tokens.tobytes()) - 2**63
 
 
-def _common_in_part(n: int):
+class Frequencies(NamedTuple):
+    """What is known of how often tokens occur."""
+
+    #: Common tokens, sorted, and the binary logarithm of how many documents hold each.
+    tokens: np.ndarray
+    held: np.ndarray
+    #: By the first bits of a word's hash, the binary logarithm of one in how many words it is; and that of all words.
+    rarity: np.ndarray
+    words: int
+
+
+def held_often(sets: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens in at least ``least`` (two or more) of the sets, and in how many."""
+    tokens = np.concatenate([np.zeros(0, np.uint64), *sets])
+    sets.clear()
+    tokens.sort()
+    found, more = np.unique(tokens[:1 - least][tokens[:1 - least] == tokens[least - 1:]], return_counts=True)
+    return found, more + least - 1
+
+
+def _counted_in_part(n: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.zeros(0, np.uint64), *token_sets(batch.column("text"), n)]
-            tokens, held = np.unique(np.concatenate(sets), return_counts=True)
-            often = held >= max(2, len(sets) / COMMON_SHARE)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens[often].view(np.int64)), pa.array(held[often].astype(np.int64))], ["token", "held"])
+        def rows(keys: np.ndarray, held: np.ndarray, word: bool) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(keys), word)), pa.array(keys.astype(np.int64)), pa.array(held.astype(np.int64))], ["word", "key", "held"])
+
+        def often(sets: list[np.ndarray]) -> pa.RecordBatch:
+            tokens, held = held_often(sets, max(2, -(-len(sets) // COMMON_SHARE)))
+            return rows(tokens.view(np.int64), held, False)
+
+        seen = np.zeros(1 << WORD_BITS, np.int64)
+        sets, size = [], 0
+        for batch in small_batches(batches):
+            for words in word_hashes(batch.column("text")):
+                np.add.at(seen, _word_bins(words), 1)
+                sets.append(distinct(run_hashes(words, n)))
+                size += len(sets[-1])
+            if size > COUNTED_AT_ONCE:
+                yield often(sets)
+                sets, size = [], 0
+        yield often(sets)
+        bins = np.flatnonzero(seen)
+        yield rows(bins, seen[bins], True)
 
     return count
 
 
-def common_tokens(documents: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens that many documents share, sorted, with the binary logarithm of how many.
+def _word_bins(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def frequencies(documents: DataFrame, n: int) -> Frequencies:
+    """Tokens that many documents share, and how frequent words are.
 
     Each part of the table reports the tokens that a fair share of its own
     documents hold, so none that is common overall goes unseen, and the
     report is at most ``COMMON_SHARE`` sets long.
     """
-    counts = written(documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(_common_in_part(n), "token long, held long")
-                     .groupBy("token").agg(F.sum("held").alias("held")), "common")
+    counts = written(
+        documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(_counted_in_part(n), "word boolean, key long, held long")
+        .groupBy("word", "key").agg(F.sum("held").alias("held")), "common")
+    tokens = counts.where("not word")
     # How many tokens are held by 2, 3, ... documents; beyond a million alike.
     room, least = COMMON_MAX, 1 << 62
-    for held, tokens in counts.groupBy(F.least("held", F.lit(1_000_000)).alias("held")).count().orderBy(F.desc("held")).collect():
-        room -= tokens
+    for held, size in tokens.groupBy(F.least("held", F.lit(1_000_000)).alias("held")).count().orderBy(F.desc("held")).collect():
+        room -= size
         if room < 0:
             break
         least = held
-    found = counts.where(F.col("held") >= least).toPandas()
-    tokens = found["token"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(tokens)
-    return tokens[order], np.log2(found["held"].to_numpy(np.float64)).astype(np.uint64)[order]
+    found = tokens.where(F.col("held") >= least).toPandas()
+    common = found["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(common)
+    words, seen = counts.where("word").toPandas(), np.ones(1 << WORD_BITS)
+    seen[words["key"].to_numpy(np.int64)] = words["held"].to_numpy(np.float64)
+    return Frequencies(common[order], np.log2(found["held"].to_numpy(np.float64)).astype(np.int64)[order],
+                       np.log2(seen.sum() / seen).astype(np.int64), int(np.log2(seen.sum())))
+
+
+def levelled_set(words: np.ndarray, n: int, known: Frequencies) -> tuple[np.ndarray, np.ndarray]:
+    """The token set of a text's words, and how common each token is: 0 for the rare ones, and one more for each doubling."""
+    runs = run_hashes(words, n)
+    if not len(runs):
+        return runs, runs
+    order = np.argsort(runs)
+    tokens = runs[order]
+    first = np.concatenate(([True], tokens[1:] != tokens[:-1]))
+    tokens = tokens[first]
+    rarity = np.concatenate(([0], np.cumsum(known.rarity[_word_bins(words)])))
+    # By chance, a run is as rare as its words together.
+    log_held = known.words - (rarity[len(words) - len(runs) + 1:] - rarity[:len(runs)])[order][first]
+    if len(known.tokens):
+        at = np.minimum(np.searchsorted(known.tokens, tokens), len(known.tokens) - 1)
+        log_held = np.where(known.tokens[at] == tokens, np.maximum(log_held, known.held[at]), log_held)
+    return tokens, np.clip(log_held + CHANCE_BITS, 0, 63).astype(np.uint64)
 
 
 def ordered_prefix(tokens: np.ndarray, level: np.ndarray, size: int, seed: int) -> np.ndarray:
@@ -105,17 +175,6 @@ def ordered_prefix(tokens: np.ndarray, level: np.ndarray, size: int, seed: int)
     return tokens[np.argpartition(rank, size - 1)[:size]] if size < len(tokens) else tokens
 
 
-def levels_of(tokens: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """How common each token is, 0 for most."""
-    known, levels = common
-    out = np.zeros(len(tokens), np.uint64)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-        hit = known[at] == tokens
-        out[hit] = levels[at[hit]]
-    return out
-
-
 def flipped_bits(tokens: np.ndarray) -> np.ndarray:
     """A map of at least four bits for each token, and a power of two, in which every token flips the bit that it falls on."""
     size = max(64, 1 << (4 * len(tokens) - 1).bit_length())
@@ -123,19 +182,20 @@ def flipped_bits(tokens: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount(at.astype(np.int64), minlength=size) & 1).astype(np.uint8), bitorder="little").view(np.uint64)
 
 
-def _signatures(common, n: int, percent: int):
-    def signature(tokens: np.ndarray) -> tuple:
+def _signatures(known, n: int, percent: int):
+    def signature(words: np.ndarray) -> tuple:
+        tokens, levels = levelled_set(words, n, known.value)
         if not len(tokens):
             return 0, None, None, None, None
-        levels, size = levels_of(tokens, common.value), prefix_length(len(tokens), percent)
+        size = prefix_length(len(tokens), percent)
         first, *others = (ordered_prefix(tokens, levels, size, order) for order in range(ORDERS))
         return len(tokens), set_id(tokens), first.view(np.int64), flipped_bits(tokens).tobytes(), [
             (x >> np.uint64(48)).astype(np.uint16).tobytes() for x in others]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.binary()))
-        for batch in batches:
-            columns = list(zip(*map(signature, token_sets(batch.column("text"), n)), strict=True)) or [()] * len(kinds)
+        for batch in small_batches(batches):
+            columns = list(zip(*map(signature, word_hashes(batch.column("text"))), strict=True)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))],
                 ["doc_id", "text_hash", "n_shingles", "set_id", "prefix", "bits", "others"])
@@ -229,7 +289,7 @@ def _candidates(percent: int):
                 [pa.array([f"{cell[0]} {cell[1]} {tree}" for tree in trees], pa.string()), pa.array(a, pa.int64()), pa.array(b, pa.int64())],
                 ["tree", "a", "b"])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for row in batch.to_pylist():
                 if cell != (row["one"], row["other"]):
                     yield found()
@@ -247,7 +307,7 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 def _verified(n: int, percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = zip(token_sets(batch.column("text_a"), n), token_sets(batch.column("text_b"), n), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [*batch.drop_columns(["text_a", "text_b"]).columns, pa.array([similar(*pair, percent) for pair in sets], pa.bool_())],
@@ -271,7 +331,7 @@ def _all_pairs(n: int, percent: int):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, sets, last = [], [], None
-        for batch in batches:
+        for batch in small_batches(batches):
             for tree, node, tokens in zip(
                     *(batch.column(c).to_pylist() for c in ("tree", "node")), token_sets(batch.column("text"), n), strict=True):
                 if tree != last:
@@ -373,10 +433,10 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
-    common = spark.sparkContext.broadcast(common_tokens(documents, n))
+    known = spark.sparkContext.broadcast(frequencies(documents, n))
     signed = written(
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-        .mapInArrow(_signatures(common, n, percent), _SIGNATURE), "signatures")
+        .mapInArrow(_signatures(known, n, percent), _SIGNATURE), "signatures")
     groups = written(_shared_tokens(signed, percent), "groups")
     blocks = written(_blocks(groups), "blocks")
     own = F.struct("doc_id", "text_hash")
