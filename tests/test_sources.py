@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime
+
 import pytest
 
 from vacantia import jobs
@@ -45,8 +48,13 @@ def test_conform_profile_counts_converted_values(spark):
     assert [r["received_at"] is None for r in conform_source(raw, "deaths", mapping).collect()] == [False, True]
 
 
-def test_conform_profile_of_declared_tables(spark, small_dir):
-    rows = jobs.conform_sources(spark, small_dir).collect()
+def test_conform_profile_of_declared_tables(spark, small_dir, tmp_path):
+    for name in set(SCHEMAS) - {"link_checks"}:
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    # A clerk's check, made up for the test; not every set of tables has some.
+    check = ("A1", "DUPONT", "JEAN", "1950-02-01", "01001", "12", "same", datetime(2024, 1, 2))
+    spark.createDataFrame([check], SCHEMAS["link_checks"]).write.parquet(str(tmp_path / "link_checks.parquet"))
+    rows = jobs.conform_sources(spark, str(tmp_path)).collect()
     assert {r["table"] for r in rows} == set(SCHEMAS)
     assert all(r["mapped"] and r["unreadable"] == 0 for r in rows)
     owners = spark.read.parquet(f"{small_dir}/owners.parquet")
