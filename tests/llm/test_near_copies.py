@@ -100,3 +100,29 @@ def test_runs_of_frequent_words_bring_no_unrelated_texts_together(spark, monkeyp
     got = {r.doc_id: r.component_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()}
     assert got == {i: i % 2000 for i, _ in rows}
     assert 40 <= met[0] < 150
+
+
+def test_texts_that_share_a_run_or_two_are_left_out_early(spark, monkeypatch):
+    """The larger the table is, the more texts have a run of words in common with some unrelated one."""
+    rnd = random.Random(3)
+    rows = []
+    for i in range(400):
+        words = [f"u{i}x{j}" for j in range(200)]
+        for at in range(0, 200, 40):
+            run = rnd.randrange(600)
+            words[at:at + 4] = [f"r{run}x{j}" for j in range(4)]
+        rows.append((i, " ".join(words)))
+    rows += [(1000 + i, text + " end") for i, text in rows[:20]]
+    met = []
+    real = jaccard_join.written
+
+    def counted(df, name):
+        out = real(df, name)
+        if name == "sets":
+            met.append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard_join, "written", counted)
+    got = {r.doc_id: r.component_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()}
+    assert got == {i: i % 1000 for i, _ in rows}
+    assert 40 <= met[0] < 80

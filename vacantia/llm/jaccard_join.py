@@ -5,6 +5,10 @@ reach the threshold must then share a token among the first few of each.
 That holds for any order, so a candidate pair has to pass under several
 orders before its texts are fetched and compared exactly.
 
+With a few tokens more of each set, the two must share several. Unrelated texts
+meet in one token or two by chance, and the more often the larger the table is.
+A set that shares fewer of its first tokens with all others is left out early.
+
 Texts don't travel to be filtered. Each set has a sketch: its first tokens
 under the further orders, shortened, and a bit map in which every token flips
 one bit. Two maps differ in at most as many bits as the sets do in tokens,
@@ -51,6 +55,8 @@ BLOCK = 512
 #: Times that a gathering of more than one block is dealt into blocks, each time anew.
 DEALS = 2
 ORDERS = 3
+#: First tokens that two similar sets share at least; all that they share, where those are fewer.
+SHARED = 4
 #: Times that a gathering of documents is joined with those next to it before it is cut into blocks.
 GATHERINGS = 1
 #: An odd factor for each order.
@@ -60,7 +66,7 @@ _SIGNATURE = "doc_id long, text_hash long, n_shingles long, set_id long, prefix
 
 
 def prefix_length(size: int, percent: int) -> int:
-    """Tokens of a set to look at, so that no pair at ``percent`` or more is missed."""
+    """Tokens of a set to look at, so that no pair at ``percent`` or more is missed. Each token more is one more that a pair shares."""
     return size - -(-percent * size // 100) + 1
 
 
@@ -188,7 +194,7 @@ def _signatures(known, n: int, percent: int):
         if not len(tokens):
             return 0, None, None, None, None
         size = prefix_length(len(tokens), percent)
-        first, *others = (ordered_prefix(tokens, levels, size, order) for order in range(ORDERS))
+        first, *others = (ordered_prefix(tokens, levels, size + (SHARED - 1) * (order == 0), order) for order in range(ORDERS))
         return len(tokens), set_id(tokens), first.view(np.int64), flipped_bits(tokens).tobytes(), [
             (x >> np.uint64(48)).astype(np.uint16).tobytes() for x in others]
 
@@ -388,14 +394,18 @@ def _shared_tokens(signed: DataFrame, percent: int) -> DataFrame:
     """(token, node, n_shingles, centre): first tokens of each set that another set of like size has too.
 
     In the order of size, a set's nearest neighbour tells whether any is close enough.
+    Tokens that the same sets share count as one, named by those sets. Copies share most of theirs.
     """
     heads = signed.select(F.explode("prefix").alias("token"), F.col("set_id").alias("node"), "n_shingles").repartition("token").distinct()
     token = Window.partitionBy("token")
     by_size = token.orderBy("n_shingles")
     size, smaller, larger = F.col("n_shingles"), F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
     alike = (100 * smaller >= percent * size) | (100 * size >= percent * larger)
-    return heads.select("*", F.coalesce(alike, F.lit(False)).alias("alike")).where("alike").select(
-        "token", "node", "n_shingles", F.min("node").over(token).alias("centre"))
+    shared = heads.select("*", F.coalesce(alike, F.lit(False)).alias("alike")).where("alike").select(
+        "node", "n_shingles", F.struct(F.bit_xor(F.xxhash64("node")).over(token).alias("token"), F.min("node").over(token).alias("centre")).alias("group"))
+    by_set = shared.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.count("*").alias("shared"), F.collect_set("group").alias("groups"))
+    return by_set.where((F.col("shared") >= SHARED) | (100 * F.col("shared") >= percent * size)).select(
+        "node", "n_shingles", F.explode("groups").alias("group")).select("group.token", "node", "n_shingles", "group.centre")
 
 
 def _meetings(groups: DataFrame, blocks: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
