@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vacantia.llm import language_model
@@ -37,3 +40,22 @@ def test_counts_and_scores(spark, monkeypatch, block_bytes):
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in found))
     unseen = [r for r in rows if r.held_out]
     assert sum(r.score for r in unseen) > 0.9 * sum(r.base_score for r in unseen)
+
+
+def test_counting_holds_one_block():
+    """A task's memory follows the size of a block, however many blocks its part of the table has."""
+    rnd, blocks, words = np.random.default_rng(4), 12, 200_000
+
+    texts = [" ".join(map(str, rnd.integers(0, 10**6, words).tolist())).encode() for _ in range(blocks)]
+    batches = [pa.RecordBatch.from_arrays(
+        [pa.array([text], pa.binary()), pa.array([0], pa.int32()), pa.array([block], pa.int32())], ["text", "fold", "block"])
+        for block, text in enumerate(texts)]
+    list(language_model._counted(4)(iter(batches[:1])))
+    tracemalloc.start()
+    try:
+        told = [batch["block"][0].as_py() for batch in language_model._counted(4)(iter(batches))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(told) == set(range(blocks))
+    assert peak < 100 * words, peak

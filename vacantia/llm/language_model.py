@@ -9,8 +9,9 @@ counts for that purpose.
 
 The counts are too many for one machine. Each block of texts, a part of the
 table or a share of a large one, sends its distinct words and pairs, sorted by hash, to where each range of
-hashes is counted, and gets the corpus counts of its own ones back. Words
-and pairs that occur nowhere else, by far the most, need no answer.
+hashes is counted, and gets the corpus counts of its own ones back. The answer
+is counts alone, in the order of the block's hashes: whoever has the texts can
+tell which count is whose.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.llm.labelled import fold
-from vacantia.llm.tables import read, written
+from vacantia.llm.tables import read, small_batches, written
 from vacantia.llm.words import mix, word_hashes
 
 FOLDS = 7
@@ -37,8 +39,11 @@ BLOCK_BYTES = 16 << 20
 #: Quarter powers of two, in which the tuning part reports probabilities.
 _STEPS = 4
 
-_CELL = "part int, block int, pairs boolean, keys binary, rest binary, tuned binary, held binary"
-_REPLY = "block int, tuning boolean, pairs boolean, keys binary, counts binary, rest_total long, rest_kinds long, total long, kinds long"
+#: Hashes leave their lowest bits to the use that a text is put to: neither of these, tuning, held out.
+_MARKS = np.uint64(3)
+
+_CELL = "part int, block int, pairs boolean, keys binary, rest binary, tuned binary"
+_REPLY = "block int, part int, tuning boolean, pairs boolean, counts binary, rest_total long, rest_kinds long, total long, kinds long"
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -57,88 +62,111 @@ def tokens_and_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tokens, mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
+def _hashes(texts: list[np.ndarray], pairs: bool, marks: list[int]) -> np.ndarray:
+    """Hashes of all tokens or pairs of some texts, with each text's mark in the lowest bits."""
+    keys, at = np.empty(sum(len(words) + 1 for words in texts), np.uint64), 0
+    for words, mark in zip(texts, marks, strict=True):
+        keys[at:at + len(words) + 1] = (tokens_and_pairs(words)[pairs] & ~_MARKS) | np.uint64(mark)
+        at += len(words) + 1
+    return keys
+
+
+def _firsts(keys: np.ndarray, but: np.uint64 = np.uint64(0)) -> np.ndarray:
+    """Where each distinct value of a sorted array begins, whatever the bits ``but`` are."""
+    return np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), (keys[1:] ^ keys[:-1]) > but)))
+
+
 def _cells(block: int, texts: list[np.ndarray], folds: list[int], parts: int) -> Iterator[pa.RecordBatch]:
     """The distinct tokens of one block, then its pairs, with their uses, cut by ranges of hashes."""
-    where = np.repeat(folds, [len(words) + 1 for words in texts])
+    marks = [{TUNING: 1, HELD_OUT: 2}.get(where, 0) for where in folds]
     for pairs in (False, True):
-        keys, at = np.unique(np.concatenate([tokens_and_pairs(words)[pairs] for words in texts]), return_inverse=True)
-        counts = [np.bincount(at, part, len(keys)).astype(np.int32) for part in (
-            (where != HELD_OUT) & (where != TUNING), where == TUNING, where == HELD_OUT)]
+        keys = _hashes(texts, pairs, marks)
+        keys.sort()
+        first = _firsts(keys, _MARKS)
+        counts = [np.add.reduceat((keys & _MARKS) == np.uint64(mark), first, dtype=np.int32) for mark in (0, 1)]
+        keys = keys[first] & ~_MARKS
         ends = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts))
+        filled = np.flatnonzero(np.diff(ends, prepend=0, append=len(keys))).tolist()
         split = [np.split(x, ends) for x in (keys, *counts)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(parts), pa.int32()), pa.array([block] * parts, pa.int32()), pa.array([pairs] * parts),
-             pa.array(map(packed, split[0]), pa.binary()), pa.array(map(packed, split[1]), pa.binary()),
-             pa.array(map(packed, split[2]), pa.binary()),
-             pa.array([(x > 0).tobytes() for x in split[3]], pa.binary())],
-            ["part", "block", "pairs", "keys", "rest", "tuned", "held"])
+            [pa.array(filled, pa.int32()), pa.array([block] * len(filled), pa.int32()), pa.array([pairs] * len(filled)),
+             *(pa.array((packed(x[part]) for part in filled), pa.binary()) for x in split)],
+            ["part", "block", "pairs", "keys", "rest", "tuned"])
 
 
 def _counted(parts: int):
+    """Rows come sorted by block, so that only one is held at a time."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks: dict[int, tuple[list, list]] = {}
-        for batch in batches:
+        texts, folds, last = [], [], None
+        for batch in small_batches(batches):
             for words, where, block in zip(word_hashes(batch.column("text")), *(batch.column(c).to_pylist() for c in ("fold", "block")), strict=True):
-                texts, folds = blocks.setdefault(block, ([], []))
-                texts.append(words.copy())
+                if block != last and texts:
+                    yield from small_batches(_cells(last, texts, folds, parts))
+                    texts, folds = [], []
+                last = block
+                texts.append(words)
                 folds.append(where)
-        while blocks:
-            block, (texts, folds) = blocks.popitem()
-            yield from _cells(block, texts, folds, parts)
+        if texts:
+            yield from small_batches(_cells(last, texts, folds, parts))
 
     return count
 
 
 def _answer(cells: pa.Table) -> pa.Table:
-    """Add up one range of hashes over all blocks, and tell each block what differs from its own use."""
+    """Add up one range of hashes over all blocks, and tell each block the sums for its own, in their order."""
     rows = []
     for pairs in (False, True):
-        mine = [r for r in cells.to_pylist() if r["pairs"] == pairs]
+        mine = cells.filter(pc.equal(cells["pairs"], pairs)).to_pylist()
         if not mine:
             continue
-        own = [unpacked(r["keys"]) for r in mine]
-        keys, at = np.unique(np.concatenate(own), return_inverse=True)
+        keys = [unpacked(r["keys"]) for r in mine]
+        ends = np.cumsum([len(x) for x in keys])[:-1]
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        first = _firsts(keys[order])
+        uses = np.diff(first, append=len(keys))
         rest, tuned = (np.concatenate([unpacked(r[c], np.int32) for r in mine]) for c in ("rest", "tuned"))
-        held = np.concatenate([np.frombuffer(r["held"], bool) for r in mine])
-        all_rest, all_tuned = (np.bincount(at, x, len(keys)).astype(np.int64) for x in (rest, tuned))
+        all_rest, total = (np.add.reduceat(x[order], first, dtype=np.int64) for x in (rest, rest + tuned))
         if not pairs:
-            rows.append((-1, False, False, b"", b"", int(all_rest.sum()), int((all_rest > 0).sum()),
-                         int((all_rest + all_tuned).sum()), int((all_rest + all_tuned > 0).sum())))
-        # What a reader assumes without an answer: 1 in a training text, its own; 0 elsewhere.
-        total = (all_rest + all_tuned)[at]
-        told = (total > 1) | ((total == 1) & (held | (rest + tuned == 0)))
-        ends = np.cumsum([len(x) for x in own])[:-1]
-        for row, k, r, t, use, tune in zip(mine, own, np.split(all_rest[at], ends), np.split(total, ends),
-                                           np.split(told, ends), np.split(told & (tuned > 0), ends), strict=True):
-            for tuning, which, counts in ((False, use, t), (True, tune, r)):
-                if which.any():
-                    rows.append((row["block"], tuning, pairs, packed(k[which]), packed(counts[which].astype(np.uint32)), *[None] * 4))
+            rows.append((-1, -1, False, False, b"", int(all_rest.sum()), int((all_rest > 0).sum()), int(total.sum()), int((total > 0).sum())))
+        told = np.empty((2, len(keys)), np.uint32)
+        told[0, order], told[1, order] = np.repeat(total, uses), np.repeat(all_rest, uses)
+        for row, t, r, tune in zip(mine, *(np.split(x, ends) for x in (*told, tuned > 0)), strict=True):
+            rows.append((row["block"], row["part"], False, pairs, packed(t), *[None] * 4))
+            if tune.any():
+                rows.append((row["block"], row["part"], True, pairs, packed(r[tune]), *[None] * 4))
     columns = list(zip(*rows, strict=True)) or [[]] * 9
-    kinds = [pa.int32(), pa.bool_(), pa.bool_(), pa.binary(), pa.binary(), *[pa.int64()] * 4]
+    kinds = [pa.int32(), pa.int32(), pa.bool_(), pa.bool_(), pa.binary(), *[pa.int64()] * 4]
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                    ["block", "tuning", "pairs", "keys", "counts", "rest_total", "rest_kinds", "total", "kinds"])
-
+                    ["block", "part", "tuning", "pairs", "counts", "rest_total", "rest_kinds", "total", "kinds"])
 
-class Counts:
-    """Corpus counts of one block's words or pairs: without the tuning part while tuning, of all training texts after."""
 
-    def __init__(self, replies: list[dict]):
-        keys = [unpacked(r["keys"]) for r in replies] or [np.zeros(0, np.uint64)]
-        self.keys = np.concatenate([*keys, np.array([2**64 - 1], np.uint64)])
-        order = np.argsort(self.keys, kind="stable")
-        self.keys = self.keys[order]
-        self.counts = np.concatenate([*(unpacked(r["counts"], np.uint32) for r in replies), np.zeros(1, np.uint32)])[order]
+def _corpus_counts(texts: list[np.ndarray], pairs: bool, replies: pa.Table) -> np.ndarray:
+    """For every token or pair of a block's texts, in their order, what the corpus counts say of it."""
+    keys = _hashes(texts, pairs, [0] * len(texts))
+    order = np.argsort(keys)
+    first = _firsts(keys[order])
+    mine = replies.filter(pc.equal(replies["pairs"], pairs)).sort_by("part")
+    told = np.concatenate([np.zeros(0, np.uint32), *(unpacked(x.as_buffer(), np.uint32) for x in mine["counts"])])
+    if len(told) != len(first):
+        raise ValueError("the documents were not the same when they were read again")
+    counts = np.empty(len(keys), np.uint32)
+    counts[order] = np.repeat(told, np.diff(first, append=len(keys)))
+    return counts
 
-    def of(self, hashes: np.ndarray, unanswered: int) -> np.ndarray:
-        at = np.searchsorted(self.keys, hashes)
-        return np.where(self.keys[at] == hashes, self.counts[at], unanswered).astype(np.float64)
 
+def estimates(documents: pa.Table, replies: pa.Table, learned: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text and each of its tokens: its count, the count of the token before it, and that of the pair.
 
-def estimates(words: np.ndarray, singles: Counts, pairs: Counts, unanswered: int, texts: float):
-    """For each token: its count, the count of the token before it, and that of the pair."""
-    tokens, both = tokens_and_pairs(words)
-    count = singles.of(tokens, unanswered)
-    return count, np.append(texts, count[:-1]), pairs.of(both, unanswered)
+    Counts are without the tuning part while tuning, of all training texts after.
+    """
+    texts = [words for chunk in documents["text"].chunks for words in word_hashes(chunk)]
+    singles, both = (_corpus_counts(texts, pairs, replies) for pairs in (False, True))
+    at = 0
+    for end in np.cumsum([len(words) + 1 for words in texts]).tolist():
+        count = singles[at:end].astype(np.float64)
+        yield count, np.append(float(learned), count[:-1]), both[at:end].astype(np.float64)
+        at = end
 
 
 def bucket(before: np.ndarray) -> np.ndarray:
@@ -178,22 +206,10 @@ def mixture_weights(rows: list[tuple[int, float, float, int]], uniform: float, r
     return weights
 
 
-def _replies(table: pa.Table) -> tuple[Counts, Counts]:
-    rows = table.to_pylist()
-    return Counts([r for r in rows if not r["pairs"]]), Counts([r for r in rows if r["pairs"]])
-
-
-def _binary(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    for chunk in column.chunks:
-        yield from word_hashes(chunk)
-
-
-def _tuning_counts(total: int, texts: int):
+def _tuning_counts(total: int, learned: int):
     def tune(documents: pa.Table, replies: pa.Table) -> pa.Table:
-        singles, pairs = _replies(replies)
         codes = [np.zeros(0, np.int64)]
-        for words in _binary(documents["text"]):
-            count, before, both = estimates(words, singles, pairs, 0, texts)
+        for count, before, both in estimates(documents, replies, learned):
             codes.append((bucket(before) * 1024 + level(both / np.maximum(before, 1))) * 1024 + level(count / max(total, 1)))
         code, n = np.unique(np.concatenate(codes), return_counts=True)
         return pa.table({"code": code, "n": n})
@@ -201,12 +217,10 @@ def _tuning_counts(total: int, texts: int):
     return tune
 
 
-def _scores(weights: np.ndarray, total: int, kinds: int, texts: int):
+def _scores(weights: np.ndarray, total: int, kinds: int, learned: int):
     def score(documents: pa.Table, replies: pa.Table) -> pa.Table:
-        singles, pairs = _replies(replies)
         out = [[], [], [], []]
-        for words, where in zip(_binary(documents["text"]), documents["fold"].to_pylist(), strict=True):
-            count, before, both = estimates(words, singles, pairs, int(where != HELD_OUT), texts)
+        for count, before, both in estimates(documents, replies, learned):
             w = weights[bucket(before)]
             p = w[:, 0] * both / np.maximum(before, 1) + w[:, 1] * count / max(total, 1) + w[:, 2] / (kinds + 1)
             for column, value in zip(out, (len(count), int((count > 0).sum()), np.log10((count + 1) / (total + kinds + 1)).sum(),
@@ -240,11 +254,11 @@ def score_texts(documents: DataFrame) -> DataFrame:
                              block.alias("block"))
     parts *= shares
     replies = written(
-        texts.select("text", "fold", "block").mapInArrow(_counted(parts), _CELL).groupBy("part").applyInArrow(_answer, _REPLY), "counts")
+        texts.select("text", "fold", "block").sortWithinPartitions("block").mapInArrow(_counted(parts), _CELL).groupBy("part").applyInArrow(_answer, _REPLY), "counts")
     totals = replies.where("block = -1").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("rest_total", "rest_kinds", "total", "kinds")]).first()
     by_fold = dict(texts.groupBy("fold").count().collect())
     learned = sum(n for where, n in by_fold.items() if where != HELD_OUT)
-    for_blocks = replies.where("block >= 0").select("block", "tuning", "pairs", "keys", "counts")
+    for_blocks = replies.where("block >= 0").select("block", "part", "tuning", "pairs", "counts")
 
     tuned = texts.where(F.col("fold") == TUNING).groupBy("block").cogroup(for_blocks.where("tuning").groupBy("block")).applyInArrow(
         _tuning_counts(totals[0], learned - by_fold.get(TUNING, 0)), "code long, n long").groupBy("code").agg(F.sum("n")).collect()
