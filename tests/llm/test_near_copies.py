@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from vacantia.llm import jaccard_join
@@ -126,3 +127,57 @@ def test_texts_that_share_a_run_or_two_are_left_out_early(spark, monkeypatch):
     got = {r.doc_id: r.component_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()}
     assert got == {i: i % 1000 for i, _ in rows}
     assert 40 <= met[0] < 80
+
+
+def test_long_texts_that_share_some_runs_are_left_out_early(spark, monkeypatch):
+    """Long texts have many first tokens, and so more of them in common with unrelated texts."""
+    rnd, rows = random.Random(4), []
+    for i in range(80):
+        words = [f"u{i}x{j}" for j in range(1500)]
+        for run, at in enumerate(rnd.sample(range(0, 1500, 5), 50)):
+            words[at:at + 4] = [f"r{i % 40}x{run}x{j}" for j in range(4)]
+        rows.append((i, " ".join(words)))
+    rows += [(1000 + i, text + " end") for i, text in rows[:10]]
+    met = []
+    real = jaccard_join.written
+
+    def counted(df, name):
+        out = real(df, name)
+        if name == "sets":
+            met.append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard_join, "written", counted)
+    got = {r.doc_id: r.component_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()}
+    assert got == {i: i % 1000 for i, _ in rows}
+    assert 20 <= met[0] < 40
+
+
+@pytest.mark.parametrize("percent", [80, 85, 97])
+@pytest.mark.parametrize("size", [1, 4, 30, 500, 4000])
+def test_similar_sets_share_first_tokens(size, percent):
+    """Also where the smaller set lacks just those tokens of the larger one that come first."""
+    tokens = np.sort(np.random.default_rng(size).integers(0, 2**63, size, np.uint64))
+    lost = jaccard_join.ordered_prefix(tokens, np.zeros(size, np.uint64), max(1, size - -(-percent * size // 100)), 0)
+    part = np.setdiff1d(tokens, lost) if size - len(lost) >= percent * size / 100 else tokens
+    first = [jaccard_join.ordered_prefix(x, np.zeros(len(x), np.uint64), jaccard_join.first_length(len(x), percent), 0) for x in (tokens, part)]
+    assert len(np.intersect1d(*first)) >= min(len(part), jaccard_join.shared_length(len(part), percent))
+
+
+def test_only_sketches_of_candidates_are_shuffled(spark, monkeypatch):
+    """Large tables are never broadcast by their size alone, which stands here for a large table."""
+    plans, real = {}, jaccard_join.written
+
+    def planned(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        return real(df, name)
+
+    monkeypatch.setattr(jaccard_join, "written", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_copies(spark.createDataFrame([*enumerate(made_up_texts())], "doc_id long, text string"), 4, 85).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans["sets"].index("hashpartitioning") < plans["sets"].index("LeftSemi")
+    assert plans["candidates"].count("hashpartitioning") == 1

@@ -6,7 +6,8 @@ That holds for any order, so a candidate pair has to pass under several
 orders before its texts are fetched and compared exactly.
 
 With a few tokens more of each set, the two must share several. Unrelated texts
-meet in one token or two by chance, and the more often the larger the table is.
+meet in one token or two by chance, and the more often the larger the table is;
+long ones meet in more, so they must also share more.
 A set that shares fewer of its first tokens with all others is left out early.
 
 Texts don't travel to be filtered. Each set has a sketch: its first tokens
@@ -55,10 +56,14 @@ BLOCK = 512
 #: Times that a gathering of more than one block is dealt into blocks, each time anew.
 DEALS = 2
 ORDERS = 3
-#: First tokens that two similar sets share at least; all that they share, where those are fewer.
+#: First tokens that two similar sets share at least, and one more for each ``SHARED_PART`` of them, as long sets share more by chance;
+#: all that they share, where those are fewer.
 SHARED = 4
+SHARED_PART = 16
 #: Times that a gathering of documents is joined with those next to it before it is cut into blocks.
 GATHERINGS = 1
+#: Ids of documents that are sent to every executor, about 100 bytes each, to find sketches and texts without shuffling all of them.
+SENT_MAX = 1_000_000
 #: An odd factor for each order.
 _SEEDS = np.array([1, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5], np.uint64)
 
@@ -70,6 +75,15 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
+def shared_length(size: int, percent: int) -> int:
+    """How many of their first tokens two similar sets of this size or more share at least, if ``first_length`` are taken of each."""
+    return SHARED + prefix_length(size, percent) // SHARED_PART
+
+
+def first_length(size: int, percent: int) -> int:
+    return prefix_length(size, percent) + shared_length(size, percent) - 1
+
+
 def token_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     return (distinct(run_hashes(words, n)) for words in word_hashes(texts))
 
@@ -193,8 +207,8 @@ def _signatures(known, n: int, percent: int):
         tokens, levels = levelled_set(words, n, known.value)
         if not len(tokens):
             return 0, None, None, None, None
-        size = prefix_length(len(tokens), percent)
-        first, *others = (ordered_prefix(tokens, levels, size + (SHARED - 1) * (order == 0), order) for order in range(ORDERS))
+        lengths = [f(len(tokens), percent) for f in (first_length, *[prefix_length] * (ORDERS - 1))]
+        first, *others = (ordered_prefix(tokens, levels, length, order) for order, length in enumerate(lengths))
         return len(tokens), set_id(tokens), first.view(np.int64), flipped_bits(tokens).tobytes(), [
             (x >> np.uint64(48)).astype(np.uint16).tobytes() for x in others]
 
@@ -359,12 +373,12 @@ def _texts_of(nodes: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFr
     holders = sets.join(nodes, "node").select("node", F.col("held.doc_id").alias("held_id"), F.col("held.text_hash").alias("held_hash"))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
     same = F.col("doc_id").eqNullSafe(F.col("held_id")) & (F.col("text_hash") == F.col("held_hash"))
-    return written(texts.join(bounded_broadcast(written(holders, "holders")), same).select("node", "text").dropDuplicates(["node"]), "texts")
+    return written(texts.join(bounded_broadcast(written(holders, "holders"), SENT_MAX), same).select("node", "text").dropDuplicates(["node"]), "texts")
 
 
 def _links(cells: DataFrame, sets: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents of each cell (one, other, node, side, class)."""
-    sketched = cells.join(sets.select("node", "n_shingles", "bits", "others"), "node")
+    sketched = sets.select("node", "n_shingles", "bits", "others").join(bounded_broadcast(cells), "node")
     pairs = written(_together(sketched, "one", "other").mapInArrow(_candidates(percent), "tree string, a long, b long"), "candidates")
     ends = F.explode(F.array("a", "b")).alias("node")
     texts = _texts_of(pairs.select(ends).distinct(), sets, documents)
@@ -372,7 +386,7 @@ def _links(cells: DataFrame, sets: DataFrame, documents: DataFrame, n: int, perc
     checked = written(pairs.join(sides[0], "a").join(sides[1], "b").select("tree", "a", "b", "text_a", "text_b").mapInArrow(
         _verified(n, percent), "tree string, a long, b long, linked boolean"), "checked")
     unsure = checked.join(checked.where("not linked").select("tree").distinct(), "tree", "left_semi").select("tree", ends).distinct()
-    rest = _together(unsure.join(texts, "node").select("tree", "node", "text"), "tree").mapInArrow(_all_pairs(n, percent), "a long, b long")
+    rest = _together(texts.join(bounded_broadcast(unsure), "node").select("tree", "node", "text"), "tree").mapInArrow(_all_pairs(n, percent), "a long, b long")
     return written(checked.where("linked").select("a", "b").union(rest), "links")
 
 
@@ -404,7 +418,10 @@ def _shared_tokens(signed: DataFrame, percent: int) -> DataFrame:
     shared = heads.select("*", F.coalesce(alike, F.lit(False)).alias("alike")).where("alike").select(
         "node", "n_shingles", F.struct(F.bit_xor(F.xxhash64("node")).over(token).alias("token"), F.min("node").over(token).alias("centre")).alias("group"))
     by_set = shared.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.count("*").alias("shared"), F.collect_set("group").alias("groups"))
-    return by_set.where((F.col("shared") >= SHARED) | (100 * F.col("shared") >= percent * size)).select(
+    # What a set shares with the smallest one that may be similar: ``shared_length`` of that one.
+    smallest = F.ceil(percent * size / 100)
+    least = SHARED + F.floor((smallest - F.ceil(percent * smallest / 100) + 1) / SHARED_PART)
+    return by_set.where((F.col("shared") >= least) | (100 * F.col("shared") >= percent * size)).select(
         "node", "n_shingles", F.explode("groups").alias("group")).select("group.token", "node", "n_shingles", "group.centre")
 
 
@@ -450,10 +467,12 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     groups = written(_shared_tokens(signed, percent), "groups")
     blocks = written(_blocks(groups), "blocks")
     own = F.struct("doc_id", "text_hash")
+    # Where these ids are broadcast, Spark filters by them before it groups, so other sketches aren't shuffled.
+    met = bounded_broadcast(blocks.where("deal = 0").select("node"), SENT_MAX)
     sets = written(
         signed.where("set_id is not null").groupBy(F.col("set_id").alias("node")).agg(
             F.min(own).alias("held"), *(F.first(c).alias(c) for c in ("n_shingles", "bits", "others")))
-        .join(groups.select("node").distinct(), "node", "left_semi"), "sets")
+        .join(met, "node", "left_semi"), "sets")
     alone = blocks.where("size > 1").select(F.col("block").alias("one"), F.col("block").alias("other"), "node", F.col("block").alias("side"), F.col("node").alias("class"))
     roots = connected_components(_links(alone, sets, documents, n, percent))
     meetings = written(_meetings(groups, blocks, roots, percent), "meetings")
